@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.functions.arrays import EXACT_JSON, constant_array
+from starloom.functions.arrays import EXACT_JSON, constant_array, count_at_most
 
 SLICE_ROWS_SETTING = "spark.starloom.minSliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -65,13 +65,11 @@ class Ordering:
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame):
         self._keys, self._order = list(keys), list(order)
-        positions = like.select(*keys, *order)
-        self._position_type = positions.schema.toNullable()
-        self._cuts = _cut_points(positions, self._keys)
+        self._hot_keys, self._cuts = _find_cuts(like.select(*keys, *order), self._keys)
 
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add a column for each step."""
-        if self._cuts:
+        if self._hot_keys:
             return self._scan_in_slices(rows, steps)
         window = Window.partitionBy(*self._keys).orderBy(*self._order)
         return rows.withColumns(
@@ -79,53 +77,33 @@ class Ordering:
         )
 
     def _scan_in_slices(self, rows: DataFrame, steps: dict[str, Step]) -> DataFrame:
-        sliced = self._with_slices(rows)
+        is_hot = _key_hash(self._keys).isin(self._hot_keys)
+        slice_number = count_at_most(self._cuts, F.struct(*self._keys, *self._order))
         place = F.struct(*self._keys, "_slice").alias("_place")
-        in_slice = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        across_slices = Window.partitionBy(*self._keys).orderBy("_slice")
-        order = F.struct(*self._order)
 
-        summaries = (
-            sliced.where("_key_is_cut")
-            .groupBy(*self._keys, "_slice")
-            .agg(*[step.summarise(step.value, order).alias(name) for name, step in steps.items()])
-        )
-        far = summaries.select(
-            place, *[step.over(F.col(name), across_slices).alias(f"_far_{name}") for name, step in steps.items()]
+        def over(window: WindowSpec, values: dict[str, Column]) -> Column:
+            return F.struct(*[steps[name].over(value, window).alias(name) for name, value in values.items()])
+
+        in_slice = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+        near = rows.withColumn("_slice", F.when(is_hot, slice_number)).select(
+            "*", place, over(in_slice, {name: step.value for name, step in steps.items()}).alias("_near")
         )
-        near = sliced.select(
-            *rows.columns,
-            place,
-            *[step.over(step.value, in_slice).alias(f"_near_{name}") for name, step in steps.items()],
+        across_slices = Window.partitionBy(*self._keys).orderBy("_slice")
+        far = (
+            rows.where(is_hot)
+            .groupBy(*self._keys, slice_number.alias("_slice"))
+            .agg(*[step.summarise(step.value, F.struct(*self._order)).alias(name) for name, step in steps.items()])
+            .select(place, over(across_slices, {name: F.col(name) for name in steps}).alias("_far"))
         )
         # A cut has two sides, so there are at most 2 * _MAX_SLICES summaries to broadcast.
         return near.join(F.broadcast(far), "_place", "left").select(
             *rows.columns,
-            *[
-                step.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
-                for name, step in steps.items()
-            ],
+            *[step.combine(F.col("_near")[name], F.col("_far")[name]).alias(name) for name, step in steps.items()],
         )
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of cuts at or before each row, by binary search."""
-        cuts = constant_array(self._cuts, self._position_type)
-        position = F.struct(*self._keys, *self._order)
-        passed = F.col("_slice")
-        sliced = rows.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            further = passed + (1 << bit)
-            reached = F.get(cuts, further - 1) <= position
-            sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(passed))
-
-        def cuts_this_key(index: Column) -> Column:
-            return F.struct(*[F.get(cuts, index)[key].alias(key) for key in self._keys]) == F.struct(*self._keys)
-
-        return sliced.withColumn("_key_is_cut", cuts_this_key(passed - 1) | cuts_this_key(passed))
 
-
-def _cut_points(positions: DataFrame, keys: list[str]) -> list[dict]:
-    """Evenly spaced positions, in order, within the keys that fill more than a slice."""
+def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], Column | None]:
+    """The hashes of the keys that fill more than a slice, and a sorted array of positions that cut them."""
     conf = positions.sparkSession.conf
     total = positions.count()
     slices = min(
@@ -136,19 +114,22 @@ def _cut_points(positions: DataFrame, keys: list[str]) -> list[dict]:
     if not keys:
         slices = max(slices, _MIN_SLICES)
     if slices < _MIN_SLICES or total < slices:
-        return []
+        return [], None
 
     sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
-    in_order = sample.agg(F.to_json(F.sort_array(F.collect_list(F.struct("*"))), EXACT_JSON)).first()[0]
+    point = F.struct(F.struct("*").alias("position"), _key_hash(keys).alias("key"))
+    in_order = sample.agg(F.to_json(F.sort_array(F.collect_list(point)), EXACT_JSON)).first()[0]
     points = json.loads(in_order, parse_float=str)
     stride = max(1, len(points) // slices)
     cuts = points[stride::stride][:slices]
 
-    def key_of(cut: dict) -> tuple:
-        return tuple(cut.get(key) for key in keys)
+    hot = {key for key, times in Counter(cut["key"] for cut in cuts).items() if times > 1}
+    within_hot = [cut["position"] for cut in cuts if cut["key"] in hot]
+    return sorted(hot), constant_array(within_hot, positions.schema.toNullable())
+
 
-    cuts_per_key = Counter(map(key_of, cuts))
-    return [cut for cut in cuts if cuts_per_key[key_of(cut)] > 1]
+def _key_hash(keys: list[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _running(aggregate, value: Column, combine) -> Step:
