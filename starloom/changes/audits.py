@@ -10,6 +10,7 @@ from starloom.changes.conform import across_feeds
 from starloom.changes.net import without_copies
 from starloom.functions.arrays import labels_that_hold
 from starloom.functions.log import is_upsert, lsn_text, operation_is
+from starloom.functions.measures import whole_sum
 from starloom.model import (
     AFTER_UPDATE,
     BEFORE_UPDATE,
@@ -20,6 +21,7 @@ from starloom.model import (
     ORDER,
     ORDER_ITEM,
     PRODUCT,
+    RAW_LOG_ORDER,
     SUPPLIER,
     Entity,
     Star,
@@ -60,6 +62,35 @@ def column_changes(changes: DataFrame, entity: Entity) -> DataFrame:
     return trail.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def column_volatility(feed: DataFrame, entity: Entity) -> DataFrame:
+    """How many of a raw feed's updates changed each attribute, and how many changed no other.
+
+    It is read from the update masks, so no images are paired. `changed_alone` counts the versions that
+    the dimension would be spared if it kept no history of that attribute.
+    """
+    # The lowest bit stands for the id, and the next ones for the attributes in their order.
+    mask = F.conv(F.right(F.hex("cdc_update_mask"), F.lit(15)), 16, 10).cast("long")
+    changed = F.shiftright(mask, 1).bitwiseAND(2 ** len(entity.attributes) - 1)
+    bits = [
+        F.struct(F.lit(attribute.source_name).alias("column_name"), F.lit(2**place).alias("bit"))
+        for place, attribute in enumerate(entity.attributes)
+    ]
+    return (
+        feed.where(F.col("cdc_operation") == AFTER_UPDATE)
+        .select(*RAW_LOG_ORDER, changed.alias("changed"))
+        .distinct()
+        .groupBy("changed")
+        .count()
+        .select("*", F.inline(F.array(*bits)))
+        .groupBy(F.lit(entity.feed).alias("feed"), "column_name")
+        .agg(
+            F.sum("count").alias("updates"),
+            whole_sum(F.when(F.col("changed").bitwiseAND(F.col("bit")) > 0, F.col("count"))).alias("changed"),
+            whole_sum(F.when(F.col("changed") == F.col("bit"), F.col("count"))).alias("changed_alone"),
+        )
+    )
+
+
 def sequence_faults(changes: DataFrame, entity: Entity) -> DataFrame:
     """The places where a source row's images do not follow from one another, so that changes were lost."""
     known = changes.where(operation_is(DELETE, INSERT, BEFORE_UPDATE, AFTER_UPDATE))

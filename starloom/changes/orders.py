@@ -73,7 +73,7 @@ def ordered_against_booked(order_changes: DataFrame) -> DataFrame:
     The fact dates an order by its last modification. Days outside the calendar count as one null day.
     """
     pairs = (
-        first_inserts(order_changes, ORDER)
+        first_inserts(order_changes, ORDER, "order_date", "last_modified", "total_amount")
         .groupBy(
             calendar_day(F.col("order_date")).alias("ordered"),
             calendar_day(F.col("last_modified")).alias("booked"),

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.changes.net import without_copies
@@ -13,15 +13,17 @@ from starloom.model import DELETE, INSERT, LOG_ORDER, MONEY_SUM, ORDER, ORDER_IT
 from starloom.operators.ordering import Ordering, sum_before
 from starloom.operators.picks import stack
 
+_ITEM_VALUES = ("order_id", "unit_price", "quantity")
+
 # At equal times, an order's period opens before the items and closes after them.
 _OPENS, _ITEMS, _CLOSES = 0, 1, 2
 
 
 def daily_balance(order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
     """Per commit day, the inserted orders' totals against the items inserted for them on the same day."""
-    batch_day = F.col("commit_time").cast("date")
-    orders = first_inserts(order_changes, ORDER).withColumn("batch_day", batch_day)
-    items = first_inserts(item_changes, ORDER_ITEM).withColumn("batch_day", batch_day)
+    orders = first_inserts(order_changes, ORDER, "commit_time", "total_amount")
+    items = first_inserts(item_changes, ORDER_ITEM, "commit_time", *_ITEM_VALUES)
+    orders, items = (rows.withColumn("batch_day", F.col("commit_time").cast("date")) for rows in (orders, items))
     return (
         orders.join(_item_totals(items, "order_id", "batch_day"), ["order_id", "batch_day"], "left")
         .groupBy("batch_day")
@@ -51,8 +53,9 @@ def unbalanced_orders(order_changes: DataFrame, item_changes: DataFrame) -> Data
         .where(F.col("inserted") & (F.col("last.operation") != DELETE))
         .select("order_id", "last.total_amount")
     )
+    items = live_rows(item_changes, ORDER_ITEM, *_ITEM_VALUES)
     return (
-        orders.join(_item_totals(live_rows(item_changes, ORDER_ITEM), "order_id"), "order_id", "left")
+        orders.join(_item_totals(items, "order_id"), "order_id", "left")
         .withColumns({"item_count": whole("item_count"), "item_total": money("item_total")})
         .withColumn("difference", (F.col("total_amount") - F.col("item_total")).cast(MONEY_SUM))
         .where(~F.col("difference").eqNullSafe(0))
@@ -82,7 +85,7 @@ def incomplete_orders(order_changes: DataFrame, item_changes: DataFrame, grace:
         amount_before=sum_before(F.col("amount")),
     )
 
-    def between_bounds(column: str):
+    def between_bounds(column: str) -> Column:
         return F.sum(F.when(kind == _CLOSES, F.col(column)).otherwise(-F.col(column)))
 
     return (

@@ -1,9 +1,12 @@
-"""What the source rows looked like, worked out from their changes. Log order decides, never business time."""
+"""What the source rows looked like, worked out from their changes. Log order decides, never business time.
+
+Where a function takes `columns`, only those go through the shuffle; by default all do.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant
@@ -12,26 +15,26 @@ from starloom.model import DELETE, INSERT, LOG_ORDER, Entity
 from starloom.operators.picks import first_per_key, last_per_key
 
 
-def first_inserts(changes: DataFrame, entity: Entity) -> DataFrame:
+def first_inserts(changes: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     """Each source row as it was first inserted."""
-    return first_per_key(changes.where(operation_is(INSERT)), [entity.key], LOG_ORDER)
+    return first_per_key(_narrowed(changes, entity, columns).where(operation_is(INSERT)), [entity.key], LOG_ORDER)
 
 
-def last_changes(changes: DataFrame, entity: Entity) -> DataFrame:
+def last_changes(changes: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     """Each source row's last insert, update or delete."""
-    return last_per_key(changes.where(sets_state()), [entity.key], LOG_ORDER)
+    return last_per_key(_narrowed(changes, entity, columns).where(sets_state()), [entity.key], LOG_ORDER)
 
 
-def live_rows(changes: DataFrame, entity: Entity) -> DataFrame:
+def live_rows(changes: DataFrame, entity: Entity, *columns: str) -> DataFrame:
     """The source rows that exist after all changes."""
-    return last_changes(changes, entity).where(~operation_is(DELETE))
+    return last_changes(changes, entity, *columns).where(~operation_is(DELETE))
 
 
 def live_rows_at(changes: DataFrame, entity: Entity, instants: Sequence[datetime]) -> DataFrame:
     """The source rows that existed at each instant, `as_of`. All instants share one shuffle."""
     row = F.struct("operation", *entity.attribute_names)
 
-    def state_at(moment: datetime):
+    def state_at(moment: datetime) -> Column:
         committed_position = F.when(F.col("commit_time") < instant(moment), F.struct(*LOG_ORDER))
         return F.struct(instant(moment).alias("as_of"), F.max_by(row, committed_position).alias("row"))
 
@@ -43,3 +46,7 @@ def live_rows_at(changes: DataFrame, entity: Entity, instants: Sequence[datetime
         .where(F.col("row.operation") != DELETE)
         .select("as_of", entity.key, *[f"row.{name}" for name in entity.attribute_names])
     )
+
+
+def _narrowed(changes: DataFrame, entity: Entity, columns: Sequence[str]) -> DataFrame:
+    return changes.select(entity.key, *LOG_ORDER, *columns) if columns else changes

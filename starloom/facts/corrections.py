@@ -1,24 +1,16 @@
 """What an append-only load leaves wrong in the fact: later changes, late rows, and doubles."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.changes.state import first_inserts, last_changes
-from starloom.facts.star import dated_sales, with_version
-from starloom.functions.dates import date_key, instant
+from starloom.functions.dates import date_key
 from starloom.functions.measures import line_amount, money, money_sum
-from starloom.history.versions import chained, changed_versions
-from starloom.model import DELETE, LOG_ORDER, ORDER, ORDER_ITEM, PRODUCT, Entity, Star
-from starloom.operators.intervals import Timeline
-from starloom.operators.joins import lookup, missing_from
+from starloom.model import DELETE, ORDER, ORDER_ITEM, Entity
+from starloom.operators.joins import except_keys, lookup
 from starloom.operators.keys import assign_keys, highest_key
-from starloom.operators.ordering import Ordering
 from starloom.operators.picks import stack
-from starloom.sources.scratch import pin
-
-_END_OF_TIME = datetime(9999, 12, 31)
+from starloom.sources.scratch import pin, write_out
 
 
 def corrected_lines(fact: DataFrame, order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
@@ -46,13 +38,13 @@ def missed_items(fact: DataFrame, order_changes: DataFrame, item_changes: DataFr
     'late' or 'early', its order is only 'stored', or it is still 'waiting' for its order.
     """
     day = F.col("commit_time").cast("date")
-    fed = first_inserts(order_changes, ORDER).select(
+    fed = first_inserts(order_changes, ORDER, "commit_time", "order_number", "last_modified").select(
         "order_id",
         day.alias("order_day"),
         F.struct("order_number", date_key(F.col("last_modified")).alias("datekey")).alias("fed"),
     )
     stored = fact.groupBy("order_id").agg(F.min_by(F.struct("order_number", "datekey"), "factkey").alias("stored"))
-    items = missing_from(first_inserts(item_changes, ORDER_ITEM), fact, ["order_item_id"])
+    items = except_keys(first_inserts(item_changes, ORDER_ITEM), fact, ["order_item_id"])
     status = (
         F.when(F.col("order_day") < day, "late")
         .when(F.col("order_day") > day, "early")
@@ -67,27 +59,6 @@ def missed_items(fact: DataFrame, order_changes: DataFrame, item_changes: DataFr
     )
 
 
-def stale_product_keys(star: Star, product_changes: DataFrame) -> DataFrame:
-    """The fact rows that a backdated product change overtakes, with the version that they should name.
-
-    The fact keeps no time of day, so a sale counts as made at the start of its day.
-    """
-    added = missing_from(changed_versions(product_changes, PRODUCT), star.product, [PRODUCT.key, "start_date"])
-    added = pin(added.select(PRODUCT.key, "start_date", F.col("supplier_id").alias("new_supplier_id")))
-    periods = chained(added, Ordering([PRODUCT.key], ["start_date"], like=added), instant(_END_OF_TIME))
-    as_period = {"start_date": "valid_from", "end_date": "valid_to"}
-    timeline = Timeline(periods.withColumnsRenamed(as_period), PRODUCT.key, added.withColumnsRenamed(as_period))
-
-    sales = with_version(dated_sales(star), star, PRODUCT, old_start="start_date")
-    return (
-        timeline.at(sales.withColumn("sold_at", F.col("sale_date").cast("timestamp_ntz")), "sold_at")
-        .where(F.col("valid_from") > F.col("old_start"))
-        .withColumnRenamed("valid_from", "new_start")
-        .select("factkey", "order_id", "order_item_id", "product_id", "old_start", "new_start", "new_supplier_id")
-        .distinct()
-    )
-
-
 def deduplicated(fact: DataFrame) -> DataFrame:
     """The fact with one row per order item again, and no key used twice.
 
@@ -113,7 +84,7 @@ def deduplicated(fact: DataFrame) -> DataFrame:
         .where(F.col("users") > 1)
     )
     marked = (
-        lookup(survivors, pin(owners), ["stored_factkey"])
+        lookup(survivors, write_out(owners, "shared-keys"), ["stored_factkey"])
         .withColumn("rekeyed", F.coalesce(F.col("order_id") != F.col("owner"), F.lit(False)))
         .drop("owner", "users")
     )
@@ -132,7 +103,7 @@ def _after_changes(fact: DataFrame, changes: DataFrame, entity: Entity, columns:
             F.min("factkey").alias("stored_factkey"),
         )
     )
-    changed = last_changes(changes.select(entity.key, *LOG_ORDER, *columns), entity)
+    changed = last_changes(changes, entity, *columns)
     return (
         stored.join(changed.select(entity.key, "operation", values.alias("changed")), entity.key, "full")
         .where(~F.col("operation").eqNullSafe(DELETE))

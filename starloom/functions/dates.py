@@ -74,7 +74,7 @@ def hour_start(time: Column) -> Column:
 
 def microseconds(time: Column) -> Column:
     """Microseconds since 1970 on a clock that is never put back or forward."""
-    return ((time - instant(datetime(1970, 1, 1))).cast("decimal(20,6)") * 1_000_000).cast("long")
+    return F.call_function("div", time - instant(datetime(1970, 1, 1)), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def _in_year(day: Column, number: Column) -> Column:

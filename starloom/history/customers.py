@@ -30,7 +30,7 @@ def placeholders(customers: DataFrame, customer_changes: DataFrame, order_change
         customer_changes.where(is_upsert()).select("customer_id", modified.alias("start_date")),
     ]
     first_starts = stack(starts).groupBy("customer_id").agg(F.min("start_date").alias("first_start"))
-    orders = first_inserts(order_changes, ORDER).where(F.col("customer_id").isNotNull())
+    orders = first_inserts(order_changes, ORDER, "customer_id", "last_modified").dropna(subset="customer_id")
     known_from = F.least("first_start", open_end())
     needed = (
         lookup(orders, first_starts, ["customer_id"])

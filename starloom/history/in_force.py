@@ -12,7 +12,7 @@ from starloom.functions.log import is_upsert
 from starloom.history.versions import VERSION_ORDER
 from starloom.model import CUSTOMER, ORDER, Entity
 from starloom.operators.intervals import Timeline, highest_at, overlaps
-from starloom.operators.joins import found_in, missing_from
+from starloom.operators.joins import except_keys, found_in
 from starloom.operators.ordering import Ordering, following, max_before, previous
 from starloom.operators.picks import stack
 from starloom.sources.scratch import pin
@@ -37,7 +37,7 @@ def periods_in_force(versions: DataFrame, entity: Entity, carry: Sequence[str] =
     gaps = chain.where((end < F.col("earlier_end")) & (end < gap_end)).withColumn("gap_end", gap_end)
     if not gaps.isEmpty():
         hidden = found_in(chain.where(end > next_start), gaps, [entity.key])
-        periods = stack([periods, _showing_in_gaps(hidden, gaps, entity.key, carry)])
+        periods = stack([periods, pin(_showing_in_gaps(hidden, gaps, entity.key, carry))])
     return periods.where(F.col("valid_from") < F.col("valid_to")).select(
         entity.key, "dimkey", "start_date", *carry, "valid_from", "valid_to"
     )
@@ -48,7 +48,7 @@ def version_timeline(versions: DataFrame, entity: Entity, carry: Sequence[str] =
     periods = periods_in_force(versions, entity, carry).withColumnsRenamed(
         {"dimkey": entity.fact_key, "start_date": f"{entity.name}_start"}
     )
-    return Timeline(periods, entity.key, like=versions.withColumnsRenamed(AS_PERIOD))
+    return Timeline(periods, entity.key)
 
 
 def snapshots(versions: DataFrame, entity: Entity, instants: Sequence[datetime]) -> DataFrame:
@@ -79,7 +79,7 @@ def product_supplier_periods(products: DataFrame, suppliers: DataFrame) -> DataF
         {**AS_PERIOD, "dimkey": "supplierkey", "country": "supplier_country"}
     ).select("supplierkey", "supplier_id", "company_name", "supplier_country", "valid_from", "valid_to")
     pairs = overlaps(products, suppliers, "supplier_id")
-    return stack([pairs, missing_from(products, pairs, ["productkey"])]).select(
+    return stack([pairs, except_keys(products, pairs, ["productkey"])]).select(
         "productkey",
         "supplierkey",
         "product_id",
@@ -111,8 +111,9 @@ def closed_interval_matches(
         .scan(starts.distinct(), previous_start=previous(start), next_start=following(start))
         .withColumn("valid_to", F.coalesce("next_start", open_end()))
     )
-    orders = first_inserts(order_changes, ORDER).withColumnRenamed("last_modified", "order_time")
-    matched = Timeline(periods, CUSTOMER.key, like=starts).at(orders, "order_time", include_end=True)
+    orders = first_inserts(order_changes, ORDER, "customer_id", "last_modified")
+    orders = orders.withColumnRenamed("last_modified", "order_time")
+    matched = Timeline(pin(periods), CUSTOMER.key).at(orders, "order_time", include_end=True)
     on_boundary = ((time == start) & F.col("previous_start").isNotNull()) | (time == F.col("next_start"))
     return matched.select(
         "order_id",

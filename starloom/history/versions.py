@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import open_end
 from starloom.functions.log import is_upsert, operation_is, sets_state
 from starloom.model import DELETE, LOG_ORDER, Entity
-from starloom.operators.joins import found_in, lookup, missing_from
+from starloom.operators.joins import except_keys, found_in, lookup, missing_from
 from starloom.operators.keys import assign_keys, highest_key
 from starloom.operators.ordering import Ordering, following
 from starloom.operators.picks import last_per_key, stack
@@ -39,7 +39,7 @@ def new_versions(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataF
     A change whose id and time are stored already adds none, so loading a batch again is harmless.
     """
     described = changed_versions(changes, entity).where(F.col("start_date") < open_end())
-    return with_new_keys(missing_from(described, stored, [entity.key, "start_date"]), stored, entity)
+    return with_new_keys(except_keys(described, stored, [entity.key, "start_date"]), stored, entity)
 
 
 def with_new_keys(versions: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
@@ -72,6 +72,29 @@ def chained(versions: DataFrame, ordering: Ordering, last_end: Column | None = N
     return ends.withColumn("end_date", F.coalesce("end_date", open_end() if last_end is None else last_end))
 
 
+def version_differences(before: DataFrame, after: DataFrame, entity: Entity) -> DataFrame:
+    """The versions that differ between two states of a dimension, so that a copy of it can be brought along.
+
+    `change` is 'added', 'removed', 'redated' if only the end moved, or else 'restated'. A removed version
+    has the values it had; the others have their new ones, and `previous_end_date` if they existed before.
+    """
+    old, new = F.col("old"), F.col("new")
+    change = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(old.dropFields("end_date") == new.dropFields("end_date"), "redated")
+        .otherwise("restated")
+    )
+    version = F.struct(*entity.dimension_schema.names)
+    return (
+        before.select("dimkey", version.alias("old"))
+        .join(after.select("dimkey", version.alias("new")), "dimkey", "full")
+        .where(~old.eqNullSafe(new))
+        .withColumn("version", F.coalesce(new, old))
+        .select(change.alias("change"), "version.*", old["end_date"].alias("previous_end_date"))
+    )
+
+
 def history_with_deletes(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
     """History in which a delete ends the version in force, and leaves a gap until the id is inserted again.
 

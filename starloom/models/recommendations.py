@@ -33,8 +33,9 @@ def recommend(star: Star, cutoff: date, places: int = 10, passes: int = 2) -> Da
     groups = pin(_taste_groups(purchases, passes))
     ranks = _ranks_to_read(purchases, groups, places)
     overall = best_sellers.select(F.col("overall_rank").alias("rank"), "product_id")
+    charts = _group_charts(purchases, groups)
     offers = [
-        lookup(ranks, _group_charts(purchases, groups), ["group", "rank"], "inner").withColumnRenamed("rank", "in_group"),
+        lookup(ranks, charts, ["group", "rank"], "inner").withColumnRenamed("rank", "in_group"),
         lookup(ranks, overall, ["rank"], "inner").withColumnRenamed("rank", "overall"),
     ]
     unbought = (

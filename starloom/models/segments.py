@@ -33,7 +33,8 @@ def segment_customers(star: Star, segments: int = 5, starts: int = 3) -> DataFra
     points = customers.withColumn("features", _standardised_logarithms(customers))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+        # The default solver fails if there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(points)
 
     models = side_by_side(points.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

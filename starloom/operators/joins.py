@@ -1,12 +1,12 @@
 """Joins of many rows to few, which stay balanced when one key holds most of the many."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import pin
-
 _BYTES_PER_FIELD = 8
 
 
@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     from a grouping, so this join always gets its own shuffles, unless the table is small and broadcast.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
-    keyed = table.dropna(subset=list(on)).withColumnsRenamed(renamed)
+    keyed = table.where(reduce(and_, [F.col(name).isNotNull() for name in on])).withColumnsRenamed(renamed)
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(keyed, same_key, how).drop(*renamed.values())
 
@@ -34,6 +34,11 @@ def missing_from(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return lookup(rows, others.select(*on).distinct(), on, "left_anti")
 
 
+def except_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`missing_from` for rows that have each key once. No key can be hot, which saves two shuffles."""
+    return rows.join(others.select(*on).distinct(), list(on), "left_anti").select(rows.columns)
+
+
 def in_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of `history` between the batch's lowest and highest value of a column.
 
@@ -44,15 +49,11 @@ def in_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return history.limit(0) if low is None else history.where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
-def pin_for_joins(table: DataFrame) -> DataFrame:
-    """Compute a table of fixed-width columns once, and broadcast it if its counted size allows.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a table of fixed-width columns, and have it broadcast if that size allows, else shuffled.
 
-    The limit is the session's broadcast threshold. A larger table is joined by shuffling.
+    This is for pinned frames, whose size Spark can only guess. The limit is the session's own threshold.
     """
-    pinned = pin(table)
-    rows = pinned.count()
-    if rows == 0:
-        return pinned.limit(0)
-    size = rows * _BYTES_PER_FIELD * (len(pinned.columns) + 1)
+    size = table.count() * _BYTES_PER_FIELD * (len(table.columns) + 1)
     fits = size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(pinned) if fits else pinned.hint("merge")
+    return F.broadcast(table) if fits else table.hint("merge")

@@ -19,6 +19,15 @@ def highest_key(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
+def unique_key(after: int) -> Column:
+    """A key above `after` that no other row gets. It costs no pass over the rows, but leaves gaps.
+
+    Each task counts in a block of its own, and a bigint has room for a billion blocks. A retried task may
+    deal out its block differently, so this belongs in the very select that is written.
+    """
+    return F.monotonically_increasing_id() + (after + 1)
+
+
 def assign_keys(rows: DataFrame, column: str, after: int, order: Sequence[Column | str]) -> DataFrame:
     """Number the rows after + 1, after + 2, ... in the given order, without gathering them in one task.
 

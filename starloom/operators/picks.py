@@ -1,6 +1,6 @@
 """Choosing the first rows of each key, and stacking frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row. It is an aggregate, so a task sends on one row per key at most."""
-    return _pick(F.min_by, rows, keys, order)
+    return _pick(F.min, rows, keys, order)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row. It is an aggregate, so a task sends on one row per key at most."""
-    return _pick(F.max_by, rows, keys, order)
+    return _pick(F.max, rows, keys, order)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
@@ -31,7 +31,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _pick(extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*others), F.struct(*order)).alias("_row"))
+def _pick(extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"))
     return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.facts import corrections, star
+from starloom.facts import allocation, corrections, late_versions, star
 from starloom.model import ORDER, ORDER_ITEM, PRODUCT
 from starloom.plans.common import stored_warehouse
 from starloom.sources.folder import DataFolder
 from starloom.sources.scratch import new_folder
 from starloom.sources.tables import publish
-from starloom.warehouse import exports, upkeep
+from starloom.warehouse import exports, loads, upkeep
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,17 @@ def recover_late_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that backdated product changes leave pointing at the wrong version."""
     data = DataFolder(spark, data_dir)
-    return corrections.stale_product_keys(data.star(), data.changes(PRODUCT))
+    return late_versions.stale_product_keys(data.star(), data.changes(PRODUCT))
+
+
+def refresh_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimensions, look up the stored rows of the feeds' orders again, and list the keys that moved."""
+    data = DataFolder(spark, data_dir)
+    warehouse = stored_warehouse(data)
+    batch = warehouse.journal.begin("dimensions")
+    loads.load_dimensions(warehouse, data.all_changes(), batch)
+    warehouse.journal.finish(batch)
+    return upkeep.refresh_keys(warehouse, data.changes(ORDER), data.changes(ORDER_ITEM), "refresh-keys")
 
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +56,11 @@ def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def allocate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's total shared out over its items to the cent, so that it can be summed by product."""
+    return allocation.allocate_totals(DataFolder(spark, data_dir).fact())
+
+
 def key_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the fact's dimension keys that are null, unknown, or of a version of another time."""
     return star.key_faults(DataFolder(spark, data_dir).star())

@@ -103,6 +103,12 @@ def customer_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.column_changes(DataFolder(spark, data_dir).changes(CUSTOMER), CUSTOMER)
 
 
+def column_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often updates change each column of each feed, for deciding which columns deserve history."""
+    data = DataFolder(spark, data_dir)
+    return stack(audits.column_volatility(data.feed(entity), entity) for entity in ENTITIES)
+
+
 def item_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places where an order item's images do not follow from one another."""
     return audits.sequence_faults(DataFolder(spark, data_dir).changes(ORDER_ITEM), ORDER_ITEM)

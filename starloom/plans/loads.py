@@ -6,10 +6,12 @@ from starloom.changes.net import net_per_transaction
 from starloom.facts.build import keys_for_new_items
 from starloom.facts.star import with_version_starts
 from starloom.functions.dates import periods_between
+from starloom.history.versions import version_differences
 from starloom.model import CUSTOMER, ENTITIES, ORDER_ITEM, PRODUCT, SUPPLIER, Entity
 from starloom.plans.common import BATCH_CUTS, empty_warehouse, stored_warehouse
 from starloom.reports.sales import daily_trade, sales_on_every_day
 from starloom.sources.folder import DataFolder
+from starloom.sources.tables import Table
 from starloom.warehouse import loads
 from starloom.warehouse.inventory import table_counts
 from starloom.warehouse.layout import Warehouse
@@ -17,17 +19,23 @@ from starloom.warehouse.layout import Warehouse
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer feed into the stored type 2 dimension, and return the dimension."""
-    return _load_dimension(DataFolder(spark, data_dir), CUSTOMER)
+    return _load_dimension(DataFolder(spark, data_dir), CUSTOMER).read()
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the product feed into the stored type 2 dimension, and return the dimension."""
-    return _load_dimension(DataFolder(spark, data_dir), PRODUCT)
+    return _load_dimension(DataFolder(spark, data_dir), PRODUCT).read()
 
 
 def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the supplier feed into the stored type 2 dimension, and return the dimension."""
-    return _load_dimension(DataFolder(spark, data_dir), SUPPLIER)
+    return _load_dimension(DataFolder(spark, data_dir), SUPPLIER).read()
+
+
+def product_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the product dimension, and list the versions that the load added or redated."""
+    table = _load_dimension(DataFolder(spark, data_dir), PRODUCT)
+    return version_differences(table.read(through=0), table.read(), PRODUCT)
 
 
 def calendar_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +94,7 @@ def _catch_up(warehouse: Warehouse, data: DataFolder, until: list[str]) -> None:
         loads.load_star(warehouse, changes, warehouse.journal.begin(f"backlog-{number}"), last_step)
 
 
-def _load_dimension(data: DataFolder, entity: Entity) -> DataFrame:
+def _load_dimension(data: DataFolder, entity: Entity) -> Table:
     table = stored_warehouse(data).dimension(entity)
     loads.load_dimension(table, data.changes(entity), entity, batch=1)
-    return table.read()
+    return table

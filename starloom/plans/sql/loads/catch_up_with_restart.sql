@@ -64,8 +64,4 @@ lines AS (
         ORDER BY c.start_date DESC, c.dimkey DESC, p.start_date DESC, p.dimkey DESC,
                  s.start_date DESC, s.dimkey DESC) = 1
 )
-SELECT batch,
-       (SELECT coalesce(max(factkey), 0) FROM stored_fact)
-       + row_number() OVER (ORDER BY batch, order_id, order_item_id) AS factkey,
-       * EXCLUDE (batch)
-FROM lines
+SELECT * FROM lines

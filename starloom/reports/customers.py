@@ -43,12 +43,13 @@ def cohort_retention(star: Star) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
     )
     # Both windows have at most one row per month of the calendar.
+    own_months, cohort_months = Window.partitionBy("customer_id"), Window.partitionBy("cohort").orderBy("months_since")
     months_since = month_number(F.col("month")) - month_number(F.col("cohort"))
     activity = (
-        monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        monthly.withColumn("cohort", F.min("month").over(own_months))
         .groupBy("cohort", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), money_sum("amount").alias("amount"))
-        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy("cohort").orderBy("months_since")))
+        .withColumn("cohort_size", F.first("active_customers").over(cohort_months))
     )
     retention = ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention")
     return activity.select("cohort", "months_since", "cohort_size", "active_customers", "amount", retention)

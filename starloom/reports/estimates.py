@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.changes.state import first_inserts
 from starloom.facts.star import dated_sales
-from starloom.model import CUSTOMER, LOG_ORDER, ORDER, SUPPLIER, Star
+from starloom.model import CUSTOMER, ORDER, SUPPLIER, Star
 from starloom.operators.picks import stack
 from starloom.session import side_by_side
 
@@ -43,7 +43,7 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(order_changes: DataFrame) -> DataFrame:
     """Per commit day, the number of new orders with a total, and the median and upper percentiles of those."""
-    orders = first_inserts(order_changes.select("order_id", *LOG_ORDER, "commit_time", "total_amount"), ORDER)
+    orders = first_inserts(order_changes, ORDER, "commit_time", "total_amount")
     estimates = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         orders.where(F.col("total_amount").isNotNull())

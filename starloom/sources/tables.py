@@ -59,6 +59,10 @@ class Table:
         """The rows that one batch wrote, even if a later batch has replaced them."""
         return self._load([part.path for part in self.parts() if part.batch == batch])
 
+    def read_history(self) -> DataFrame:
+        """The rows of all batches ever written, such as everything that has passed through staging."""
+        return self._load([part.path for part in self.parts()])
+
     def read_appended(self) -> DataFrame:
         """The rows appended since the table was adopted or last replaced, each with its `batch`."""
         rows = self._load([part.path for part in self.live_parts() if not part.replaces])
@@ -94,6 +98,11 @@ class Table:
         base = max((part.batch for part in parts if part.replaces), default=0)
         return [part for part in parts if part.batch >= base]
 
+    def superseded(self, through: int) -> list[str]:
+        """The table's own folders that nobody needs who reads it as of batch `through` or later."""
+        base = min((part.batch for part in self.live_parts(through)), default=0)
+        return [part.path for part in self.parts() if 0 < part.batch < base]
+
     def _publish(self, rows: DataFrame, batch: int, mode: str, check: Check | None = None) -> None:
         if batch < 1:
             raise ValueError(f"batches are numbered from 1, not {batch}")

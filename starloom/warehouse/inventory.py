@@ -24,7 +24,14 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
     star, never = warehouse.star(), F.lit(False)
     references = ["datekey", *[entity.fact_key for entity in DIMENSIONS]]
     lacks_key = F.greatest(*[F.col(name).isNull() for name in references])
-    tables = [counts(dimension_table(entity), star.dimension(entity), "dimkey", is_open(), never) for entity in DIMENSIONS]
+    tables = [counts(dimension_table(each), star.dimension(each), "dimkey", is_open(), never) for each in DIMENSIONS]
     tables.append(counts(CALENDAR_TABLE, warehouse.calendar.read(), "dimkey", never, never))
     tables.append(counts(FACT_TABLE, star.fact, "factkey", never, lacks_key))
     return stack(tables)
+
+
+def superseded_folders(warehouse: Warehouse) -> list[str]:
+    """The star's folders that only readers of earlier batches need. Removing them is left to their owner."""
+    batch = warehouse.journal.last_finished()
+    tables = [warehouse.fact, *map(warehouse.dimension, DIMENSIONS)]
+    return [folder for table in tables for folder in table.superseded(batch)]

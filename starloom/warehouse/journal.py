@@ -1,5 +1,6 @@
 """The durable record of a warehouse's batches and their finished steps."""
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,22 +12,29 @@ from starloom.sources import files
 _FINISHED = "finished"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 
+log = logging.getLogger(__name__)
+
 
 class UnfinishedBatch(RuntimeError):
     """A new batch was begun while another still has to be resumed."""
 
 
+def checked_label(label: str) -> str:
+    """A batch's label, which becomes part of a file name."""
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
+    return label
+
+
 @dataclass(frozen=True)
 class Journal:
-    """One empty file per event: `<batch>.label=<label>` when a batch begins, `<batch>.<step>` after a step."""
+    """One empty file per event: `<batch>.<step>` after a step, and `<batch>.<name>=<value>` for a choice."""
 
     spark: SparkSession
     path: str
 
     def begin(self, label: str) -> int:
         """The number of the batch with this label, such as a day. A new label gets the next number."""
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
         labels = self.labels()
         for batch, known in labels.items():
             if known == label:
@@ -34,7 +42,7 @@ class Journal:
         last = max(labels, default=0)
         if last > self.last_finished():
             raise UnfinishedBatch(f"run {labels[last]!r} to its end before {label!r}")
-        self.record(last + 1, f"label={label}")
+        self.record(last + 1, f"label={checked_label(label)}")
         return last + 1
 
     def once(self, batch: int, step: str, work: Callable[[], object]) -> None:
@@ -43,6 +51,14 @@ class Journal:
             work()
             self.record(batch, step)
 
+    def settle(self, batch: int, name: str, choose: Callable[[], str]) -> str:
+        """A value that is chosen when a batch first needs it, and stays the same after any restart."""
+        for _, event in self._events(f"{batch:08d}.{name}=*"):
+            return event.removeprefix(f"{name}=")
+        value = choose()
+        self.record(batch, f"{name}={value}")
+        return value
+
     def finish(self, batch: int) -> None:
         """Record that a batch is complete, which shows all its tables to readers at once."""
         if not self.has(batch, _FINISHED):
@@ -50,6 +66,7 @@ class Journal:
 
     def record(self, batch: int, step: str) -> None:
         files.touch(self.spark, f"{self.path}/{batch:08d}.{step}")
+        log.info("batch %d: %s", batch, step)
 
     def has(self, batch: int, step: str) -> bool:
         return bool(self._events(f"{batch:08d}.{step}"))

@@ -10,13 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from starloom.facts import late_versions
 from starloom.facts.corrections import deduplicated
 from starloom.history import integrity
 from starloom.history.current import resynced
 from starloom.history.customers import erase_deleted, placeholders
 from starloom.model import CUSTOMER, Entity, Star
 from starloom.operators.picks import stack
-from starloom.sources.scratch import pin
+from starloom.sources.scratch import pin, write_out
 from starloom.warehouse.layout import Warehouse
 
 
@@ -61,6 +62,15 @@ def erase_customers(warehouse: Warehouse, customer_changes: DataFrame, label: st
     return blanked
 
 
+def refresh_keys(warehouse: Warehouse, order_changes: DataFrame, item_changes: DataFrame, label: str) -> DataFrame:
+    """Give the stored rows of these orders the versions that arrived after them. Returns the keys that moved."""
+    with _batch(warehouse, label) as (batch, star):
+        outdated = write_out(late_versions.outdated_keys(star, order_changes, item_changes), "outdated-keys")
+        if not outdated.isEmpty():
+            warehouse.fact.replace(late_versions.with_due_keys(star.fact, outdated), batch)
+    return late_versions.key_moves(outdated)
+
+
 def deduplicate_fact(warehouse: Warehouse, label: str) -> DataFrame:
     """Restore one row per order item, and unique keys. Returns the rows with what was removed for each."""
     with _batch(warehouse, label) as (batch, star):
