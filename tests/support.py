@@ -2,10 +2,22 @@
 
 import os
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starloom.changes.conform import conform
+from starloom.model import Entity
+from starloom.sources import files
 
 _DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"}
 
@@ -14,6 +26,41 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def july(day: int, hour: int = 0) -> datetime:
+    return datetime(2024, 7, day, hour)
+
+
+def lsn(number: int) -> bytes:
+    return number.to_bytes(10)
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """Rows as a frame. A row that is a dict may leave out its nulls."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def change(position: int, operation: int, key: int, at: datetime | None = None, command: int = 1, **values) -> dict:
+    """A row of a raw feed, with the business time `at` and values under the source's column names."""
+    return {
+        "cdc_start_lsn": lsn(position),
+        "cdc_command_id": command,
+        "cdc_operation": operation,
+        "cdc_commit_time": july(1),
+        "id": key,
+        "last_modified": at,
+    } | values
+
+
+def changes_of(spark: SparkSession, entity: Entity, rows: Iterable[dict]) -> DataFrame:
+    return conform(frame(spark, entity.feed_schema, rows), entity)
+
+
+def feed_reader(spark: SparkSession, feeds: dict[Entity, list[dict]]) -> Callable[[Entity], DataFrame]:
+    return lambda entity: frame(spark, entity.feed_schema, feeds.get(entity, []))
+
+
 def open_in_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of a data folder."""
     connection = duckdb.connect()
@@ -38,8 +85,42 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """The result has the statement's column names, types and rows."""
+    """The result has the statement's column names, types and rows. Fact keys that it leaves out are unique."""
     expected = open_in_duckdb(folder).sql(statement)
+    if "factkey" in result.columns and "factkey" not in expected.columns:
+        assert_unique_keys(result, "factkey")
+        result = result.drop("factkey")
     types = [str(kind).lower().replace(" ", "") for kind in expected.types]
     assert result.dtypes == [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
     assert_same_rows(result, expected.fetchall())
+
+
+def assert_unique_keys(rows: DataFrame, column: str, above: int = 0) -> None:
+    keys = [key for (key,) in rows.select(column).collect()]
+    assert len(set(keys)) == len(keys)
+    assert all(key > above for key in keys)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage produces."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def crash_before_marking(path_part: str) -> Iterator[None]:
+    """Stop the enclosed job, as a power cut would, just before it leaves a marker whose path has this part."""
+    touch = files.touch
+
+    def touch_or_crash(spark: SparkSession, location: str) -> None:
+        if path_part in location:
+            raise OSError("power cut")
+        touch(spark, location)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(files, "touch", touch_or_crash)
+        yield
