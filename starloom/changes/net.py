@@ -15,6 +15,7 @@ NetRule = Callable[[DataFrame, Entity], DataFrame]
 
 
 def without_copies(changes: DataFrame) -> DataFrame:
+    """The distinct changes. Unlike distinct(), this reads and shuffles only the columns that are used later."""
     return changes.dropDuplicates(list(LOG_ORDER))
 
 
@@ -44,7 +45,7 @@ def net_per_transaction(changes: DataFrame, entity: Entity) -> DataFrame:
         F.max("operation").alias("highest_operation"),
     )
     updates = transactions.where(F.col("last.operation") == F.col("highest_operation")).select("last.*")
-    return without_copies(changes.where(~is_update)).unionByName(updates)
+    return changes.where(~is_update).distinct().unionByName(updates)
 
 
 NET_RULES: dict[str, NetRule] = {

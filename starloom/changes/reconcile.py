@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.changes.net import without_copies
 from starloom.changes.state import first_inserts, live_rows
 from starloom.functions.log import operation_is, sets_state
 from starloom.functions.measures import line_amount, money, money_sum, whole, whole_sum
 from starloom.model import DELETE, INSERT, LOG_ORDER, MONEY_SUM, ORDER, ORDER_ITEM
 from starloom.operators.ordering import Ordering, sum_before
 from starloom.operators.picks import stack
+from starloom.sources.scratch import pin
 
 _ITEM_VALUES = ("order_id", "unit_price", "quantity")
 
@@ -67,6 +67,7 @@ def incomplete_orders(order_changes: DataFrame, item_changes: DataFrame, grace:
 
     An order's items in a period are the running total at its end less that at its start. So an id that is
     inserted many times costs two rows per insert, where a join would cost all its items each time.
+    The changes must be distinct.
     """
     time, kind = F.col("commit_time"), F.col("kind")
     bounds = F.array(
@@ -76,13 +77,10 @@ def incomplete_orders(order_changes: DataFrame, item_changes: DataFrame, grace:
     orders = order_changes.where(operation_is(INSERT)).select(
         "order_id", *LOG_ORDER, "commit_time", "total_amount", F.inline(bounds)
     )
-    items = item_changes.where(operation_is(INSERT) & F.col("order_id").isNotNull()).select(
-        "order_id", *LOG_ORDER, time.alias("at"), F.lit(_ITEMS).alias("kind"), line_amount().alias("amount")
-    )
-    running = Ordering(["order_id"], ["at", "kind", *LOG_ORDER], like=stack([orders, items])).scan(
-        stack([orders.distinct(), without_copies(items)]),
-        items_before=sum_before((kind == _ITEMS).cast("long")),
-        amount_before=sum_before(F.col("amount")),
+    items = item_changes.where(operation_is(INSERT) & F.col("order_id").isNotNull()).withColumn("at", time)
+    events = pin(stack([orders, _item_totals(items, "order_id", "at").withColumn("kind", F.lit(_ITEMS))]))
+    running = Ordering(["order_id"], ["at", "kind", *LOG_ORDER], like=events).scan(
+        events, items_before=sum_before(F.col("item_count")), amount_before=sum_before(F.col("item_total"))
     )
 
     def between_bounds(column: str) -> Column:

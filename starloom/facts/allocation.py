@@ -4,6 +4,8 @@ The fact repeats an order's total on each of its rows, so summing it by product
 Summing the items' amounts instead misses whatever was added to or taken off the order as a whole.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from starloom.model import ORDER_TOTAL
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import Ordering, sum_before
 from starloom.operators.picks import first_per_key
+from starloom.sources.scratch import pin
 
 
 def allocate_totals(fact: DataFrame) -> DataFrame:
@@ -21,7 +24,7 @@ def allocate_totals(fact: DataFrame) -> DataFrame:
     """
     needed = fact.select("order_id", "order_item_id", "factkey", "productkey", "amount", "total_amount")
     lines = first_per_key(needed, ["order_id", "order_item_id"], ["factkey"])
-    lines = lines.withColumn("weight", _cents(F.greatest("amount", F.lit(0))))
+    lines = pin(lines.withColumn("weight", _cents(F.greatest("amount", F.lit(0)))))
     orders = lines.groupBy("order_id").agg(
         _cents(F.min_by("total_amount", "factkey")).alias("total"),
         F.sum("weight").alias("all_weights"),
@@ -32,15 +35,12 @@ def allocate_totals(fact: DataFrame) -> DataFrame:
     )
 
     def share(before: Column, own: Column, whole: Column) -> Column:
-        def up_to(part: Column) -> Column:
-            return F.call_function("div", F.col("total") * part, whole)
-
-        return up_to(before + own) - up_to(before)
+        return _part_of(F.col("total"), before + own, whole) - _part_of(F.col("total"), before, whole)
 
     by_amount = share(F.col("weights_before"), F.col("weight"), F.col("all_weights"))
     equally = share(F.col("lines_before"), F.lit(1), F.col("all_lines"))
     cents = F.when(F.col("all_weights") > 0, by_amount).otherwise(equally)
-    allocated = (cents.cast("decimal(20,0)") / 100).cast(ORDER_TOTAL)
+    allocated = (cents * Decimal("0.01")).cast(ORDER_TOTAL)
     return lookup(running, orders, ["order_id"], "inner").select(
         "order_id", "order_item_id", "factkey", "productkey", "amount", allocated.alias("allocated_amount")
     )
@@ -48,3 +48,11 @@ def allocate_totals(fact: DataFrame) -> DataFrame:
 
 def _cents(amount: Column) -> Column:
     return (amount * 100).cast("decimal(23,0)")
+
+
+def _part_of(total: Column, part: Column, whole: Column) -> Column:
+    """total * part / whole without its fraction. Decimals divide slowly, so they serve only if bigint overflows."""
+    product = F.try_multiply(total.cast("long"), part.try_cast("long"))
+    return F.coalesce(
+        F.call_function("div", product, whole.try_cast("long")), F.call_function("div", total * part, whole)
+    )

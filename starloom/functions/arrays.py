@@ -22,14 +22,3 @@ def labels_that_hold(conditions: Mapping[str, Column]) -> Column:
 def constant_array(values: Sequence, element: T.DataType) -> Column:
     """JSON values as one array literal, which Spark parses once however long it is."""
     return F.from_json(F.lit(json.dumps(values)), T.ArrayType(element), EXACT_JSON)
-
-
-def count_at_most(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted, non-empty array are at most `value`, by binary search."""
-
-    def advance(passed: Column, bit: Column) -> Column:
-        further = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(passed)
-
-    highest_bit = F.ceil(F.log2(F.size(ascending))).cast("int")
-    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)

@@ -5,34 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.changes.state import live_rows
 from starloom.functions.arrays import labels_that_hold
 from starloom.functions.dates import instant, open_end
-from starloom.functions.log import sets_state
 from starloom.history.versions import VERSION_ORDER, is_open, latest_versions, with_new_keys
-from starloom.model import DELETE, LOG_ORDER, Entity
+from starloom.model import BINARY, INSERT, INT, Entity
 from starloom.operators.joins import lookup
-from starloom.operators.picks import last_per_key, stack
+from starloom.operators.picks import last_per_key
 from starloom.sources.scratch import pin
 
 
-def current_members(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
-    """Type 1 history: one row per id, from its last change or else its latest stored version.
-
-    A deleted member stays, flagged, with the values it had.
-    """
-    # A stored version has no log position, and null comes first: any change goes before any version.
-    candidates = stack([stored.drop("end_date"), changes.where(sets_state()).drop("last_modified")])
-    return last_per_key(candidates, [entity.key], [*LOG_ORDER, *VERSION_ORDER]).select(
-        entity.key,
-        *entity.attribute_names,
-        F.col("operation").eqNullSafe(DELETE).alias("is_deleted"),
-        F.coalesce("commit_time", "start_date").alias("changed_at"),
-    )
+def as_earliest_changes(stored: DataFrame, entity: Entity) -> DataFrame:
+    """Each id's latest stored version as an insert without a log position, which any real change follows."""
+    latest = last_per_key(stored.drop("end_date"), [entity.key], VERSION_ORDER)
+    start = F.col("start_date")
+    position = {"start_lsn": F.lit(None).cast(BINARY), "command_id": F.lit(None).cast(INT), "operation": F.lit(INSERT)}
+    inserts = latest.withColumns({**position, "commit_time": start, "last_modified": start})
+    return inserts.select(entity.change_schema.names)
 
 
 def drift(stored: DataFrame, changes: DataFrame, extract: DataFrame, entity: Entity) -> DataFrame:
     """The ids on which a full extract disagrees with what the warehouse and the feed add up to."""
-    implied = current_members(stored, changes, entity).where(~F.col("is_deleted"))
+    implied = live_rows(as_earliest_changes(stored, entity).unionByName(changes), entity, *entity.attribute_names)
     changed = labels_that_hold(
         {name: ~F.col(f"ours.{name}").eqNullSafe(F.col(f"theirs.{name}")) for name in entity.attribute_names}
     )

@@ -20,15 +20,20 @@ from starloom.sources.scratch import pin
 AS_PERIOD = {"start_date": "valid_from", "end_date": "valid_to"}
 
 
-def periods_in_force(versions: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFrame:
+def periods_in_force(
+    versions: DataFrame, entity: Entity, carry: Sequence[str] = (), wanted: DataFrame | None = None
+) -> DataFrame:
     """The periods in which each version is the one in force. They never overlap, even if the versions do.
 
     Of several versions that hold at once, the one with the latest start, then the highest key, is in force.
     A version left open by mistake is thus hidden by its successors, and shows again in any gap between them.
-    Returns the id, `dimkey`, `start_date`, the `carry` columns, `valid_from` and `valid_to`.
+    Returns the id, `dimkey`, `start_date`, the `carry` columns, `valid_from` and `valid_to`: for all ids, or
+    for those that occur in `wanted`.
     """
     start, end, next_start = F.col("start_date"), F.col("end_date"), F.col("next_start")
     held = versions.where(start < end).select(entity.key, *VERSION_ORDER, "end_date", *carry)
+    if wanted is not None:
+        held = found_in(held, wanted, [entity.key])
     ordering = Ordering([entity.key], VERSION_ORDER, like=versions)
     chain = pin(ordering.scan(held, next_start=following(start), earlier_end=max_before(end)))
 
@@ -43,9 +48,11 @@ def periods_in_force(versions: DataFrame, entity: Entity, carry: Sequence[str] =
     )
 
 
-def version_timeline(versions: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> Timeline:
+def version_timeline(
+    versions: DataFrame, entity: Entity, carry: Sequence[str] = (), wanted: DataFrame | None = None
+) -> Timeline:
     """A dimension prepared for lookups, which return e.g. `customerkey`, `customer_start` and `carry`."""
-    periods = periods_in_force(versions, entity, carry).withColumnsRenamed(
+    periods = periods_in_force(versions, entity, carry, wanted).withColumnsRenamed(
         {"dimkey": entity.fact_key, "start_date": f"{entity.name}_start"}
     )
     return Timeline(periods, entity.key)

@@ -194,3 +194,7 @@ class Star(NamedTuple):
 
     def dimension(self, entity: Entity) -> DataFrame:
         return getattr(self, entity.name)
+
+    @property
+    def dimensions(self) -> dict[Entity, DataFrame]:
+        return {entity: self.dimension(entity) for entity in DIMENSIONS}

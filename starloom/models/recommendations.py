@@ -26,8 +26,8 @@ def recommend(star: Star, cutoff: date, places: int = 10, passes: int = 2) -> Da
     purchases = pin(sales.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines")))
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     best_sellers = assign_keys(buyers, "overall_rank", 0, [F.desc("buyers"), "product_id"])
-    # A product that everybody buys says little about taste.
-    rarity = F.log((purchases.select("customer_id").distinct().count() + 1) / F.col("buyers"))
+    # A product that everybody buys says little about taste. Whole numbers add up the same in any order.
+    rarity = F.ceil(1_000 * F.log((purchases.select("customer_id").distinct().count() + 1) / F.col("buyers")))
     purchases = pin(lookup(purchases, best_sellers, ["product_id"]).withColumn("weight", F.col("lines") * rarity))
 
     groups = pin(_taste_groups(purchases, passes))

@@ -57,3 +57,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     size = table.count() * _BYTES_PER_FIELD * (len(table.columns) + 1)
     fits = size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return F.broadcast(table) if fits else table.hint("merge")
+
+
+def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows for a step that multiplies them. Spark would otherwise size its tasks by their input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.functions.arrays import EXACT_JSON, constant_array, count_at_most
+from starloom.functions.arrays import EXACT_JSON, constant_array
 
 SLICE_ROWS_SETTING = "spark.starloom.minSliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -27,7 +27,11 @@ _MAX_SLICES = 20_000
 
 @dataclass(frozen=True)
 class Step:
-    """A value that a row gets from the other rows of its key."""
+    """A value that a row gets from the other rows of its key.
+
+    `over` is the window function. `summarise` reduces a slice's values, given their order, to the one that
+    other slices need. `combine` merges what a row gets from its own slice with what it gets from the others.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -65,7 +69,9 @@ class Ordering:
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame):
         self._keys, self._order = list(keys), list(order)
-        self._hot_keys, self._cuts = _find_cuts(like.select(*keys, *order), self._keys)
+        positions = like.select(*keys, *order)
+        self._position_type = positions.schema.toNullable()
+        self._hot_keys, self._cuts = _find_cuts(positions, self._keys)
 
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add a column for each step."""
@@ -77,21 +83,18 @@ class Ordering:
         )
 
     def _scan_in_slices(self, rows: DataFrame, steps: dict[str, Step]) -> DataFrame:
-        is_hot = _key_hash(self._keys).isin(self._hot_keys)
-        slice_number = count_at_most(self._cuts, F.struct(*self._keys, *self._order))
-        place = F.struct(*self._keys, "_slice").alias("_place")
+        sliced, place = self._with_slice(rows), F.struct(*self._keys, "_slice").alias("_place")
 
         def over(window: WindowSpec, values: dict[str, Column]) -> Column:
             return F.struct(*[steps[name].over(value, window).alias(name) for name, value in values.items()])
 
         in_slice = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        near = rows.withColumn("_slice", F.when(is_hot, slice_number)).select(
-            "*", place, over(in_slice, {name: step.value for name, step in steps.items()}).alias("_near")
-        )
+        values = {name: step.value for name, step in steps.items()}
+        near = sliced.select("*", place, over(in_slice, values).alias("_near"))
         across_slices = Window.partitionBy(*self._keys).orderBy("_slice")
         far = (
-            rows.where(is_hot)
-            .groupBy(*self._keys, slice_number.alias("_slice"))
+            self._with_slice(rows.where(self._is_hot()))
+            .groupBy(*self._keys, "_slice")
             .agg(*[step.summarise(step.value, F.struct(*self._order)).alias(name) for name, step in steps.items()])
             .select(place, over(across_slices, {name: F.col(name) for name in steps}).alias("_far"))
         )
@@ -101,9 +104,25 @@ class Ordering:
             *[step.combine(F.col("_near")[name], F.col("_far")[name]).alias(name) for name, step in steps.items()],
         )
 
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: for a hot key the number of cuts at or before the row, by binary search; else null."""
+        cuts, position = constant_array(self._cuts, self._position_type), F.struct(*self._keys, *self._order)
+        rows = rows.withColumn("_slice", F.when(self._is_hot(), 0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            further = F.col("_slice") + 2**bit
+            is_passed = F.get(cuts, further - 1) <= position
+            rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+        return rows
+
+    def _is_hot(self) -> Column:
+        return _key_hash(self._keys).isin(self._hot_keys)
 
-def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], Column | None]:
-    """The hashes of the keys that fill more than a slice, and a sorted array of positions that cut them."""
+
+def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], list[dict]]:
+    """The hashes of the keys that fill more than a slice, and the positions that cut them, in order.
+
+    The sample has a fixed number of rows per slice. It travels as JSON, which keeps every type exact.
+    """
     conf = positions.sparkSession.conf
     total = positions.count()
     slices = min(
@@ -114,7 +133,7 @@ def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], Column
     if not keys:
         slices = max(slices, _MIN_SLICES)
     if slices < _MIN_SLICES or total < slices:
-        return [], None
+        return [], []
 
     sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
     point = F.struct(F.struct("*").alias("position"), _key_hash(keys).alias("key"))
@@ -124,8 +143,7 @@ def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], Column
     cuts = points[stride::stride][:slices]
 
     hot = {key for key, times in Counter(cut["key"] for cut in cuts).items() if times > 1}
-    within_hot = [cut["position"] for cut in cuts if cut["key"] in hot]
-    return sorted(hot), constant_array(within_hot, positions.schema.toNullable())
+    return sorted(hot), [cut["position"] for cut in cuts if cut["key"] in hot]
 
 
 def _key_hash(keys: list[str]) -> Column:

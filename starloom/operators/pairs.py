@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, over_all_tasks
 from starloom.operators.picks import stack, top_per_key
 from starloom.sources.scratch import pin
 
@@ -35,11 +35,9 @@ def frequent_pairs(members: DataFrame, min_support: int, large: int = LARGE_BASK
 def _count_pairs(sized: DataFrame, block_size: int) -> DataFrame:
     """Pair up each basket's items. A large basket is split into blocks, so that many tasks share it."""
     blocks = F.ceil(F.col("size") / block_size)
-    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lower = sized.select("basket", F.pmod(F.xxhash64("item"), blocks).alias("block"), F.col("item").alias("a"))
     upper = sized.select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("item").alias("b"))
-    # The join's output is larger than its input, so its tasks must not be merged by input size.
-    lower, upper = (side.repartition(tasks, "basket", "block") for side in (lower, upper))
+    lower, upper = (over_all_tasks(side, "basket", "block") for side in (lower, upper))
     pairs = lower.join(upper, ["basket", "block"]).where(F.col("a") < F.col("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 

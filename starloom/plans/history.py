@@ -13,6 +13,7 @@ from starloom.sources.folder import DataFolder
 from starloom.sources.scratch import new_folder
 from starloom.sources.tables import publish
 from starloom.warehouse import upkeep
+from starloom.warehouse.incremental import Mirror
 
 # When the folder's full extract of the customer table was taken.
 EXTRACTED_AT = datetime(2025, 1, 8)
@@ -30,9 +31,9 @@ def customers_closed_on_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one current row per supplier, with deleted ones flagged rather than removed."""
-    data = DataFolder(spark, data_dir)
-    members = current.current_members(data.dimension(SUPPLIER), data.changes(SUPPLIER), SUPPLIER)
-    return publish(members, new_folder(spark, "current-suppliers"))
+    data, suppliers = DataFolder(spark, data_dir), Mirror(spark, new_folder(spark, "current-suppliers"), SUPPLIER)
+    suppliers.merge(stack([current.as_earliest_changes(data.dimension(SUPPLIER), SUPPLIER), data.changes(SUPPLIER)]))
+    return suppliers.read_with_deleted()
 
 
 def monthly_catalogues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from starloom.model import (
 )
 from starloom.operators.joins import missing_from
 from starloom.operators.picks import stack
-from starloom.session import side_by_side
 from starloom.sources.scratch import pin
 from starloom.streaming.job import INSERTS, STATE_CHANGES, StreamJob
 
@@ -58,7 +57,7 @@ class CustomerOrderTotals(StreamJob):
         self._totals = self.table("totals", self.SCHEMA)
 
     def apply(self, fresh: Mapping[Entity, DataFrame], batch: int) -> None:
-        before = pin(last_changes(self.logged_for(ORDER, fresh[ORDER], ORDER.key, batch - 1), ORDER))
+        before = pin(last_changes(self.earlier_for(ORDER, fresh[ORDER], ORDER.key, batch), ORDER))
         after = last_changes(before.unionByName(fresh[ORDER]), ORDER)
         totals = add_totals(self._totals.read(), live_order_movements(before, after), "customer_id")
         self._totals.replace(totals.where(F.col("live_orders") > 0), batch)
@@ -91,8 +90,8 @@ class IncompleteOrders(StreamJob):
 
     def apply(self, fresh: Mapping[Entity, DataFrame], batch: int) -> None:
         touched = stack(changes.select("order_id") for changes in fresh.values())
-        orders, items = side_by_side(
-            self.spark, lambda entity: pin(self.logged_for(entity, touched, "order_id", batch)), (ORDER, ORDER_ITEM)
+        orders, items = (
+            stack([fresh[entity], self.earlier_for(entity, touched, "order_id", batch)]) for entity in self.follows
         )
         standing = missing_from(self._findings.read(), touched, ["order_id"])
         self._findings.replace(standing.unionByName(incomplete_orders(orders, items, self._grace)), batch)

@@ -7,7 +7,6 @@ from starloom.changes.consumed import unconsumed
 from starloom.changes.validation import require_schema, with_rejection_reasons
 from starloom.functions.log import lsn_text, route
 from starloom.model import LOG_ORDER, RAW_LOG_ORDER, Entity
-from starloom.sources.scratch import pin
 from starloom.sources.tables import PartitionedTable, publish
 
 
@@ -16,7 +15,7 @@ def archive_by_operation(feed: DataFrame, path: str) -> DataFrame:
 
     The days that `feed` has rows for are replaced, on all routes. Other days stay.
     """
-    routed = feed.dropDuplicates(list(RAW_LOG_ORDER)).withColumns(
+    routed = feed.distinct().withColumns(
         {"route": route(F.col("cdc_operation")), "commit_day": F.col("cdc_commit_time").cast("date")}
     )
     archive = PartitionedTable(feed.sparkSession, path, routed.schema, partition_by=("route", "commit_day"))
@@ -44,10 +43,9 @@ def quarantine_feed(feed: DataFrame, entity: Entity, valid_path: str, quarantine
     Returns one row per quarantined row and reason. A feed with the wrong columns is refused outright.
     """
     require_schema(feed, entity)
-    judged = pin(with_rejection_reasons(feed.distinct(), entity))
-    is_valid = F.size("reasons") == 0
-    rejected = publish(judged.where(~is_valid), quarantine_path)
-    publish(judged.where(is_valid).drop("reasons"), valid_path)
+    judged, is_valid = with_rejection_reasons(feed, entity), F.size("reasons") == 0
+    rejected = publish(judged.where(~is_valid).distinct(), quarantine_path)
+    publish(judged.where(is_valid).drop("reasons").distinct(), valid_path)
     return rejected.withColumnsRenamed(dict(zip(RAW_LOG_ORDER, LOG_ORDER))).select(
         F.lit(entity.feed).alias("feed"),
         lsn_text(),

@@ -1,6 +1,7 @@
 """Tables that are kept current batch after batch, without reading earlier changes again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.changes.net import without_copies
 from starloom.changes.state import last_changes
@@ -22,13 +23,24 @@ class Mirror:
         self._table = Table(spark, path, entity.change_schema)
 
     def merge(self, changes: DataFrame) -> None:
+        """Apply a batch of changes, and publish the result."""
         merged = last_changes(self._table.read().unionByName(changes), self._entity)
         self._table.replace(merged, self._table.next_batch())
 
     def read(self) -> DataFrame:
+        """The rows that the source table has now."""
         live = self._table.read().where(~operation_is(DELETE))
         return live.select(self._entity.key, *self._entity.attribute_names, "last_modified")
 
+    def read_with_deleted(self) -> DataFrame:
+        """A type 1 dimension: every row ever seen with its last values, and deleted ones flagged."""
+        return self._table.read().select(
+            self._entity.key,
+            *self._entity.attribute_names,
+            operation_is(DELETE).alias("is_deleted"),
+            F.col("commit_time").alias("changed_at"),
+        )
+
 
 class ProductSales:
     """Net sales per product. Adding is not repeatable, so batches are numbered and each counts once."""

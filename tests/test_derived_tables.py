@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from starloom.changes.validation import SchemaMismatch
 from starloom.facts.allocation import allocate_totals
-from starloom.model import AFTER_UPDATE, CUSTOMER, DELETE, FACT_SCHEMA, INSERT, ORDER, ORDER_ITEM
+from starloom.history.current import as_earliest_changes
+from starloom.model import AFTER_UPDATE, CUSTOMER, DELETE, FACT_SCHEMA, INSERT, ORDER, ORDER_ITEM, SUPPLIER
+from starloom.plans import history, sql_for
 from starloom.sources.tables import PartitionedTable
 from starloom.warehouse.archives import archive_by_operation, purge_feed, quarantine_feed
 from starloom.warehouse.exports import ControlTotalMismatch, recover_items, write_by_month
 from starloom.warehouse.incremental import Mirror, ProductSales
 from tests.shop import item, order
-from tests.support import assert_same_rows, change, changes_of, crash_before_marking, frame, july
+from tests.support import assert_matches_sql, assert_same_rows, change, changes_of, crash_before_marking, frame, july
 
 
 def test_archiving_a_day_again_replaces_only_that_day(dirty, tmp_path):
@@ -97,6 +99,14 @@ def test_mirror_survives_a_failed_merge_and_a_replayed_older_batch(spark, tmp_pa
     assert_same_rows(mirror.read().select("order_item_id", "quantity"), [(8, None)])
 
 
+def test_a_type_1_dimension_stays_the_same_when_feed_or_stored_versions_are_applied_again(spark, dirty, tmp_path):
+    suppliers = Mirror(spark, str(tmp_path), SUPPLIER)
+    stored, feed = as_earliest_changes(dirty.dimension(SUPPLIER), SUPPLIER), dirty.changes(SUPPLIER)
+    for changes in (stored, feed, feed, stored):
+        suppliers.merge(changes)
+    assert_matches_sql(suppliers.read_with_deleted(), sql_for(history.current_suppliers), dirty.path)
+
+
 def test_sales_totals_count_each_batch_once_and_in_turn(spark, tmp_path):
     totals, batch = ProductSales(spark, str(tmp_path)), changes_of(spark, ORDER_ITEM, [item(1, 100, 10, quantity=2)])
     totals.add(batch, 1)
@@ -107,7 +117,13 @@ def test_sales_totals_count_each_batch_once_and_in_turn(spark, tmp_path):
 
 
 def test_allocated_shares_add_up_to_the_total_to_the_cent(spark):
-    orders = {1: ("1.00", ["1", "1", "1"]), 2: ("-0.05", ["0", None]), 3: ("9.00", ["-4", "2"]), 4: (None, ["1"])}
+    orders = {
+        1: ("1.00", ["1", "1", "1"]),
+        2: ("-0.05", ["0", None]),
+        3: ("9.00", ["-4", "2"]),
+        4: (None, ["1"]),
+        5: ("1000000000.00", ["1e10", "2e10"]),
+    }
     rows = [
         {
             "factkey": 10 * order_id + line,
@@ -120,5 +136,5 @@ def test_allocated_shares_add_up_to_the_total_to_the_cent(spark):
         for line, amount in enumerate(amounts)
     ]
     allocated = allocate_totals(frame(spark, FACT_SCHEMA, rows + rows)).orderBy("factkey").collect()
-    expected = ["0.33", "0.33", "0.34", "-0.02", "-0.03", "0.00", "9.00", "None"]
+    expected = ["0.33", "0.33", "0.34", "-0.02", "-0.03", "0.00", "9.00", "None", "333333333.33", "666666666.67"]
     assert [str(row.allocated_amount) for row in allocated] == expected

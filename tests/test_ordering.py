@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.functions.arrays import count_at_most
 from starloom.operators.ordering import SLICE_ROWS_SETTING, Ordering, following, max_before, previous, sum_before
 from tests.support import assert_same_rows, executed_plan, frame, largest_task_share
 
@@ -80,8 +79,8 @@ def test_without_a_hot_key_the_plan_is_the_plain_window(spark):
     assert "Join" not in executed_plan(scan(skewed_rows(spark), ["key"]))
 
 
-@pytest.mark.parametrize("size", [1, 2, 3, 8, 9])
-def test_binary_search_counts_smaller_and_equal_elements(spark, size):
-    evens = list(range(0, 2 * size, 2))
-    found = spark.range(-1, 2 * size + 1).select("id", count_at_most(F.lit(evens), F.col("id")))
-    assert_same_rows(found, [(value, sum(even <= value for even in evens)) for value in range(-1, 2 * size + 1)])
+@pytest.mark.parametrize("slice_rows", [150, 120, 75, 66, 60])
+def test_any_number_of_cuts_gives_the_same_result(spark_uncoalesced, slice_rows):
+    spark_uncoalesced.conf.set(SLICE_ROWS_SETTING, str(slice_rows))
+    rows = skewed_rows(spark_uncoalesced)
+    assert_same_rows(scan(rows, []), plain_window(rows, []))

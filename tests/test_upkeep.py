@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.facts.corrections import corrected_lines
 from starloom.facts.late_versions import outdated_keys
-from starloom.history.current import current_members
 from starloom.history.customers import PERSONAL_COLUMNS
 from starloom.history.integrity import version_faults
-from starloom.model import CUSTOMER, FACT_SCHEMA, ORDER, ORDER_ITEM, SUPPLIER
+from starloom.model import CUSTOMER, FACT_SCHEMA, ORDER, ORDER_ITEM
 from starloom.plans.common import stored_warehouse
 from starloom.plans.history import EXTRACTED_AT
 from starloom.warehouse import upkeep
@@ -92,9 +91,3 @@ def test_applying_the_corrections_to_the_corrected_lines_changes_nothing(dirty):
     feeds = dirty.changes(ORDER), dirty.changes(ORDER_ITEM)
     once = corrected_lines(dirty.fact(), *feeds)
     assert_same_rows(corrected_lines(once.withColumnRenamed("stored_factkey", "factkey"), *feeds), once)
-
-
-def test_applying_the_feed_to_the_current_members_changes_nothing(dirty):
-    once = current_members(dirty.dimension(SUPPLIER), dirty.changes(SUPPLIER), SUPPLIER)
-    as_stored = once.withColumnRenamed("changed_at", "start_date").withColumn("dimkey", F.col("supplier_id"))
-    assert_same_rows(current_members(as_stored, dirty.changes(SUPPLIER), SUPPLIER), once)
