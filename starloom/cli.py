@@ -21,7 +21,7 @@ from starloom.sources.folder import DataFolder
 from starloom.streaming.job import feed_stream
 from starloom.streaming.warehouse import ContinuousWarehouse
 from starloom.warehouse import extraction, inventory, loads, upkeep
-from starloom.warehouse.journal import UnfinishedBatch, checked_label
+from starloom.warehouse.journal import BatchConflict, checked_label
 from starloom.warehouse.layout import Warehouse
 
 DIMENSIONS_BY_NAME = {entity.name: entity for entity in DIMENSIONS}
@@ -155,7 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = command(Commands(read_config(config) if config else Config()), **options)
-    except (ConfigError, UnfinishedBatch) as error:
+    except (ConfigError, BatchConflict) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if output:
         result.write.parquet(output)

@@ -25,14 +25,15 @@ class DatabaseConfig:
     secrets: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = SourceDatabase.connections
+    purge_step: int = SourceDatabase.purge_step
 
     def connect(self, spark: SparkSession) -> SourceDatabase:
         unset = [variable for variable in self.secrets.values() if variable not in os.environ]
         if unset:
             raise ConfigError(f"the environment lacks {', '.join(unset)}")
         secrets = {name: os.environ[variable] for name, variable in self.secrets.items()}
-        tables = {**CHANGE_TABLES, **self.tables}
-        return SourceDatabase(spark, self.url, {**self.properties, **secrets}, tables, self.connections)
+        properties, tables = {**self.properties, **secrets}, {**CHANGE_TABLES, **self.tables}
+        return SourceDatabase(spark, self.url, properties, tables, self.connections, self.purge_step)
 
 
 @dataclass(frozen=True)

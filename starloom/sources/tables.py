@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.sources import files
 
@@ -65,9 +65,9 @@ class Table:
 
     def read_appended(self) -> DataFrame:
         """The rows appended since the table was adopted or last replaced, each with its `batch`."""
-        rows = self._load([part.path for part in self.live_parts() if not part.replaces])
-        batch = F.regexp_extract(F.input_file_name(), r".*/batch=(\d+)\.", 1).cast("int")
-        return rows.select(batch.alias("batch"), *self.schema.names)
+        folders = [part.path for part in self.live_parts() if not part.replaces]
+        rows = self._load_with_folder_columns(folders, StructType([StructField("batch", StringType()), *self.schema]))
+        return rows.withColumn("batch", F.substring_index("batch", ".", 1).cast("int"))
 
     def has_reached(self, batch: int) -> bool:
         """Whether this batch or a later one has been published."""
@@ -122,6 +122,12 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.load(folders, self.format, self.schema)
 
+    def _load_with_folder_columns(self, folders: list[str], columns: StructType) -> DataFrame:
+        """Like `_load`, where some of the columns come from the folders' names."""
+        if not folders:
+            return no_rows(self.spark, columns)
+        return self.spark.read.load(folders, self.format, columns, basePath=self.path).select(columns.names)
+
 
 @dataclass(frozen=True, kw_only=True)
 class PartitionedTable(Table):
@@ -158,11 +164,7 @@ class PartitionedTable(Table):
         balanced.write.save(folder, self.format, partitionBy=list(self.partition_by))
 
     def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.load(folders, self.format, self.schema, basePath=self.path).select(
-            self.schema.names
-        )
+        return self._load_with_folder_columns(folders, self.schema)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -15,8 +15,8 @@ _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 log = logging.getLogger(__name__)
 
 
-class UnfinishedBatch(RuntimeError):
-    """A new batch was begun while another still has to be resumed."""
+class BatchConflict(RuntimeError):
+    """A batch cannot begin: another still has to be resumed, or its label belongs to a different job."""
 
 
 def checked_label(label: str) -> str:
@@ -33,17 +33,22 @@ class Journal:
     spark: SparkSession
     path: str
 
-    def begin(self, label: str) -> int:
-        """The number of the batch with this label, such as a day. A new label gets the next number."""
+    def begin(self, label: str, job: str = "load") -> int:
+        """The number of the batch with this label, such as a day. A new label gets the next number.
+
+        Only the job that began a batch may resume it, since any other would finish it with its work undone.
+        """
         labels = self.labels()
-        for batch, known in labels.items():
-            if known == label:
-                return batch
         last = max(labels, default=0)
-        if last > self.last_finished():
-            raise UnfinishedBatch(f"run {labels[last]!r} to its end before {label!r}")
-        self.record(last + 1, f"label={checked_label(label)}")
-        return last + 1
+        batch = next((number for number, known in labels.items() if known == label), last + 1)
+        if batch > last:
+            if last > self.last_finished():
+                raise BatchConflict(f"run {labels[last]!r} to its end before {label!r}")
+            self.record(batch, f"label={checked_label(label)}")
+        owner = self.settle(batch, "job", lambda: job)
+        if owner != job:
+            raise BatchConflict(f"the label {label!r} was used for the job {owner!r}")
+        return batch
 
     def once(self, batch: int, step: str, work: Callable[[], object]) -> None:
         """Do a step unless it is recorded as done, and record it."""
@@ -53,11 +58,10 @@ class Journal:
 
     def settle(self, batch: int, name: str, choose: Callable[[], str]) -> str:
         """A value that is chosen when a batch first needs it, and stays the same after any restart."""
-        for _, event in self._events(f"{batch:08d}.{name}=*"):
-            return event.removeprefix(f"{name}=")
-        value = choose()
-        self.record(batch, f"{name}={value}")
-        return value
+        if not self.has(batch, f"{name}=*"):
+            self.record(batch, f"{name}={choose()}")
+        [(_, event)] = self._events(f"{batch:08d}.{name}=*")
+        return event.removeprefix(f"{name}=")
 
     def finish(self, batch: int) -> None:
         """Record that a batch is complete, which shows all its tables to readers at once."""

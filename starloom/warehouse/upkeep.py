@@ -23,7 +23,7 @@ from starloom.warehouse.layout import Warehouse
 
 def repair_dimension(warehouse: Warehouse, entity: Entity, label: str) -> DataFrame:
     """Merge doubled versions, mend end dates, and point the fact at the survivors. Returns what was done."""
-    with _batch(warehouse, label) as (batch, star):
+    with _batch(warehouse, label, f"repair-{entity.name}") as (batch, star):
         plan = pin(integrity.plan_repair(star.dimension(entity), entity))
         # The fact goes first: its new keys are valid in the old dimension too, but not the other way.
         warehouse.fact.replace(integrity.repointed_fact(star.fact, plan, entity), batch)
@@ -35,7 +35,7 @@ def resync_dimension(
     warehouse: Warehouse, entity: Entity, extract: DataFrame, taken_at: datetime, label: str
 ) -> DataFrame:
     """Bring a dimension up to a full extract of its source table. Returns the published dimension."""
-    with _batch(warehouse, label) as (batch, star):
+    with _batch(warehouse, label, f"resync-{entity.name}") as (batch, star):
         _publish_versions(warehouse, entity, resynced(star.dimension(entity), extract, entity, taken_at), batch)
     return warehouse.dimension(entity).read(batch)
 
@@ -44,7 +44,7 @@ def infer_customers(
     warehouse: Warehouse, customer_changes: DataFrame, order_changes: DataFrame, label: str
 ) -> DataFrame:
     """Add versions without attributes for orders that precede their customer. Returns those placeholders."""
-    with _batch(warehouse, label) as (batch, star):
+    with _batch(warehouse, label, "infer") as (batch, star):
         added = placeholders(star.customer, customer_changes, order_changes)
         if not added.isEmpty():
             _publish_versions(warehouse, CUSTOMER, stack([star.customer, added]), batch)
@@ -56,7 +56,7 @@ def erase_customers(warehouse: Warehouse, customer_changes: DataFrame, label: st
 
     The job writes nothing but the blanked dimension. Earlier batches keep the values until they are removed.
     """
-    with _batch(warehouse, label) as (batch, star):
+    with _batch(warehouse, label, "erase") as (batch, star):
         blanked = erase_deleted(star.customer, customer_changes)
         _publish_versions(warehouse, CUSTOMER, blanked, batch)
     return blanked
@@ -64,7 +64,7 @@ def erase_customers(warehouse: Warehouse, customer_changes: DataFrame, label: st
 
 def refresh_keys(warehouse: Warehouse, order_changes: DataFrame, item_changes: DataFrame, label: str) -> DataFrame:
     """Give the stored rows of these orders the versions that arrived after them. Returns the keys that moved."""
-    with _batch(warehouse, label) as (batch, star):
+    with _batch(warehouse, label, "rekey") as (batch, star):
         outdated = write_out(late_versions.outdated_keys(star, order_changes, item_changes), "outdated-keys")
         if not outdated.isEmpty():
             warehouse.fact.replace(late_versions.with_due_keys(star.fact, outdated), batch)
@@ -73,7 +73,7 @@ def refresh_keys(warehouse: Warehouse, order_changes: DataFrame, item_changes: D
 
 def deduplicate_fact(warehouse: Warehouse, label: str) -> DataFrame:
     """Restore one row per order item, and unique keys. Returns the rows with what was removed for each."""
-    with _batch(warehouse, label) as (batch, star):
+    with _batch(warehouse, label, "deduplicate") as (batch, star):
         survivors = deduplicated(star.fact)
         warehouse.fact.replace(survivors, batch)
     return survivors
@@ -81,13 +81,13 @@ def deduplicate_fact(warehouse: Warehouse, label: str) -> DataFrame:
 
 def compact_fact(warehouse: Warehouse, label: str) -> None:
     """Rewrite the fact's many appended batches as one, in the order of the ids that loads look up."""
-    with _batch(warehouse, label) as (batch, star):
+    with _batch(warehouse, label, "compact") as (batch, star):
         warehouse.fact.replace(star.fact.orderBy("order_id", "order_item_id"), batch)
 
 
 @contextmanager
-def _batch(warehouse: Warehouse, label: str) -> Iterator[tuple[int, Star]]:
-    batch = warehouse.journal.begin(label)
+def _batch(warehouse: Warehouse, label: str, job: str) -> Iterator[tuple[int, Star]]:
+    batch = warehouse.journal.begin(label, job)
     yield batch, warehouse.star(batch - 1)
     warehouse.journal.finish(batch)
 

@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
             # The tests run many small plans, which the JVM's quick compiler serves best.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone whose clocks change, since no result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",

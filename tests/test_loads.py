@@ -8,7 +8,7 @@ from starloom.model import AFTER_UPDATE, CUSTOMER, DELETE, FACT_SCHEMA, INSERT,
 from starloom.operators.keys import highest_key
 from starloom.plans.common import stored_warehouse
 from starloom.warehouse.inventory import table_counts
-from starloom.warehouse.journal import UnfinishedBatch
+from starloom.warehouse.journal import BatchConflict
 from starloom.warehouse.layout import Warehouse, WarehouseConfig
 from starloom.warehouse.loads import STAGING, append_fact, load_dimension, run_load
 from tests.shop import ALL_SALES, BOTH_DAYS, MONDAY, MONDAYS_SALES, sales
@@ -112,7 +112,7 @@ def test_a_staged_batch_has_to_be_loaded_before_the_next(spark, tmp_path):
     config = WarehouseConfig(str(tmp_path / "root"), locations={"staging/order": str(tmp_path / "elsewhere")})
     warehouse = Warehouse(spark, config)
     run_load(warehouse, feed_reader(spark, MONDAY), "monday", until=STAGING)
-    with pytest.raises(UnfinishedBatch):
+    with pytest.raises(BatchConflict):
         run_load(warehouse, feed_reader(spark, {}), "tuesday")
     assert warehouse.staging(ORDER).read().count() == 1
     assert (tmp_path / "elsewhere").is_dir()

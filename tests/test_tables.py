@@ -9,7 +9,7 @@ from starloom.model import INT, TEXT, schema
 from starloom.session import side_by_side
 from starloom.sources.scratch import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from starloom.sources.tables import PartitionedTable, Table
-from starloom.warehouse.journal import Journal, UnfinishedBatch
+from starloom.warehouse.journal import BatchConflict, Journal
 from tests.support import assert_same_rows, crash_before_marking, frame
 
 NUMBERS = schema(number=INT)
@@ -92,12 +92,18 @@ def test_replacing_a_day_replaces_it_on_every_route_and_leaves_other_days(spark,
 
 def test_journal_resumes_a_label_and_refuses_the_next_until_then(journal):
     assert journal.begin("monday.finished") == journal.begin("monday.finished") == 1
-    with pytest.raises(UnfinishedBatch, match="monday"):
+    with pytest.raises(BatchConflict, match="monday"):
         journal.begin("tuesday")
     journal.finish(1)
     assert (journal.begin("tuesday"), journal.begin("monday.finished"), journal.last_finished()) == (2, 1, 1)
 
 
+def test_journal_lets_no_other_job_take_over_a_label(journal):
+    journal.begin("monday", job="load")
+    with pytest.raises(BatchConflict, match="'load'"):
+        journal.begin("monday", job="compact")
+
+
 def test_journal_does_a_step_once_and_keeps_a_choice(journal):
     done = []
     for attempt in "ab":
