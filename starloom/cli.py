@@ -100,6 +100,10 @@ class Commands:
         """Add placeholder versions for the orders that came before their customer."""
         upkeep.infer_customers(self._warehouse, self._taken(CUSTOMER), self._taken(ORDER), label)
 
+    def backfill(self, label: str) -> DataFrame:
+        """Append the items that loads left out because their order came in another batch, and list them."""
+        return upkeep.append_late_items(self._warehouse, self._taken(ORDER), self._taken(ORDER_ITEM), label)
+
     def rekey(self, label: str) -> DataFrame:
         """Give fact rows the versions that arrived after them, and list the keys that moved."""
         return upkeep.refresh_keys(self._warehouse, self._taken(ORDER), self._taken(ORDER_ITEM), label)
@@ -193,7 +197,8 @@ def _parser() -> ArgumentParser:
     resync.add_argument("dimension", choices=DIMENSIONS_BY_NAME)
     resync.add_argument("data_dir")
     resync.add_argument("taken_at", type=datetime.fromisoformat, help="when the extract was taken")
-    command(Commands.rekey, label=True, output=True)
+    for method in (Commands.backfill, Commands.rekey):
+        command(method, label=True, output=True)
     for method in (Commands.infer, Commands.erase, Commands.deduplicate, Commands.compact):
         command(method, label=True)
     command(Commands.jobs)

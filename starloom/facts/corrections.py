@@ -1,13 +1,12 @@
-"""What an append-only load leaves wrong in the fact: later changes, late rows, and doubles."""
+"""What an append-only load leaves wrong in the fact: later changes, and doubles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.changes.state import first_inserts, last_changes
-from starloom.functions.dates import date_key
+from starloom.changes.state import last_changes
 from starloom.functions.measures import line_amount, money, money_sum
 from starloom.model import DELETE, ORDER, ORDER_ITEM, Entity
-from starloom.operators.joins import except_keys, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.keys import assign_keys, highest_key
 from starloom.operators.picks import stack
 from starloom.sources.scratch import pin, write_out
@@ -31,34 +30,6 @@ def corrected_lines(fact: DataFrame, order_changes: DataFrame, item_changes: Dat
     )
 
 
-def missed_items(fact: DataFrame, order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
-    """The item inserts that daily loads miss because their order was not inserted on the same day.
-
-    Each keeps its columns, and gets its amount, its order's number and datekey, and a `status`: it came
-    'late' or 'early', its order is only 'stored', or it is still 'waiting' for its order.
-    """
-    day = F.col("commit_time").cast("date")
-    fed = first_inserts(order_changes, ORDER, "commit_time", "order_number", "last_modified").select(
-        "order_id",
-        day.alias("order_day"),
-        F.struct("order_number", date_key(F.col("last_modified")).alias("datekey")).alias("fed"),
-    )
-    stored = fact.groupBy("order_id").agg(F.min_by(F.struct("order_number", "datekey"), "factkey").alias("stored"))
-    items = except_keys(first_inserts(item_changes, ORDER_ITEM), fact, ["order_item_id"])
-    status = (
-        F.when(F.col("order_day") < day, "late")
-        .when(F.col("order_day") > day, "early")
-        .when(F.col("stored").isNotNull(), "stored")
-        .otherwise("waiting")
-    )
-    return (
-        lookup(items, fed.join(stored, "order_id", "full"), ["order_id"])
-        .where(~F.col("order_day").eqNullSafe(day))
-        .withColumn("header", F.coalesce("fed", "stored"))
-        .select(*items.columns, status.alias("status"), "header.*", line_amount().alias("amount"))
-    )
-
-
 def deduplicated(fact: DataFrame) -> DataFrame:
     """The fact with one row per order item again, and no key used twice.
 

@@ -7,7 +7,12 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.sources.scratch import pin
+
 _BYTES_PER_FIELD = 8
+_IDS_PER_BLOCK = 256
+# A range of ids is worth thinning if it is this many times as long as the batch.
+_SPARSE_RANGE = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,14 +44,22 @@ def except_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFr
     return rows.join(others.select(*on).distinct(), list(on), "left_anti").select(rows.columns)
 
 
-def in_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of `history` between the batch's lowest and highest value of a column.
+def near(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of a large history that can share a value with a small batch, found without shuffling it.
 
-    The bounds are pushed into the scan. For a column that rises over time, such as a log position or an
-    id, a small batch then skips nearly all of a large history by the files' statistics.
+    The batch's lowest and highest value are pushed into the scan. For a column that rises over time, such as
+    a log position or an id, nearly all files are then skipped by their statistics. Where a few old ids stretch
+    that range, the rows in it are thinned to the blocks of ids that the batch has.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return history.limit(0) if low is None else history.where(F.col(column).between(F.lit(low), F.lit(high)))
+    low, high, size = batch.agg(F.min(column), F.max(column), F.count(column)).first()
+    if not size:
+        return history.limit(0)
+    in_range = history.where(F.col(column).between(F.lit(low), F.lit(high)))
+    if not isinstance(low, int) or high - low < size * _SPARSE_RANGE:
+        return in_range
+    block = F.call_function("div", F.col(column), F.lit(_IDS_PER_BLOCK))
+    blocks = pin(batch.select(block.alias("_block")).distinct())
+    return in_range.join(F.broadcast(blocks), block == F.col("_block"), "left_semi") if _is_small(blocks) else in_range
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -54,11 +67,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     This is for pinned frames, whose size Spark can only guess. The limit is the session's own threshold.
     """
-    size = table.count() * _BYTES_PER_FIELD * (len(table.columns) + 1)
-    fits = size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(table) if fits else table.hint("merge")
+    return F.broadcast(table) if _is_small(table) else table.hint("merge")
 
 
 def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
     """Shuffle rows for a step that multiplies them. Spark would otherwise size its tasks by their input."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def _is_small(table: DataFrame) -> bool:
+    size = table.count() * _BYTES_PER_FIELD * (len(table.columns) + 1)
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -25,6 +25,12 @@ def recover_late_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("order_item_id", "order_id", "status", "order_number", "datekey", "amount")
 
 
+def append_late_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to the stored fact the items that came after their order was loaded, and return those rows."""
+    data = DataFolder(spark, data_dir)
+    return upkeep.append_late_items(stored_warehouse(data), data.changes(ORDER), data.changes(ORDER_ITEM), "backfill")
+
+
 def stale_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that backdated product changes leave pointing at the wrong version."""
     data = DataFolder(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starloom.facts.corrections import missed_items
+from starloom.facts.late_items import missed_items
 from starloom.functions.measures import money_sum
 from starloom.history.calendar import with_calendar
 from starloom.model import ORDER_ITEM

@@ -10,15 +10,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from starloom.changes.state import first_inserts
 from starloom.facts import late_versions
 from starloom.facts.corrections import deduplicated
+from starloom.facts.late_items import missing_rows
 from starloom.history import integrity
 from starloom.history.current import resynced
 from starloom.history.customers import erase_deleted, placeholders
-from starloom.model import CUSTOMER, Entity, Star
+from starloom.model import CUSTOMER, ORDER, ORDER_ITEM, Entity, Star
+from starloom.operators.joins import except_keys, found_in
 from starloom.operators.picks import stack
 from starloom.sources.scratch import pin, write_out
 from starloom.warehouse.layout import Warehouse
+from starloom.warehouse.loads import append_fact
 
 
 def repair_dimension(warehouse: Warehouse, entity: Entity, label: str) -> DataFrame:
@@ -62,6 +66,16 @@ def erase_customers(warehouse: Warehouse, customer_changes: DataFrame, label: st
     return blanked
 
 
+def append_late_items(warehouse: Warehouse, order_changes: DataFrame, item_changes: DataFrame, label: str) -> DataFrame:
+    """Append the inserted items that the fact lacks although it has their order. Returns the appended rows."""
+    with _batch(warehouse, label, "backfill") as (batch, star):
+        unloaded = except_keys(first_inserts(item_changes, ORDER_ITEM), star.fact, ["order_item_id"])
+        items = pin(found_in(unloaded, star.fact, ["order_id"]))
+        orders = pin(first_inserts(found_in(order_changes, items, ["order_id"]), ORDER))
+        append_fact(warehouse.fact, missing_rows(star, orders, items), batch)
+    return warehouse.fact.read_batch(batch)
+
+
 def refresh_keys(warehouse: Warehouse, order_changes: DataFrame, item_changes: DataFrame, label: str) -> DataFrame:
     """Give the stored rows of these orders the versions that arrived after them. Returns the keys that moved."""
     with _batch(warehouse, label, "rekey") as (batch, star):

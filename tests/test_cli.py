@@ -4,9 +4,9 @@ import pytest
 
 from starloom.cli import main
 from starloom.config import ConfigError, read_config
-from starloom.model import CUSTOMER, DELETE
+from starloom.model import CUSTOMER, DELETE, ORDER_ITEM
 from tests.dirty_data import write_tables
-from tests.shop import ALL_SALES, BOTH_DAYS, MONDAYS_SALES, sales
+from tests.shop import ALL_SALES, BOTH_DAYS, MONDAYS_SALES, item, sales
 from tests.support import assert_same_rows, change, july
 
 
@@ -27,6 +27,7 @@ def shared_session(spark, monkeypatch):
 def test_two_days_of_loads_and_upkeep(spark, warehouse, config_file, tmp_path, capsys):
     tables = {entity.feed: rows for entity, rows in BOTH_DAYS.items()}
     tables[CUSTOMER.feed] = [*BOTH_DAYS[CUSTOMER], change(30, DELETE, 1, cdc_commit_time=july(2))]
+    tables[ORDER_ITEM.feed] = [*BOTH_DAYS[ORDER_ITEM], item(31, 102, 10, quantity=3) | {"cdc_commit_time": july(2)}]
     feeds = write_tables(tmp_path / "feeds", tables)
     config = config_file(f'feeds = "{feeds}"\n[warehouse]\nroot = "{warehouse.config.root}"')
 
@@ -43,6 +44,8 @@ def test_two_days_of_loads_and_upkeep(spark, warehouse, config_file, tmp_path, c
     run("load", "tuesday")
     assert_same_rows(sales(warehouse.star()), ALL_SALES)
 
+    run("backfill", "late-items")
+    assert_same_rows(sales(warehouse.star()), [*ALL_SALES, (10, 102, 15, "Oslo", "North")])
     run("infer", "placeholders")
     run("rekey", "keys")
     assert warehouse.star().fact.where("customerkey IS NULL").isEmpty()
@@ -51,7 +54,7 @@ def test_two_days_of_loads_and_upkeep(spark, warehouse, config_file, tmp_path, c
     assert "dimcustomer/batch=00000002" in run("superseded")
 
     run("report", "calendar-rollup", "--output", str(tmp_path / "report"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "report")).where("grain = 'all'").select("amount"), [(35,)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "report")).where("grain = 'all'").select("amount"), [(50,)])
 
 
 def test_jobs_are_listed_and_run_by_name(dirty, capsys):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components, linked_components
-from starloom.operators.joins import broadcast_if_small, except_keys, found_in, in_range_of, lookup, missing_from
+from starloom.operators.joins import broadcast_if_small, except_keys, found_in, lookup, missing_from, near
 from starloom.operators.keys import assign_keys, highest_key, unique_key
 from starloom.operators.pairs import frequent_pairs
 from starloom.operators.picks import first_per_key, last_per_key, top_per_key
@@ -40,10 +40,16 @@ def test_null_keys_match_nothing(spark):
 def test_range_of_a_batch_is_pushed_into_the_scan(spark, tmp_path):
     spark.range(100).write.parquet(str(tmp_path / "history"))
     history = spark.read.parquet(str(tmp_path / "history"))
-    narrowed = in_range_of(history, spark.range(40, 43), "id")
+    narrowed = near(history, spark.range(40, 43), "id")
     assert_same_rows(narrowed, [(40,), (41,), (42,)])
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in executed_plan(narrowed)
-    assert in_range_of(history, spark.range(0), "id").isEmpty()
+    assert near(history, spark.range(0), "id").isEmpty()
+
+
+def test_a_few_old_ids_do_not_bring_in_all_the_history_between(spark):
+    batch = frame(spark, "id bigint", [(-300,), (7,), (None,), (999_998,), (999_999,)])
+    kept = {row.id for row in near(spark.range(-1_000, 1_000_000), batch, "id").collect()}
+    assert {-300, 7, 999_998, 999_999} <= kept and len(kept) < 1_000
 
 
 @pytest.mark.parametrize("rows, strategy", [(50, "BroadcastHashJoin"), (500, "SortMergeJoin")])
