@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import shuffle_tasks
 from starloom.sources.scratch import pin
 
 _BYTES_PER_FIELD = 8
@@ -72,7 +73,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
     """Shuffle rows for a step that multiplies them. Spark would otherwise size its tasks by their input."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *by)
 
 
 def _is_small(table: DataFrame) -> bool:

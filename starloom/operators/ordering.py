@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.arrays import EXACT_JSON, constant_array
+from starloom.session import shuffle_tasks
 
 SLICE_ROWS_SETTING = "spark.starloom.minSliceRows"
 DEFAULT_SLICE_ROWS = 25_000
 
 _SAMPLES_PER_SLICE = 20
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 _MIN_SLICES = 4
 _MAX_SLICES = 20_000
 
@@ -123,13 +124,9 @@ def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], list[d
 
     The sample has a fixed number of rows per slice. It travels as JSON, which keeps every type exact.
     """
-    conf = positions.sparkSession.conf
-    total = positions.count()
-    slices = min(
-        total // int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))),
-        int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
-        _MAX_SLICES,
-    )
+    spark, total = positions.sparkSession, positions.count()
+    min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slices = min(total // min_rows, shuffle_tasks(spark) * _SLICES_PER_TASK, _MAX_SLICES)
     if not keys:
         slices = max(slices, _MIN_SLICES)
     if slices < _MIN_SLICES or total < slices:

@@ -134,7 +134,8 @@ class PartitionedTable(Table):
     """A table in partition folders, where a batch can replace some partitions and leave the others.
 
     The last partition column is the unit of replacement: a batch that has any row of, say, a day
-    supersedes all of that day, under whichever outer partition it lay.
+    supersedes all of that day, under whichever outer partition it lay. Rows are written by the tasks that hold
+    them, so callers bring each partition's rows together first.
     """
 
     partition_by: tuple[str, ...]
@@ -159,9 +160,7 @@ class PartitionedTable(Table):
         return self._load(folders)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        balanced.write.save(folder, self.format, partitionBy=list(self.partition_by))
+        rows.write.save(folder, self.format, partitionBy=list(self.partition_by))
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self._load_with_folder_columns(folders, self.schema)

@@ -35,7 +35,8 @@ def write_by_month(fact: DataFrame, path: str) -> DataFrame:
     dated = with_calendar(fact, "left", partition_month=F.substring("dimkey", 1, 6))
     dated = dated.select(*fact.columns, "partition_month").fillna({"partition_month": UNKNOWN_MONTH})
     table = PartitionedTable(fact.sparkSession, path, dated.schema, partition_by=("partition_month",))
-    table.replace_partitions(dated, table.next_batch(), check)
+    # Rebalancing gives a small month one file, and spreads a large one over many tasks.
+    table.replace_partitions(dated.hint("rebalance", "partition_month"), table.next_batch(), check)
     return table.read()
 
 
