@@ -28,6 +28,7 @@ class DatabaseConfig:
     purge_step: int = SourceDatabase.purge_step
 
     def connect(self, spark: SparkSession) -> SourceDatabase:
+        """The source database, with its secrets read from the environment."""
         unset = [variable for variable in self.secrets.values() if variable not in os.environ]
         if unset:
             raise ConfigError(f"the environment lacks {', '.join(unset)}")

@@ -11,6 +11,7 @@ from starloom.model import FIRST_DAY, LAST_DAY, OPEN_END
 
 
 def instant(moment: datetime) -> Column:
+    """A time as a literal without zone. F.lit would read it in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
@@ -69,6 +70,7 @@ def month_number(day: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
+    """A time cut to the hour. date_trunc would move the times that the session's zone skips."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 

@@ -37,4 +37,5 @@ def with_calendar(rows: DataFrame, how: str = "inner", **columns: Column) -> Dat
 
 
 def with_sale_date(rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add `sale_date`, the day that `datekey` names."""
     return with_calendar(rows, how, sale_date=F.col("date"))

@@ -49,26 +49,28 @@ def plan_repair(versions: DataFrame, entity: Entity) -> DataFrame:
 
 
 def repaired_versions(plan: DataFrame, entity: Entity) -> DataFrame:
+    """The dimension as the repair leaves it."""
     return plan.where(F.col("repair") != "merged").select(entity.dimension_schema.names)
 
 
+def merged_keys(plan: DataFrame, entity: Entity) -> DataFrame:
+    """The keys that the repair does away with, under the fact's column name, each with its `kept_dimkey`."""
+    return plan.where(F.col("repair") == "merged").select(F.col("dimkey").alias(entity.fact_key), "kept_dimkey")
+
+
 def repointed_fact(fact: DataFrame, plan: DataFrame, entity: Entity) -> DataFrame:
     """The fact with the keys of merged versions replaced by those that are kept."""
-    moved = lookup(fact, _merged_keys(plan, entity), [entity.fact_key])
+    moved = lookup(fact, merged_keys(plan, entity), [entity.fact_key])
     return moved.withColumn(entity.fact_key, F.coalesce("kept_dimkey", entity.fact_key)).drop("kept_dimkey")
 
 
 def repair_report(fact: DataFrame, plan: DataFrame, entity: Entity) -> DataFrame:
     """What the repair does to each version, and how many rows of the unrepaired fact it moves."""
     moved = (
-        lookup(fact, _merged_keys(plan, entity), [entity.fact_key], "left_semi")
+        lookup(fact, merged_keys(plan, entity), [entity.fact_key], "left_semi")
         .groupBy(F.col(entity.fact_key).alias("dimkey"))
         .count()
     )
     return plan.join(moved, "dimkey", "left").select(
         "dimkey", entity.key, "start_date", "kept_dimkey", "end_date", "repair", whole("count").alias("moved_facts")
     )
-
-
-def _merged_keys(plan: DataFrame, entity: Entity) -> DataFrame:
-    return plan.where(F.col("repair") == "merged").select(F.col("dimkey").alias(entity.fact_key), "kept_dimkey")

@@ -43,6 +43,7 @@ def new_versions(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataF
 
 
 def with_new_keys(versions: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
+    """Key new versions on from the stored maximum, by id and start, so that every run gives the same keys."""
     return assign_keys(versions, "dimkey", highest_key(stored, "dimkey"), [entity.key, "start_date"])
 
 

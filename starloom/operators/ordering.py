@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.arrays import EXACT_JSON, constant_array
 from starloom.session import shuffle_tasks
 
+# A key is not cut into slices of fewer rows than this session setting gives.
 SLICE_ROWS_SETTING = "spark.starloom.minSliceRows"
 DEFAULT_SLICE_ROWS = 25_000
 

@@ -7,6 +7,7 @@ from starloom.operators.joins import lookup, over_all_tasks
 from starloom.operators.picks import stack, top_per_key
 from starloom.sources.scratch import pin
 
+# A basket with more items than this is set aside where possible, and otherwise shared by several tasks.
 LARGE_BASKET = 256
 
 

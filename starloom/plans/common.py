@@ -12,6 +12,7 @@ BATCH_CUTS = (datetime(2024, 9, 1), datetime(2024, 11, 1))
 
 
 def empty_warehouse(data: DataFolder) -> Warehouse:
+    """A new warehouse in which nothing is stored yet."""
     return Warehouse(data.spark, WarehouseConfig(new_folder(data.spark, "warehouse")))
 
 

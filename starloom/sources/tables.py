@@ -77,6 +77,7 @@ class Table:
         return max((part.batch for part in self.parts()), default=0) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Publish `rows` in addition to those that the table has."""
         self._publish(rows, batch, "append")
 
     def replace(self, rows: DataFrame, batch: int, check: Check | None = None) -> None:
@@ -141,6 +142,7 @@ class PartitionedTable(Table):
     partition_by: tuple[str, ...]
 
     def replace_partitions(self, rows: DataFrame, batch: int, check: Check | None = None) -> None:
+        """Publish `rows` in place of the partitions that they fall into."""
         self._publish(rows, batch, "append", check)
 
     def append(self, rows: DataFrame, batch: int) -> None:

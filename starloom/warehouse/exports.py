@@ -41,6 +41,7 @@ def write_by_month(fact: DataFrame, path: str) -> DataFrame:
 
 
 def month_summary(by_month: DataFrame) -> DataFrame:
+    """Control totals for each partition of the fact by month."""
     return by_month.groupBy("partition_month").agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct("order_id").alias("orders"),

@@ -79,6 +79,7 @@ class Journal:
         return {batch: event.removeprefix("label=") for batch, event in self._events("*.label=*")}
 
     def last_finished(self) -> int:
+        """The batch that readers see, or 0 before the first."""
         finished = [batch for batch, event in self._events(f"*.{_FINISHED}") if event == _FINISHED]
         return max(finished, default=0)
 

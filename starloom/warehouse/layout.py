@@ -65,6 +65,7 @@ class Warehouse:
     config: WarehouseConfig
 
     def staging(self, entity: Entity) -> Table:
+        """A feed's net changes. Each batch replaces the one before, which stays readable by its number."""
         return self._table("staging", entity.name, entity.change_schema)
 
     def consumed(self, entity: Entity) -> Table:

@@ -30,7 +30,8 @@ def repair_dimension(warehouse: Warehouse, entity: Entity, label: str) -> DataFr
     with _batch(warehouse, label, f"repair-{entity.name}") as (batch, star):
         plan = pin(integrity.plan_repair(star.dimension(entity), entity))
         # The fact goes first: its new keys are valid in the old dimension too, but not the other way.
-        warehouse.fact.replace(integrity.repointed_fact(star.fact, plan, entity), batch)
+        if not integrity.merged_keys(plan, entity).isEmpty():
+            warehouse.fact.replace(integrity.repointed_fact(star.fact, plan, entity), batch)
         _publish_versions(warehouse, entity, integrity.repaired_versions(plan, entity), batch)
     return integrity.repair_report(star.fact, plan, entity)
 
