@@ -7,22 +7,21 @@ from starloom.changes.consumed import unconsumed
 from starloom.changes.validation import require_schema, with_rejection_reasons
 from starloom.functions.log import lsn_text, route
 from starloom.model import LOG_ORDER, RAW_LOG_ORDER, Entity
-from starloom.session import shuffle_tasks
 from starloom.sources.tables import PartitionedTable, publish
 
 
 def archive_by_operation(feed: DataFrame, path: str) -> DataFrame:
     """Write a feed's distinct rows in folders by route and commit day, and return the whole archive.
 
-    The days that `feed` has rows for are replaced, on all routes. Other days stay. Files are in log order.
+    The days that `feed` has rows for are replaced, on all routes. Other days stay. Each file is in log order.
     """
     routed = feed.distinct().withColumns(
         {"route": route(F.col("cdc_operation")), "commit_day": F.col("cdc_commit_time").cast("date")}
     )
     archive = PartitionedTable(feed.sparkSession, path, routed.schema, partition_by=("route", "commit_day"))
-    # Ranges give every task an equal share, whether that is many small folders or part of a large one.
-    order = [*archive.partition_by, *RAW_LOG_ORDER]
-    in_order = routed.repartitionByRange(shuffle_tasks(feed.sparkSession), *order).sortWithinPartitions(*order)
+    # Rebalancing gives a small folder one file, and spreads a large one over many tasks.
+    balanced = routed.hint("rebalance", *archive.partition_by)
+    in_order = balanced.sortWithinPartitions(*archive.partition_by, *RAW_LOG_ORDER)
     archive.replace_partitions(in_order, archive.next_batch())
     return archive.read()
 
