@@ -23,6 +23,13 @@ def linked_components(memberships: DataFrame, node: str, link: str) -> DataFrame
     return connected_components(edges).withColumnRenamed("node", node)
 
 
+def smallest_in_component(edges: DataFrame) -> DataFrame:
+    """Each `node` of the edges (a, b), with the `smallest` node that it is connected to; loops are ignored."""
+    labels = write_out(connected_components(edges), "components")
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(labels, smallest, ["component"], "inner").select("node", "smallest")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (a, b) with `component`; loops are ignored.
 
