@@ -13,9 +13,9 @@ from starloom.history.versions import VERSION_ORDER
 from starloom.model import CUSTOMER, ORDER, Entity
 from starloom.operators.intervals import Timeline, highest_at, overlaps
 from starloom.operators.joins import except_keys, found_in
-from starloom.operators.ordering import Ordering, following, max_before, previous
+from starloom.operators.ordering import Ordering, following, max_before, previous, sum_before
 from starloom.operators.picks import stack
-from starloom.sources.scratch import pin
+from starloom.sources.scratch import pin, pin_and_measure
 
 AS_PERIOD = {"start_date": "valid_from", "end_date": "valid_to"}
 
@@ -30,32 +30,16 @@ def periods_in_force(
     Returns the id, `dimkey`, `start_date`, the `carry` columns, `valid_from` and `valid_to`: for all ids, or
     for those that occur in `wanted`.
     """
-    start, end, next_start = F.col("start_date"), F.col("end_date"), F.col("next_start")
-    held = versions.where(start < end).select(entity.key, *VERSION_ORDER, "end_date", *carry)
-    if wanted is not None:
-        held = found_in(held, wanted, [entity.key])
-    ordering = Ordering([entity.key], VERSION_ORDER, like=versions)
-    chain = pin(ordering.scan(held, next_start=following(start), earlier_end=max_before(end)))
-
-    periods = chain.withColumns({"valid_from": start, "valid_to": F.least(end, next_start)})
-    gap_end = F.least(next_start, "earlier_end")
-    gaps = chain.where((end < F.col("earlier_end")) & (end < gap_end)).withColumn("gap_end", gap_end)
-    if not gaps.isEmpty():
-        hidden = found_in(chain.where(end > next_start), gaps, [entity.key])
-        periods = stack([periods, pin(_showing_in_gaps(hidden, gaps, entity.key, carry))])
-    return periods.where(F.col("valid_from") < F.col("valid_to")).select(
-        entity.key, "dimkey", "start_date", *carry, "valid_from", "valid_to"
-    )
+    return _sized_periods(versions, entity, carry, wanted)[0]
 
 
 def version_timeline(
     versions: DataFrame, entity: Entity, carry: Sequence[str] = (), wanted: DataFrame | None = None
 ) -> Timeline:
     """A dimension prepared for lookups, which return e.g. `customerkey`, `customer_start` and `carry`."""
-    periods = periods_in_force(versions, entity, carry, wanted).withColumnsRenamed(
-        {"dimkey": entity.fact_key, "start_date": f"{entity.name}_start"}
-    )
-    return Timeline(periods, entity.key)
+    periods, *sizes = _sized_periods(versions, entity, carry, wanted)
+    named = periods.withColumnsRenamed({"dimkey": entity.fact_key, "start_date": f"{entity.name}_start"})
+    return Timeline(named, entity.key, *sizes)
 
 
 def snapshots(versions: DataFrame, entity: Entity, instants: Sequence[datetime]) -> DataFrame:
@@ -85,7 +69,7 @@ def product_supplier_periods(products: DataFrame, suppliers: DataFrame) -> DataF
     suppliers = suppliers.withColumnsRenamed(
         {**AS_PERIOD, "dimkey": "supplierkey", "country": "supplier_country"}
     ).select("supplierkey", "supplier_id", "company_name", "supplier_country", "valid_from", "valid_to")
-    pairs = overlaps(products, suppliers, "supplier_id")
+    pairs = pin(overlaps(products, suppliers, "supplier_id"))
     return stack([pairs, except_keys(products, pairs, ["productkey"])]).select(
         "productkey",
         "supplierkey",
@@ -132,6 +116,32 @@ def closed_interval_matches(
     )
 
 
+def _sized_periods(
+    versions: DataFrame, entity: Entity, carry: Sequence[str], wanted: DataFrame | None
+) -> tuple[DataFrame, int, int]:
+    """`periods_in_force`, with bounds on their number in all and per id, which are taken on the way."""
+    start, end, next_start = F.col("start_date"), F.col("end_date"), F.col("next_start")
+    held = versions.where(start < end).select(entity.key, *VERSION_ORDER, "end_date", *carry)
+    if wanted is not None:
+        held = found_in(held, wanted, [entity.key])
+    gap_end = F.least(next_start, "earlier_end")
+    opens_gap = (end < F.col("earlier_end")) & (end < gap_end)
+    chain = Ordering([entity.key], VERSION_ORDER, like=versions).scan(
+        held, next_start=following(start), earlier_end=max_before(end), earlier=sum_before(F.lit(1))
+    )
+    chain, [count, gaps, earlier] = pin_and_measure(chain, F.count("*"), F.count_if(opens_gap), F.max("earlier"))
+
+    periods, showing = chain.withColumns({"valid_from": start, "valid_to": F.least(end, next_start)}), 0
+    if gaps:
+        gaps = chain.where(opens_gap).withColumn("gap_end", gap_end)
+        hidden = found_in(chain.where(end > next_start), gaps, [entity.key])
+        in_gaps, [showing] = pin_and_measure(_showing_in_gaps(hidden, gaps, entity.key, carry), F.count("*"))
+        periods = stack([periods, in_gaps])
+    periods = periods.where(F.col("valid_from") < F.col("valid_to"))
+    columns = [entity.key, "dimkey", "start_date", *carry, "valid_from", "valid_to"]
+    return periods.select(columns), count + showing, (earlier or 0) + 1 + showing
+
+
 def _showing_in_gaps(hidden: DataFrame, gaps: DataFrame, key: str, carry: Sequence[str]) -> DataFrame:
     """The periods within gaps in which a hidden version is in force.
 

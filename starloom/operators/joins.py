@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_tasks
-from starloom.sources.scratch import pin
+from starloom.sources.scratch import measure, pin_and_measure
 
 _BYTES_PER_FIELD = 8
 _IDS_PER_BLOCK = 256
 # A range of ids is worth thinning if it is this many times as long as the batch.
 _SPARSE_RANGE = 16
+_BITMAP_WORDS = 1 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,23 +53,39 @@ def near(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     a log position or an id, nearly all files are then skipped by their statistics. Where a few old ids stretch
     that range, the rows in it are thinned to the blocks of ids that the batch has.
     """
-    low, high, size = batch.agg(F.min(column), F.max(column), F.count(column)).first()
+    low, high, size = measure(batch.select(column), F.min(column), F.max(column), F.count(column))
     if not size:
         return history.limit(0)
     in_range = history.where(F.col(column).between(F.lit(low), F.lit(high)))
     if not isinstance(low, int) or high - low < size * _SPARSE_RANGE:
         return in_range
     block = F.call_function("div", F.col(column), F.lit(_IDS_PER_BLOCK))
-    blocks = pin(batch.select(block.alias("_block")).distinct())
-    return in_range.join(F.broadcast(blocks), block == F.col("_block"), "left_semi") if _is_small(blocks) else in_range
+    blocks, [count] = pin_and_measure(batch.select(block.alias("_block")).distinct(), F.count("*"))
+    if not _is_small(blocks, count):
+        return in_range
+    return in_range.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")
+
+
+def thinned_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may occur in `others`, found without a shuffle, to go before an exact join.
+
+    A bitmap of the others' hashes is broadcast. It has a fixed size, so it thins less as they grow past it.
+    """
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), hashed.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Count a table of fixed-width columns, and have it broadcast if that size allows, else shuffled.
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Have a table of fixed-width columns broadcast if its size allows, else shuffled.
 
-    This is for pinned frames, whose size Spark can only guess. The limit is the session's own threshold.
+    This is for pinned frames, whose size Spark can only guess. They are counted, unless the caller knows that they
+    have `max_rows` at most. The limit is the session's own threshold.
     """
-    return F.broadcast(table) if _is_small(table) else table.hint("merge")
+    is_small = _is_small(table, table.count() if max_rows is None else max_rows)
+    return F.broadcast(table) if is_small else table.hint("merge")
 
 
 def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
@@ -76,6 +93,6 @@ def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *by)
 
 
-def _is_small(table: DataFrame) -> bool:
-    size = table.count() * _BYTES_PER_FIELD * (len(table.columns) + 1)
+def _is_small(table: DataFrame, rows: int) -> bool:
+    size = rows * _BYTES_PER_FIELD * (len(table.columns) + 1)
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

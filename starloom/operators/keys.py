@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.arrays import constant_array
 from starloom.model import LONG
-from starloom.sources.scratch import pin
+from starloom.sources.scratch import measure, pin
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits, and has the partition above.
 _ROW_BITS = 33
@@ -16,7 +16,7 @@ _ROW_BITS = 33
 
 def highest_key(rows: DataFrame, column: str) -> int:
     """The highest key in use, or 0 if there is none."""
-    return rows.agg(F.max(column)).first()[0] or 0
+    return measure(rows.select(column), F.max(column))[0] or 0
 
 
 def unique_key(after: int) -> Column:

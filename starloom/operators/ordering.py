@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.arrays import EXACT_JSON, constant_array
 from starloom.session import shuffle_tasks
+from starloom.sources.scratch import measure
 
 # A key is not cut into slices of fewer rows than this session setting gives.
 SLICE_ROWS_SETTING = "spark.starloom.minSliceRows"
@@ -125,7 +126,7 @@ def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], list[d
 
     The sample has a fixed number of rows per slice. It travels as JSON, which keeps every type exact.
     """
-    spark, total = positions.sparkSession, positions.count()
+    spark, [total] = positions.sparkSession, measure(positions.select(F.lit(1)), F.count("*"))
     min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slices = min(total // min_rows, shuffle_tasks(spark) * _SLICES_PER_TASK, _MAX_SLICES)
     if not keys:

@@ -1,25 +1,31 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import os
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "STARLOOM_SCRATCH_DIR"
 
 _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by spark.checkpoint.dir. Only a one-machine session may leave it unset."""
+    """The folder named by spark.checkpoint.dir.
+
+    Only a one-machine session may leave that unset. It then gets the folder that STARLOOM_SCRATCH_DIR names, or
+    else `_scratch` in Spark's warehouse folder.
+    """
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="starloom-")
+            folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,6 +42,26 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """`pin`, with some aggregates of the rows, which are taken on the way and cost no job."""
+    watched, observation = observed(rows, *aggregates)
+    return pin(watched), list(observation.get.values())
+
+
+def measure(rows: DataFrame, *aggregates: Column) -> list[Any]:
+    """Some aggregates of all rows, in one job and without a shuffle. Every column of `rows` is read."""
+    watched, observation = observed(rows, *aggregates)
+    watched.write.save(format="noop", mode="append")
+    return list(observation.get.values())
+
+
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that has the aggregates once an action has passed over all of them."""
+    observation = Observation()
+    named = [aggregate.alias(f"value{number}") for number, aggregate in enumerate(aggregates)]
+    return rows.observe(observation, *named), observation
+
+
 def write_out(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `pin`, but as a Parquet table, so that later plans know the rows' true size."""
     spark = rows.sparkSession

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components, linked_components
-from starloom.operators.joins import broadcast_if_small, except_keys, found_in, lookup, missing_from, near
+from starloom.operators.joins import broadcast_if_small, except_keys, found_in, lookup, missing_from, near, thinned_to
 from starloom.operators.keys import assign_keys, highest_key, unique_key
 from starloom.operators.pairs import frequent_pairs
 from starloom.operators.picks import first_per_key, last_per_key, top_per_key
@@ -126,3 +126,9 @@ def test_a_basket_with_the_whole_catalogue_is_not_paired_up(spark):
     catalogue = spark.range(200_000).select(F.lit(0).cast("long").alias("basket"), F.col("id").alias("item"))
     others = spark.range(400_000).selectExpr("1 + id div 2 AS basket", "id % 200000 AS item")
     assert frequent_pairs(catalogue.union(others), min_support=3).where("b = a + 1 AND shared = 3").count() == 100_000
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(-5_000, 5_000, 7)
+    kept = {row.id for row in thinned_to(spark.range(-5_000, 95_000), wanted, "id").collect()}
+    assert kept >= set(range(-5_000, 5_000, 7)) and len(kept) < wanted.count() + 20
