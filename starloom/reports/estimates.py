@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from starloom.changes.state import first_inserts
 from starloom.facts.star import dated_sales
 from starloom.model import CUSTOMER, ORDER, SUPPLIER, Star
+from starloom.operators.joins import lookup
 from starloom.operators.picks import stack
 from starloom.session import side_by_side
+from starloom.sources.scratch import pin
 
 # 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -42,14 +44,19 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(order_changes: DataFrame) -> DataFrame:
-    """Per commit day, the number of new orders with a total, and the median and upper percentiles of those."""
-    orders = first_inserts(order_changes, ORDER, "commit_time", "total_amount")
-    estimates = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        orders.where(F.col("total_amount").isNotNull())
-        .groupBy(F.col("commit_time").cast("date").alias("commit_day"))
-        .agg(F.count("*").alias("orders"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)])
-    )
+    """Per commit day, the number of new orders with a total, and the median and upper percentiles of those.
+
+    The sketch works on doubles, which lose cents beyond 15 digits. So each estimate is mapped back to a real total.
+    """
+    orders, total = first_inserts(order_changes, ORDER, "commit_time", "total_amount"), F.col("total_amount")
+    totals = pin(orders.where(total.isNotNull()).select(F.col("commit_time").cast("date").alias("commit_day"), total))
+    estimates = F.percentile_approx(total.cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    days = totals.groupBy("commit_day").agg(estimates.alias("estimates"))
+    nearest = [
+        F.min_by(total, F.abs(total.cast("double") - F.col("estimates")[index])).alias(name)
+        for index, name in enumerate(QUANTILES)
+    ]
+    return lookup(totals, days, ["commit_day"]).groupBy("commit_day").agg(F.count("*").alias("orders"), *nearest)
 
 
 def hot_keys(columns: Mapping[str, DataFrame], share: float = 0.005) -> DataFrame:

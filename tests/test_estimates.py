@@ -1,13 +1,14 @@
 """Estimates, against the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
-from starloom.model import INSERT, Star
+from starloom.model import INSERT, ORDER, Star
 from starloom.plans import reports
 from starloom.reports import estimates
-from tests.support import assert_same_rows, open_in_duckdb, sample_folder
+from tests.support import assert_same_rows, change, changes_of, open_in_duckdb, sample_folder
 
 EXACT_BUYERS = """
     SELECT supplier_id, period, count(*), count(DISTINCT customer_id)
@@ -90,3 +91,9 @@ def test_quantiles_of_a_day_with_more_orders_than_a_summary_holds(spark):
 def test_a_hot_key_is_found_among_many_rare_ones(spark):
     values = spark.range(200_000).selectExpr("CASE WHEN id % 200 = 0 THEN -1 WHEN id % 500 = 1 THEN -2 ELSE id END")
     assert_same_rows(estimates.hot_keys({"product": values}), [("product", -1, 1_000, 200_000)])
+
+
+@pytest.mark.parametrize("total", [Decimal("99999999999999.99"), Decimal("9999999999999999.99")])
+def test_quantiles_are_real_totals_even_beyond_the_digits_of_a_double(spark, total):
+    orders = changes_of(spark, ORDER, [change(1, INSERT, 1, totalamount=total)])
+    assert set(estimates.order_value_quantiles(orders).select(*estimates.QUANTILES).first()) == {total}
