@@ -20,7 +20,7 @@ from starloom.sources.database import SourceDatabase
 from starloom.sources.folder import DataFolder
 from starloom.streaming.job import feed_stream
 from starloom.streaming.warehouse import ContinuousWarehouse
-from starloom.warehouse import extraction, inventory, loads, upkeep
+from starloom.warehouse import adoption, extraction, inventory, loads, upkeep
 from starloom.warehouse.journal import BatchConflict, checked_label
 from starloom.warehouse.layout import Warehouse
 
@@ -59,6 +59,16 @@ class Commands:
         else:
             extraction.load_from_database(self._warehouse, self._database, label, NET_RULES[rule], until)
 
+    def dimension(self, label: str, dimension: str) -> None:
+        """Load one dimension of the batch that a load with this label has staged."""
+        loads.load_staged_dimension(self._warehouse, DIMENSIONS_BY_NAME[dimension], label)
+
+    def adopt(self) -> None:
+        """Convert the tables that [legacy] names into the first batch of a new warehouse."""
+        if not self._config.legacy:
+            raise ConfigError("the configuration has no [legacy] table")
+        adoption.adopt(self._warehouse, self._config.legacy)
+
     def purge(self) -> None:
         """Delete the staged transactions from the source database's change tables."""
         for feed, rows in extraction.purge_database(self._warehouse, self._database).items():
@@ -108,6 +118,10 @@ class Commands:
         """Give fact rows the versions that arrived after them, and list the keys that moved."""
         return upkeep.refresh_keys(self._warehouse, self._taken(ORDER), self._taken(ORDER_ITEM), label)
 
+    def correct(self, label: str) -> None:
+        """Apply the updates and deletes of orders and items to the fact, and close the versions of deleted rows."""
+        upkeep.apply_corrections(self._warehouse, {entity: self._taken(entity) for entity in ENTITIES}, label)
+
     def erase(self, label: str) -> None:
         """Blank the personal data in every version of the customers that the source has deleted."""
         upkeep.erase_customers(self._warehouse, self._taken(CUSTOMER), label)
@@ -136,7 +150,7 @@ class Commands:
 
     @cached_property
     def _spark(self) -> SparkSession:
-        return start_session(self._config.spark)
+        return start_session({**self._config.calendar.as_settings(), **self._config.spark})
 
     @property
     def _warehouse(self) -> Warehouse:
@@ -185,6 +199,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--rule", choices=NET_RULES, default="per_row", help="which updates staging keeps")
     load.add_argument("--until", choices=loads.STEPS, default=loads.FACT_LOAD, help="the last step to do")
     load.add_argument("--before", type=datetime.fromisoformat, help="take only what was committed before this time")
+    command(Commands.dimension, label=True).add_argument("dimension", choices=DIMENSIONS_BY_NAME)
+    command(Commands.adopt)
     command(Commands.purge)
     follow = command(Commands.follow)
     follow.add_argument("landing", help="a folder with one subfolder of Parquet files per feed")
@@ -199,7 +215,7 @@ def _parser() -> ArgumentParser:
     resync.add_argument("taken_at", type=datetime.fromisoformat, help="when the extract was taken")
     for method in (Commands.backfill, Commands.rekey):
         command(method, label=True, output=True)
-    for method in (Commands.infer, Commands.erase, Commands.deduplicate, Commands.compact):
+    for method in (Commands.correct, Commands.infer, Commands.erase, Commands.deduplicate, Commands.compact):
         command(method, label=True)
     command(Commands.jobs)
     run = command(Commands.run, output=True)

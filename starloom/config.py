@@ -4,11 +4,15 @@ import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from starloom.functions.dates import FIRST_DAY_SETTING, LAST_DAY_SETTING, OPEN_END_SETTING
+from starloom.model import FIRST_DAY, LAST_DAY, OPEN_END
 from starloom.sources.database import CHANGE_TABLES, SourceDatabase
+from starloom.warehouse.adoption import LegacyConfig
 from starloom.warehouse.layout import WarehouseConfig
 
 
@@ -37,6 +41,24 @@ class DatabaseConfig:
         return SourceDatabase(spark, self.url, properties, tables, self.connections, self.purge_step)
 
 
+@dataclass(frozen=True)
+class CalendarConfig:
+    """The days that the calendar has, and the end date that marks a version as open."""
+
+    first_day: date = FIRST_DAY
+    last_day: date = LAST_DAY
+    open_end: date = OPEN_END
+
+    def __post_init__(self):
+        are_dates = type(self.first_day) is type(self.last_day) is date and isinstance(self.open_end, date)
+        if not are_dates or self.first_day > self.last_day:
+            raise ConfigError("the calendar needs dates without quotes, and first_day no later than last_day")
+
+    def as_settings(self) -> dict[str, str]:
+        days = {FIRST_DAY_SETTING: self.first_day, LAST_DAY_SETTING: self.last_day, OPEN_END_SETTING: self.open_end}
+        return {name: day.isoformat() for name, day in days.items()}
+
+
 @dataclass(frozen=True)
 class Config:
     """Changes come either from a data folder, `feeds`, or from a `database`."""
@@ -44,6 +66,8 @@ class Config:
     warehouse: WarehouseConfig | None = None
     feeds: str | None = None
     database: DatabaseConfig | None = None
+    legacy: LegacyConfig | None = None
+    calendar: CalendarConfig = CalendarConfig()
     spark: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -51,11 +75,19 @@ class Config:
             raise ConfigError("give either feeds or [database], not both")
 
 
+_SECTIONS = {
+    "warehouse": WarehouseConfig,
+    "database": DatabaseConfig,
+    "legacy": LegacyConfig,
+    "calendar": CalendarConfig,
+}
+
+
 def read_config(path: str) -> Config:
     """Read a TOML file whose tables and keys are the fields of `Config`. Unknown keys are refused."""
     try:
         entries = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        for name, section in (("warehouse", WarehouseConfig), ("database", DatabaseConfig)):
+        for name, section in _SECTIONS.items():
             if name in entries:
                 entries[name] = section(**entries[name])
         return Config(**entries)

@@ -1,12 +1,16 @@
 """What an append-only load leaves wrong in the fact: later changes, and doubles."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.changes.state import last_changes
+from starloom.changes.state import first_inserts, last_changes
+from starloom.facts.build import KeyResolver
 from starloom.functions.measures import line_amount, money, money_sum
-from starloom.model import DELETE, ORDER, ORDER_ITEM, Entity
-from starloom.operators.joins import lookup
+from starloom.history.calendar import with_midnight
+from starloom.model import CUSTOMER, DELETE, FACT_SCHEMA, ORDER, ORDER_ITEM, PRODUCT, Entity, Star
+from starloom.operators.joins import except_keys, lookup
 from starloom.operators.keys import assign_keys, highest_key
 from starloom.operators.picks import stack
 from starloom.sources.scratch import pin, write_out
@@ -18,7 +22,7 @@ def corrected_lines(fact: DataFrame, order_changes: DataFrame, item_changes: Dat
     `stored_factkey` leads back to the item's stored row, and is null for a new item.
     """
     items = _after_changes(fact, item_changes, ORDER_ITEM, ["order_id", "unit_price", "quantity"])
-    orders = _after_changes(fact, order_changes, ORDER, ["total_amount"]).drop("stored_factkey")
+    orders = _after_changes(fact, order_changes, ORDER, ["total_amount"]).select("order_id", "total_amount")
     return lookup(items, orders, ["order_id"], "inner").select(
         "order_item_id",
         "order_id",
@@ -30,6 +34,44 @@ def corrected_lines(fact: DataFrame, order_changes: DataFrame, item_changes: Dat
     )
 
 
+def corrected_fact(star: Star, order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
+    """`corrected_lines` with all columns of the fact, and a row for each live order without live items.
+
+    Dates and keys stay as stored. Only a changed order or item that names no version of its customer or product is
+    looked up: at the time of the order's first insert, or else at 00:00 of its day. New rows have a null factkey.
+    """
+    resolver = KeyResolver(star.dimensions, order_changes, item_changes)
+
+    def rekeyed(rows: DataFrame, entity: Entity, key: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+        named = star.dimension(entity).select(F.col("dimkey").alias("named_key"), F.col(entity.key).alias("named_id"))
+        rows = lookup(rows.withColumn("named_key", F.col("stored")[entity.fact_key]), named, ["named_key"])
+        stays = F.col("changed").isNull() | (F.col("named_id") == F.col("changed")[entity.key])
+        keyed = key(rows.withColumn(entity.key, F.col("changed")[entity.key]))
+        keys = {name: F.when(stays, F.col("stored")[name]).otherwise(F.col(name)) for name in names}
+        return keyed.withColumns(keys)
+
+    values = ["order_number", "total_amount"]
+    orders = _after_changes(star.fact, order_changes, ORDER, values, ["datekey", "customerkey"], ["customer_id"])
+    inserts = first_inserts(order_changes, ORDER, "last_modified")
+    orders = orders.join(inserts.select("order_id", F.struct("last_modified").alias("insert")), "order_id", "left")
+    time = F.when(F.col("insert").isNotNull(), F.col("insert.last_modified")).otherwise(F.col("midnight"))
+    orders = with_midnight(orders.withColumn("datekey", F.col("stored.datekey"))).withColumn("last_modified", time)
+    datekey = F.when(F.col("stored").isNull(), F.col("datekey")).otherwise(F.col("stored.datekey")).alias("datekey")
+    orders = rekeyed(orders, CUSTOMER, resolver.key_orders, "customerkey")
+    orders = write_out(orders.select("order_id", *values, datekey, "customerkey", "last_modified"), "live-orders")
+
+    values, keys = ["order_id", "unit_price", "quantity"], ["productkey", "supplierkey"]
+    items = _after_changes(star.fact, item_changes, ORDER_ITEM, values, keys, ["product_id"])
+    lines = rekeyed(lookup(items, orders, ["order_id"], "inner"), PRODUCT, resolver.key_lines, *keys)
+    lines = lines.withColumns({"factkey": F.col("stored_factkey"), "amount": line_amount()})
+    lines = write_out(lines.select(FACT_SCHEMA.names), "live-lines")
+
+    without_item = star.fact.where(F.col("order_item_id").isNull())
+    stored_keys = without_item.groupBy("order_id").agg(F.min("factkey").alias("factkey"))
+    empty_orders = except_keys(orders, lines, ["order_id"]).join(stored_keys, "order_id", "left")
+    return stack([lines, empty_orders.drop("last_modified")])
+
+
 def deduplicated(fact: DataFrame) -> DataFrame:
     """The fact with one row per order item again, and no key used twice.
 
@@ -63,21 +105,32 @@ def deduplicated(fact: DataFrame) -> DataFrame:
     return stack([unchanged, assign_keys(marked.where("rekeyed"), "factkey", highest_key(fact, "factkey"), grain)])
 
 
-def _after_changes(fact: DataFrame, changes: DataFrame, entity: Entity, columns: list[str]) -> DataFrame:
-    """Each live order or item: its last change if it has one, else its first stored row."""
-    values = F.struct(*columns)
+def _after_changes(
+    fact: DataFrame,
+    changes: DataFrame,
+    entity: Entity,
+    columns: Sequence[str],
+    also_stored: Sequence[str] = (),
+    also_changed: Sequence[str] = (),
+) -> DataFrame:
+    """Each live order or item, with the `columns` of its last change if it has one, else of its first stored row.
+
+    The structs `stored` and `changed` have those two, with their further columns, and are null where one is missing.
+    """
     stored = (
         fact.where(F.col(entity.key).isNotNull())
         .groupBy(entity.key)
         .agg(
-            F.min_by(values, F.struct("factkey", "order_id")).alias("stored"),
+            F.min_by(F.struct(*columns, *also_stored), F.struct("factkey", "order_id")).alias("stored"),
             F.min("factkey").alias("stored_factkey"),
         )
     )
-    changed = last_changes(changes, entity, *columns)
+    last = last_changes(changes, entity, *columns, *also_changed)
+    changed = last.select(entity.key, "operation", F.struct(*columns, *also_changed).alias("changed"))
+    is_changed = F.col("changed").isNotNull()
+    values = [F.when(is_changed, F.col("changed")[name]).otherwise(F.col("stored")[name]).alias(name) for name in columns]
     return (
-        stored.join(changed.select(entity.key, "operation", values.alias("changed")), entity.key, "full")
+        stored.join(changed, entity.key, "full")
         .where(~F.col("operation").eqNullSafe(DELETE))
-        .withColumn("now", F.coalesce("changed", "stored"))
-        .select(entity.key, "now.*", "stored_factkey")
+        .select(entity.key, *values, "stored_factkey", "stored", "changed")
     )

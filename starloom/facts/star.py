@@ -39,6 +39,12 @@ def with_version_starts(rows: DataFrame, star: Star) -> DataFrame:
     return described.select(*rows.columns, *[f"{entity.name}_start" for entity in DIMENSIONS])
 
 
+def days_in_use(calendar: DataFrame, fact: DataFrame) -> DataFrame:
+    """The calendar, with `in_use` telling whether some fact row has the day's key."""
+    used = fact.select(F.col("datekey").alias("dimkey"), F.lit(True).alias("in_use")).distinct()
+    return calendar.join(used, "dimkey", "left").select(*calendar.columns, "in_use").fillna({"in_use": False})
+
+
 def wide_table(star: Star) -> DataFrame:
     """The star as one table: every fact row, with the attributes that held at the sale."""
     rows = with_sale_date(star.fact, "left")

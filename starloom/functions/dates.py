@@ -1,14 +1,25 @@
 """Calendar rules and time arithmetic. Times have no zone, and none of this reads the session's."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import FIRST_DAY, LAST_DAY, OPEN_END
 
+# Settings of the application's session, each an ISO date. All jobs on one warehouse must have the same.
+FIRST_DAY_SETTING = "spark.starloom.firstDay"
+LAST_DAY_SETTING = "spark.starloom.lastDay"
+OPEN_END_SETTING = "spark.starloom.openEnd"
+
+
+def calendar_bounds() -> tuple[date, date]:
+    """The calendar's first and last day."""
+    first, last = _setting(FIRST_DAY_SETTING, FIRST_DAY), _setting(LAST_DAY_SETTING, LAST_DAY)
+    return date.fromisoformat(first), date.fromisoformat(last)
+
 
 def instant(moment: datetime) -> Column:
     """A time as a literal without zone. F.lit would read it in the machine's zone."""
@@ -17,7 +28,7 @@ def instant(moment: datetime) -> Column:
 
 def open_end() -> Column:
     """The end date of a version that is still in force."""
-    return instant(OPEN_END)
+    return instant(datetime.fromisoformat(_setting(OPEN_END_SETTING, OPEN_END)))
 
 
 def periods_between(cuts: Sequence[datetime]) -> list[tuple[datetime | None, datetime | None]]:
@@ -34,7 +45,7 @@ def within(time: Column, start: datetime | None, end: datetime | None) -> Column
 def calendar_day(time: Column) -> Column:
     """The day of a time, or null if the calendar does not have it."""
     day = time.cast("date")
-    return F.when(day.between(FIRST_DAY.isoformat(), LAST_DAY.isoformat()), day)
+    return F.when(day.between(*map(date.isoformat, calendar_bounds())), day)
 
 
 def day_key(day: Column) -> Column:
@@ -79,5 +90,9 @@ def microseconds(time: Column) -> Column:
     return F.call_function("div", time - instant(datetime(1970, 1, 1)), F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def _setting(name: str, default: date) -> str:
+    return SparkSession.active().conf.get(name, default.isoformat())
+
+
 def _in_year(day: Column, number: Column) -> Column:
     return F.concat(F.year(day).cast("string"), F.lit("-"), number.cast("string"))

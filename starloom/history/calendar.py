@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import day_key, is_weekend, quarter_label, week_label
-from starloom.model import FIRST_DAY, LAST_DAY
+from starloom.functions.dates import calendar_bounds, day_key, is_weekend, quarter_label, week_label
 
 
-def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
-    """One row for each day from `first` to `last`, both included, keyed by yyyyMMdd."""
+def calendar(spark: SparkSession, first: date | None = None, last: date | None = None) -> DataFrame:
+    """One row for each day from `first` to `last`, both included, keyed by yyyyMMdd. The settings give defaults."""
+    usual_first, usual_last = calendar_bounds()
+    first, last = first or usual_first, last or usual_last
     day = F.date_add(F.lit(first), F.col("id").cast("int"))
     return spark.range(0, (last - first).days + 1, numPartitions=1).select(
         day.alias("date"),
@@ -39,3 +40,8 @@ def with_calendar(rows: DataFrame, how: str = "inner", **columns: Column) -> Dat
 def with_sale_date(rows: DataFrame, how: str = "inner") -> DataFrame:
     """Add `sale_date`, the day that `datekey` names."""
     return with_calendar(rows, how, sale_date=F.col("date"))
+
+
+def with_midnight(rows: DataFrame) -> DataFrame:
+    """Add `midnight`: 00:00 of the day that `datekey` names, which stands in for a time of day that is lost."""
+    return with_calendar(rows, "left", midnight=F.col("date").cast("timestamp_ntz"))

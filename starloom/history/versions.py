@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.changes.state import last_changes
 from starloom.functions.dates import open_end
 from starloom.functions.log import is_upsert, operation_is, sets_state
 from starloom.model import DELETE, LOG_ORDER, Entity
@@ -33,18 +34,19 @@ def changed_versions(changes: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def new_versions(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
+def new_versions(stored: DataFrame, changes: DataFrame, entity: Entity, after: int | None = None) -> DataFrame:
     """The versions that the changes add to a dimension, with their keys.
 
     A change whose id and time are stored already adds none, so loading a batch again is harmless.
     """
     described = changed_versions(changes, entity).where(F.col("start_date") < open_end())
-    return with_new_keys(except_keys(described, stored, [entity.key, "start_date"]), stored, entity)
+    return with_new_keys(except_keys(described, stored, [entity.key, "start_date"]), stored, entity, after)
 
 
-def with_new_keys(versions: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
-    """Key new versions on from the stored maximum, by id and start, so that every run gives the same keys."""
-    return assign_keys(versions, "dimkey", highest_key(stored, "dimkey"), [entity.key, "start_date"])
+def with_new_keys(versions: DataFrame, stored: DataFrame, entity: Entity, after: int | None = None) -> DataFrame:
+    """Key new versions by id and start, so that every run gives the same keys: `after` a key, or the stored ones."""
+    after = highest_key(stored, "dimkey") if after is None else after
+    return assign_keys(versions, "dimkey", after, [entity.key, "start_date"])
 
 
 def add_versions(stored: DataFrame, added: DataFrame, entity: Entity) -> DataFrame:
@@ -57,14 +59,30 @@ def add_versions(stored: DataFrame, added: DataFrame, entity: Entity) -> DataFra
     return stack([missing_from(stored, added, [entity.key]), chained(touched, ordering)])
 
 
-def restate_versions(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
-    """Give the stored versions that changes describe once more the changes' attributes. Keys and dates stay."""
-    described = changed_versions(changes, entity).select(
-        entity.key, "start_date", F.struct(*entity.attribute_names).alias("_restated")
-    )
-    values = F.coalesce("_restated", F.struct(*entity.attribute_names))
-    restated = lookup(stored, described, [entity.key, "start_date"])
-    return restated.withColumns({name: values[name] for name in entity.attribute_names}).drop("_restated")
+def restate_versions(stored: DataFrame, earlier: DataFrame, fresh: DataFrame, entity: Entity) -> DataFrame:
+    """Let fresh changes overrule the earlier ones that made a version, where they come later in the log.
+
+    Keys and dates stay. So does a version whose attributes have been amended since, as by an erasure.
+    """
+    identity, attributes = [entity.key, "start_date"], F.struct(*entity.attribute_names)
+    was = changed_versions(earlier, entity).select(*identity, attributes.alias("_was"))
+    now = changed_versions(stack([earlier, fresh]), entity).select(*identity, attributes.alias("_now"))
+    values = F.when(F.col("_was") == attributes, F.col("_now")).otherwise(attributes)
+    restated = lookup(stored, was.join(now, identity), identity)
+    return restated.withColumns({name: values[name] for name in entity.attribute_names}).drop("_was", "_now")
+
+
+def deletions(changes: DataFrame, entity: Entity) -> DataFrame:
+    """The ids whose last change is a delete, with its commit time as `deleted_at`."""
+    last = last_changes(changes, entity, "commit_time").where(operation_is(DELETE))
+    return last.select(entity.key, F.col("commit_time").alias("deleted_at"))
+
+
+def close_deleted(versions: DataFrame, deleted: DataFrame, entity: Entity) -> DataFrame:
+    """End the open versions of the `deletions` when they were deleted, or at their start if that is later."""
+    closes = is_open() & F.col("deleted_at").isNotNull()
+    end = F.when(closes, F.greatest("start_date", "deleted_at")).otherwise(F.col("end_date"))
+    return lookup(versions, deleted, [entity.key]).withColumn("end_date", end).drop("deleted_at")
 
 
 def chained(versions: DataFrame, ordering: Ordering, last_end: Column | None = None) -> DataFrame:

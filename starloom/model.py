@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 # Operation codes of a change feed. An update comes as two rows: the image before it and the one after.
 DELETE, INSERT, BEFORE_UPDATE, AFTER_UPDATE = 1, 2, 3, 4
 
-# The days of the calendar dimension, and the end date that marks a version as open.
+# The days of the calendar dimension, and the end date that marks a version as open, unless they are configured.
 FIRST_DAY = date(2012, 6, 1)
 LAST_DAY = date(2030, 12, 30)
 OPEN_END = datetime(2030, 12, 30)

@@ -2,7 +2,8 @@
 
 A job only reads the data folder. What it writes goes to a new folder under spark.checkpoint.dir.
 Where SQL can state a job's result, that statement lies in `sql/<module>/<job>.sql`, for DuckDB.
-Statements leave out the keys of appended fact rows, which are unique but differ from run to run.
+Statements leave out the keys of appended fact rows, which are unique but differ from run to run. Where a result
+has stored rows too, `kept_factkey` states theirs.
 """
 
 import inspect

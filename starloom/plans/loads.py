@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.changes.net import net_per_transaction
 from starloom.facts.build import keys_for_new_items
-from starloom.facts.star import with_version_starts
+from starloom.facts.star import days_in_use, with_version_starts
 from starloom.functions.dates import periods_between
 from starloom.history.versions import version_differences
 from starloom.model import CUSTOMER, ENTITIES, ORDER_ITEM, PRODUCT, SUPPLIER, Entity
@@ -12,7 +12,7 @@ from starloom.plans.common import BATCH_CUTS, empty_warehouse, stored_warehouse
 from starloom.reports.sales import daily_trade, sales_on_every_day
 from starloom.sources.folder import DataFolder
 from starloom.sources.tables import Table
-from starloom.warehouse import loads
+from starloom.warehouse import loads, upkeep
 from starloom.warehouse.inventory import table_counts
 from starloom.warehouse.layout import Warehouse
 
@@ -38,6 +38,13 @@ def product_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_differences(table.read(through=0), table.read(), PRODUCT)
 
 
+def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the calendar dimension if it is absent, and mark the days that the stored fact refers to."""
+    warehouse = stored_warehouse(DataFolder(spark, data_dir))
+    loads.load_calendar(warehouse.calendar, batch=1)
+    return days_in_use(warehouse.calendar.read(), warehouse.fact.read())
+
+
 def calendar_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the calendar dimension, and return each of its days with the stored fact's sales."""
     warehouse = stored_warehouse(DataFolder(spark, data_dir))
@@ -65,7 +72,16 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = stored_warehouse(data)
     batch = loads.run_load(warehouse, data.feed, "daily", net_per_transaction)
-    return daily_trade(warehouse.star(), new_after=loads.highest_factkey(warehouse.fact, through=batch - 1))
+    return daily_trade(warehouse.star(), new_after=warehouse.fact.highest(through=batch - 1))
+
+
+def corrected_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry all inserts, updates and deletes into the stored warehouse, and return the corrected fact."""
+    data = DataFolder(spark, data_dir)
+    warehouse = stored_warehouse(data)
+    upkeep.apply_corrections(warehouse, data.all_changes(), "corrections")
+    star = warehouse.star()
+    return with_version_starts(star.fact, star)
 
 
 def first_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and fail if there is one already."""
     file_system, path = _resolve(spark, location)

@@ -1,15 +1,16 @@
 """Tables that are written batch by batch and never overwritten in place.
 
-Each write goes to a new folder, `batch=<number>.<append|replace>.<attempt>`, and counts only once a marker
-file is put into it. So readers never see half a write, a failed write leaves the table as it was, a job
-can read the table that it is replacing, and writing a batch number a second time does nothing.
+Each write goes to a new folder, `batch=<number>.<mode>.<attempt>`, and counts only once a marker file is put
+into it. So readers never see half a write, a failed write leaves the table as it was, a job can read the table
+that it is replacing, and writing a batch number a second time does nothing.
 Nothing is renamed or deleted, which makes this safe on object stores. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starloom.sources import files
 
 MARKER = "_PUBLISHED"
-_PUBLISHED_FOLDER = re.compile(rf"(?P<path>.*/batch=(?P<batch>\d+)\.(?P<mode>append|replace)\.\w+)/{MARKER}")
+# A write replaces all rows, or revises some, or appends. A batch may revise first and then append.
+REPLACE, REVISE, APPEND = "replace", "revise", "append"
+
+_WRITTEN_FOLDER = re.compile(rf".*/batch=(?P<batch>\d+)\.(?P<mode>{REPLACE}|{REVISE}|{APPEND})\.\w+")
 
 Check = Callable[[DataFrame], None]
 
@@ -28,7 +32,7 @@ class Part(NamedTuple):
     """One published write."""
 
     batch: int
-    replaces: bool
+    mode: str
     path: str
 
 
@@ -38,11 +42,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of a schema, in its order and types."""
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+
+
 @dataclass(frozen=True)
 class Table:
     """The rows of the latest replacing batch and of all batches appended since.
 
-    `origin` is an existing table that is adopted as batch 0. It is read where it lies and never written.
+    `origin` is an existing table that is adopted as batch 0. It is read where it lies, in `origin_format` and
+    in its own types, which are cast to the table's. It is never written.
     """
 
     spark: SparkSession
@@ -50,84 +60,108 @@ class Table:
     schema: StructType
     origin: str | None = None
     format: str = "parquet"
+    origin_format: str | None = None
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table now, or as it stood after batch `through`. It is empty if nothing was published."""
-        return self._load([part.path for part in self.live_parts(through)])
+        return self._read_parts(self.live_parts(through))
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote, even if a later batch has replaced them."""
-        return self._load([part.path for part in self.parts() if part.batch == batch])
+        """The rows that one batch appended, or replaced all others with, even if they have been replaced since."""
+        return self._read_parts([part for part in self._newest_first(batch, batch) if part.mode != REVISE])
 
     def read_history(self) -> DataFrame:
-        """The rows of all batches ever written, such as everything that has passed through staging."""
-        return self._load([part.path for part in self.parts()])
+        """What `read_batch` gives for all batches, such as everything that has passed through staging."""
+        return self._read_parts([part for part in self.parts() if part.mode != REVISE])
 
     def read_appended(self) -> DataFrame:
         """The rows appended since the table was adopted or last replaced, each with its `batch`."""
-        folders = [part.path for part in self.live_parts() if not part.replaces]
-        rows = self._load_with_folder_columns(folders, StructType([StructField("batch", StringType()), *self.schema]))
+        folders = [part.path for part in self.live_parts() if part.mode == APPEND]
+        rows = self._load(folders, StructType([StructField("batch", StringType()), *self.schema]))
         return rows.withColumn("batch", F.substring_index("batch", ".", 1).cast("int"))
 
-    def has_reached(self, batch: int) -> bool:
-        """Whether this batch or a later one has been published."""
-        return batch < self.next_batch()
+    def has_reached(self, batch: int, mode: str = APPEND) -> bool:
+        """Whether this write of a batch, or a later one, has been published."""
+        last = next(self._newest_first(), None)
+        return last is not None and _turn(batch, mode) <= _turn(last.batch, last.mode)
+
+    def exists(self, through: int | None = None) -> bool:
+        return any(self._newest_first(through))
 
     def next_batch(self) -> int:
-        return max((part.batch for part in self.parts()), default=0) + 1
+        return next((part.batch for part in self._newest_first()), 0) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Publish `rows` in addition to those that the table has."""
-        self._publish(rows, batch, "append")
+        self._publish(batch, APPEND, lambda folder: self._save(rows, folder))
 
     def replace(self, rows: DataFrame, batch: int, check: Check | None = None) -> None:
         """Publish `rows` as the whole table. `check` is given the written rows, and refuses them by raising."""
-        self._publish(rows, batch, "replace", check)
+        self._publish(batch, REPLACE, lambda folder: self._save(rows, folder), check)
 
     def parts(self) -> list[Part]:
         """Every published write, oldest first."""
-        found = {0: Part(0, True, self.origin)} if self.origin else {}
-        for marker in files.matching(self.spark, f"{self.path}/batch=*/{MARKER}"):
-            folder = _PUBLISHED_FOLDER.fullmatch(marker)
-            batch = int(folder["batch"])
-            found.setdefault(batch, Part(batch, folder["mode"] == "replace", folder["path"]))
-        return sorted(found.values())
+        return list(self._newest_first())[::-1]
 
     def live_parts(self, through: int | None = None) -> list[Part]:
         """The writes that make up the table, oldest first."""
-        parts = [part for part in self.parts() if through is None or part.batch <= through]
-        base = max((part.batch for part in parts if part.replaces), default=0)
-        return [part for part in parts if part.batch >= base]
+        parts = []
+        for part in self._newest_first(through):
+            parts.append(part)
+            if part.mode == REPLACE:
+                break
+        return parts[::-1]
 
     def superseded(self, through: int) -> list[str]:
         """The table's own folders that nobody needs who reads it as of batch `through` or later."""
         base = min((part.batch for part in self.live_parts(through)), default=0)
         return [part.path for part in self.parts() if 0 < part.batch < base]
 
-    def _publish(self, rows: DataFrame, batch: int, mode: str, check: Check | None = None) -> None:
+    def _newest_first(self, through: int | None = None, since: int = 0) -> Iterator[Part]:
+        """Markers are looked for only as far back as the caller reads on."""
+        names = map(_WRITTEN_FOLDER.fullmatch, files.matching(self.spark, f"{self.path}/batch=*"))
+        written = [Part(int(name["batch"]), name["mode"], name.string) for name in names if name]
+        seen = None
+        for part in sorted(written, key=lambda part: _turn(part.batch, part.mode), reverse=True):
+            is_wanted = since <= part.batch and (through is None or part.batch <= through)
+            if is_wanted and _turn(part.batch, part.mode) != seen and files.exists(self.spark, f"{part.path}/{MARKER}"):
+                seen = _turn(part.batch, part.mode)
+                yield part
+        if self.origin and since == 0:
+            yield Part(0, REPLACE, self.origin)
+
+    def _publish(self, batch: int, mode: str, write: Callable[[str], None], check: Check | None = None) -> None:
         if batch < 1:
             raise ValueError(f"batches are numbered from 1, not {batch}")
-        if self.has_reached(batch):
+        if self.has_reached(batch, mode):
             return
         folder = f"{self.path}/batch={batch:08d}.{mode}.{uuid.uuid4().hex}"
-        self._save(rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema]), folder)
+        write(folder)
         if check:
             check(self._load([folder]))
         files.touch(self.spark, f"{folder}/{MARKER}")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.save(folder, self.format)
+        as_declared(rows, self.schema).write.save(folder, self.format)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.load(folders, self.format, self.schema)
+    @cached_property
+    def _origin_rows(self) -> DataFrame:
+        return as_declared(self.spark.read.load(self.origin, self.origin_format or self.format), self.schema)
 
-    def _load_with_folder_columns(self, folders: list[str], columns: StructType) -> DataFrame:
-        """Like `_load`, where some of the columns come from the folders' names."""
+    def _read_parts(self, parts: list[Part]) -> DataFrame:
+        own = [part.path for part in parts if part.batch]
+        if len(own) == len(parts):
+            return self._load(own)
+        return self._origin_rows.union(self._load(own)) if own else self._origin_rows
+
+    def _load(self, folders: list[str], columns: StructType | None = None) -> DataFrame:
+        """Some of the columns may come from the folders' names."""
+        columns = columns or self.schema
         if not folders:
             return no_rows(self.spark, columns)
-        return self.spark.read.load(folders, self.format, columns, basePath=self.path).select(columns.names)
+        # The folders' names must not stand in for a column `batch` of the table's own.
+        base = {} if "batch" in self.schema.names else {"basePath": self.path}
+        return self.spark.read.load(folders, self.format, columns, **base).select(columns.names)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -143,7 +177,7 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame, batch: int, check: Check | None = None) -> None:
         """Publish `rows` in place of the partitions that they fall into."""
-        self._publish(rows, batch, "append", check)
+        self._publish(batch, APPEND, lambda folder: self._save(rows, folder), check)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         raise TypeError("a partitioned table is written in whole partitions; use replace_partitions")
@@ -162,10 +196,7 @@ class PartitionedTable(Table):
         return self._load(folders)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.save(folder, self.format, partitionBy=list(self.partition_by))
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self._load_with_folder_columns(folders, self.schema)
+        as_declared(rows, self.schema).write.save(folder, self.format, partitionBy=list(self.partition_by))
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -173,3 +204,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows, table.next_batch())
     return table.read()
+
+
+def _turn(batch: int, mode: str) -> tuple[int, bool]:
+    return batch, mode != REVISE

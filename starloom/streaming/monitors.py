@@ -25,7 +25,9 @@ from starloom.model import (
 )
 from starloom.operators.joins import missing_from
 from starloom.operators.picks import stack
+from starloom.sources.ranges import IDS_PER_RANGE
 from starloom.sources.scratch import pin
+from starloom.sources.tables import Table
 from starloom.streaming.job import INSERTS, STATE_CHANGES, StreamJob
 
 
@@ -34,9 +36,9 @@ class HourlyNetSales(StreamJob):
 
     SCHEMA = schema(hour_start=TIME, images=LONG, net_lines=LONG, net_units=LONG, net_amount=MONEY_SUM)
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {ORDER_ITEM: (*STATE_CHANGES, BEFORE_UPDATE)})
-        self._hours = self.table("hours", self.SCHEMA)
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = IDS_PER_RANGE):
+        super().__init__(spark, root, {ORDER_ITEM: (*STATE_CHANGES, BEFORE_UPDATE)}, ids_per_range)
+        self._hours = Table(spark, f"{root}/hours", self.SCHEMA)
 
     def apply(self, fresh: Mapping[Entity, DataFrame], batch: int) -> None:
         timed = fresh[ORDER_ITEM].where(F.col("last_modified").isNotNull())
@@ -52,15 +54,15 @@ class CustomerOrderTotals(StreamJob):
 
     SCHEMA = schema(customer_id=LONG, live_orders=LONG, live_amount=MONEY_SUM)
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {ORDER: STATE_CHANGES})
-        self._totals = self.table("totals", self.SCHEMA)
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = IDS_PER_RANGE):
+        super().__init__(spark, root, {ORDER: STATE_CHANGES}, ids_per_range)
+        self._totals = self.table("totals", self.SCHEMA, "customer_id")
 
     def apply(self, fresh: Mapping[Entity, DataFrame], batch: int) -> None:
-        before = pin(last_changes(self.earlier_for(ORDER, fresh[ORDER], ORDER.key, batch), ORDER))
+        before = pin(last_changes(self.earlier_for(ORDER, fresh[ORDER], batch), ORDER))
         after = last_changes(before.unionByName(fresh[ORDER]), ORDER)
-        totals = add_totals(self._totals.read(), live_order_movements(before, after), "customer_id")
-        self._totals.replace(totals.where(F.col("live_orders") > 0), batch)
+        moved, has_orders = pin(live_order_movements(before, after)), F.col("live_orders") > 0
+        self._totals.revise(moved, lambda totals: add_totals(totals, moved, "customer_id").where(has_orders), batch)
 
     def result(self) -> DataFrame:
         return self._totals.read()
@@ -83,18 +85,18 @@ class IncompleteOrders(StreamJob):
         item_total=MONEY_SUM,
     )
 
-    def __init__(self, spark: SparkSession, root: str, grace: timedelta = timedelta(hours=1)):
-        super().__init__(spark, root, {ORDER: INSERTS, ORDER_ITEM: INSERTS})
+    def __init__(
+        self, spark: SparkSession, root: str, grace: timedelta = timedelta(hours=1), ids_per_range: int = IDS_PER_RANGE
+    ):
+        super().__init__(spark, root, {ORDER: INSERTS, ORDER_ITEM: INSERTS}, ids_per_range)
         self._grace = grace
-        self._findings = self.table("findings", self.SCHEMA)
+        self._findings = self.table("findings", self.SCHEMA, "order_id")
 
     def apply(self, fresh: Mapping[Entity, DataFrame], batch: int) -> None:
         touched = stack(changes.select("order_id") for changes in fresh.values())
-        orders, items = (
-            stack([fresh[entity], self.earlier_for(entity, touched, "order_id", batch)]) for entity in self.follows
-        )
-        standing = missing_from(self._findings.read(), touched, ["order_id"])
-        self._findings.replace(standing.unionByName(incomplete_orders(orders, items, self._grace)), batch)
+        orders, items = (stack([fresh[entity], self.earlier_for(entity, touched, batch)]) for entity in self.follows)
+        found = incomplete_orders(orders, items, self._grace)
+        self._findings.revise(touched, lambda rows: missing_from(rows, touched, ["order_id"]).unionByName(found), batch)
 
     def result(self) -> DataFrame:
         return self._findings.read()

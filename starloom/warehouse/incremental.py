@@ -8,6 +8,7 @@ from starloom.changes.state import last_changes
 from starloom.changes.totals import add_totals, net_sales
 from starloom.functions.log import operation_is
 from starloom.model import DELETE, LONG, MONEY_SUM, Entity, schema
+from starloom.sources.ranges import IDS_PER_RANGE, RangedTable
 from starloom.sources.tables import Table
 
 
@@ -18,14 +19,14 @@ class Mirror:
     in any order or twice, and an older change never overwrites or revives anything.
     """
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity):
+    def __init__(self, spark: SparkSession, path: str, entity: Entity, ids_per_range: int = IDS_PER_RANGE):
         self._entity = entity
-        self._table = Table(spark, path, entity.change_schema)
+        self._table = RangedTable(spark, path, entity.change_schema, range_by=entity.key, ids_per_range=ids_per_range)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes, and publish the result."""
-        merged = last_changes(self._table.read().unionByName(changes), self._entity)
-        self._table.replace(merged, self._table.next_batch())
+        """Apply a batch of changes. Only the ranges of ids that it touches are read and published again."""
+        table = self._table
+        table.revise(changes, lambda rows: last_changes(rows.unionByName(changes), self._entity), table.next_batch())
 
     def read(self) -> DataFrame:
         """The rows that the source table has now."""

@@ -50,6 +50,12 @@ class Journal:
             raise BatchConflict(f"the label {label!r} was used for the job {owner!r}")
         return batch
 
+    def begin_first(self, label: str, job: str) -> int:
+        """`begin`, for a job that only makes sense before any other."""
+        if self.labels().get(1, label) != label:
+            raise BatchConflict(f"the job {job!r} needs a warehouse without batches")
+        return self.begin(label, job)
+
     def once(self, batch: int, step: str, work: Callable[[], object]) -> None:
         """Do a step unless it is recorded as done, and record it."""
         if not self.has(batch, step):

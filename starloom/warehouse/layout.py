@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from starloom.model import (
     Star,
     schema,
 )
+from starloom.sources.ranges import IDS_PER_RANGE, RangedTable
 from starloom.sources.tables import PartitionedTable, Table
 from starloom.warehouse.journal import Journal
 
@@ -43,13 +45,17 @@ class WarehouseConfig:
     """Where a warehouse lies.
 
     Tables are at `<root>/<area>/<table>`, unless `locations` has a path for `<area>/<table>`.
-    `origins` names, per core table, an existing table to continue from.
+    `origins` names, per core table, an existing table to continue from, in `origin_format` if that differs.
+    The fact is partitioned into ranges of `ids_per_range` orders, and each dimension into as many of its ids. That
+    number is a power of two and cannot be changed later; choose it so that the fact has some thousand ranges at most.
     """
 
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
     origins: Mapping[str, str] = field(default_factory=dict)
     format: str = "parquet"
+    origin_format: str | None = None
+    ids_per_range: int = IDS_PER_RANGE
 
     def __post_init__(self):
         unknown = set(self.origins) - {FACT_TABLE, *map(dimension_table, DIMENSIONS)}
@@ -72,12 +78,12 @@ class Warehouse:
         """The transactions that staging has taken from a feed, and that may thus be purged."""
         return self._table("consumed", entity.name, CONSUMED_SCHEMA)
 
-    def dimension(self, entity: Entity) -> Table:
-        return self._table("core", dimension_table(entity), entity.dimension_schema)
+    def dimension(self, entity: Entity) -> RangedTable:
+        return self._dimensions[entity]
 
-    @property
-    def fact(self) -> Table:
-        return self._table("core", FACT_TABLE, FACT_SCHEMA)
+    @cached_property
+    def fact(self) -> RangedTable:
+        return self._core_table(FACT_TABLE, FACT_SCHEMA, "order_id", "factkey", ("order_id", "order_item_id"))
 
     @property
     def calendar(self) -> Table:
@@ -105,5 +111,25 @@ class Warehouse:
         return self.config.locations.get(f"{area}/{name}", f"{self.config.root}/{area}/{name}")
 
     def _table(self, area: str, name: str, columns: StructType) -> Table:
-        origin = self.config.origins.get(name)
-        return Table(self.spark, self.location(area, name), columns, origin, self.config.format)
+        return Table(self.spark, self.location(area, name), columns, format=self.config.format)
+
+    @cached_property
+    def _dimensions(self) -> dict[Entity, RangedTable]:
+        return {
+            each: self._core_table(dimension_table(each), each.dimension_schema, each.key, "dimkey", ("dimkey",))
+            for each in DIMENSIONS
+        }
+
+    def _core_table(self, name: str, columns: StructType, key: str, serial: str, order: tuple[str, ...]) -> RangedTable:
+        return RangedTable(
+            self.spark,
+            self.location("core", name),
+            columns,
+            self.config.origins.get(name),
+            self.config.format,
+            self.config.origin_format,
+            range_by=key,
+            ids_per_range=self.config.ids_per_range,
+            serial=serial,
+            sort_by=order,
+        )

@@ -2,27 +2,31 @@
 
 Each is a batch of its own, under the caller's label. It works from the star as the batch before left it,
 so running a label again gives the same result, and readers see its tables only once all are published.
+Of the fact, only the ranges of orders in which something changes are written.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.changes.state import first_inserts
 from starloom.facts import late_versions
-from starloom.facts.corrections import deduplicated
-from starloom.facts.late_items import missing_rows
+from starloom.facts.corrections import corrected_fact, deduplicated
+from starloom.facts.late_items import filled_placeholders, missing_rows
 from starloom.history import integrity
 from starloom.history.current import resynced
 from starloom.history.customers import erase_deleted, placeholders
-from starloom.model import CUSTOMER, ORDER, ORDER_ITEM, Entity, Star
-from starloom.operators.joins import except_keys, found_in
+from starloom.history.versions import add_versions, close_deleted, deletions, is_open, new_versions
+from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, ORDER, ORDER_ITEM, Entity, Star
+from starloom.operators.joins import except_keys, found_in, missing_from
 from starloom.operators.picks import stack
+from starloom.session import side_by_side
 from starloom.sources.scratch import pin, write_out
 from starloom.warehouse.layout import Warehouse
-from starloom.warehouse.loads import append_fact
+from starloom.warehouse.loads import load_calendar
 
 
 def repair_dimension(warehouse: Warehouse, entity: Entity, label: str) -> DataFrame:
@@ -30,9 +34,9 @@ def repair_dimension(warehouse: Warehouse, entity: Entity, label: str) -> DataFr
     with _batch(warehouse, label, f"repair-{entity.name}") as (batch, star):
         plan = pin(integrity.plan_repair(star.dimension(entity), entity))
         # The fact goes first: its new keys are valid in the old dimension too, but not the other way.
-        if not integrity.merged_keys(plan, entity).isEmpty():
-            warehouse.fact.replace(integrity.repointed_fact(star.fact, plan, entity), batch)
-        _publish_versions(warehouse, entity, integrity.repaired_versions(plan, entity), batch)
+        moved = found_in(star.fact, integrity.merged_keys(plan, entity), [entity.fact_key])
+        warehouse.fact.revise(moved, lambda rows: integrity.repointed_fact(rows, plan, entity), batch)
+        warehouse.dimension(entity).replace(integrity.repaired_versions(plan, entity), batch)
     return integrity.repair_report(star.fact, plan, entity)
 
 
@@ -41,7 +45,7 @@ def resync_dimension(
 ) -> DataFrame:
     """Bring a dimension up to a full extract of its source table. Returns the published dimension."""
     with _batch(warehouse, label, f"resync-{entity.name}") as (batch, star):
-        _publish_versions(warehouse, entity, resynced(star.dimension(entity), extract, entity, taken_at), batch)
+        warehouse.dimension(entity).replace(resynced(star.dimension(entity), extract, entity, taken_at), batch)
     return warehouse.dimension(entity).read(batch)
 
 
@@ -51,8 +55,7 @@ def infer_customers(
     """Add versions without attributes for orders that precede their customer. Returns those placeholders."""
     with _batch(warehouse, label, "infer") as (batch, star):
         added = placeholders(star.customer, customer_changes, order_changes)
-        if not added.isEmpty():
-            _publish_versions(warehouse, CUSTOMER, stack([star.customer, added]), batch)
+        warehouse.dimension(CUSTOMER).revise(added, lambda versions: stack([versions, added]), batch)
     return added
 
 
@@ -63,29 +66,62 @@ def erase_customers(warehouse: Warehouse, customer_changes: DataFrame, label: st
     """
     with _batch(warehouse, label, "erase") as (batch, star):
         blanked = erase_deleted(star.customer, customer_changes)
-        _publish_versions(warehouse, CUSTOMER, blanked, batch)
+        warehouse.dimension(CUSTOMER).replace(blanked, batch)
     return blanked
 
 
 def append_late_items(warehouse: Warehouse, order_changes: DataFrame, item_changes: DataFrame, label: str) -> DataFrame:
-    """Append the inserted items that the fact lacks although it has their order. Returns the appended rows."""
+    """Append the inserted items that the fact lacks although it has their order. Returns the appended rows.
+
+    An order that had no item loses the row that stood for it.
+    """
     with _batch(warehouse, label, "backfill") as (batch, star):
         unloaded = except_keys(first_inserts(item_changes, ORDER_ITEM), star.fact, ["order_item_id"])
         items = pin(found_in(unloaded, star.fact, ["order_id"]))
         orders = pin(first_inserts(found_in(order_changes, items, ["order_id"]), ORDER))
-        append_fact(warehouse.fact, missing_rows(star, orders, items), batch)
+        retired = pin(filled_placeholders(star.fact, items))
+        warehouse.fact.revise(retired, lambda rows: missing_from(rows, retired, late_versions.ROW_IDENTITY), batch)
+        warehouse.fact.append_numbered(missing_rows(star, orders, items), batch)
     return warehouse.fact.read_batch(batch)
 
 
 def refresh_keys(warehouse: Warehouse, order_changes: DataFrame, item_changes: DataFrame, label: str) -> DataFrame:
-    """Give the stored rows of these orders the versions that arrived after them. Returns the keys that moved."""
+    """Give all stored rows the versions that arrived after them. Returns the keys that moved."""
     with _batch(warehouse, label, "rekey") as (batch, star):
         outdated = write_out(late_versions.outdated_keys(star, order_changes, item_changes), "outdated-keys")
-        if not outdated.isEmpty():
-            warehouse.fact.replace(late_versions.with_due_keys(star.fact, outdated), batch)
+        warehouse.fact.revise(outdated, lambda rows: late_versions.with_due_keys(rows, outdated), batch)
     return late_versions.key_moves(outdated)
 
 
+def apply_corrections(warehouse: Warehouse, changes: Mapping[Entity, DataFrame], label: str) -> None:
+    """Make the star follow every insert, update and delete, where a load only adds.
+
+    The dimensions are loaded, the fact is corrected against them, and only then are the versions of deleted rows
+    closed. Applying the same changes again, under any label, alters no row.
+    """
+    with _batch(warehouse, label, "correct") as (batch, star):
+
+        def load(entity: Entity) -> DataFrame:
+            table, stored = warehouse.dimension(entity), star.dimension(entity)
+            added = new_versions(stored, changes[entity], entity, after=table.highest(batch - 1))
+            deleted = pin(deletions(changes[entity], entity))
+            touched = stack([added, found_in(stored.where(is_open()), deleted, [entity.key])])
+            table.revise(touched, lambda rows: close_deleted(add_versions(rows, added, entity), deleted, entity), batch)
+            return pin(add_versions(stored, added, entity))
+
+        load_calendar(warehouse.calendar, batch)
+        loaded = Star(star.fact, *side_by_side(warehouse.spark, load, DIMENSIONS))
+        corrected = corrected_fact(loaded, changes[ORDER], changes[ORDER_ITEM]).select(FACT_SCHEMA.names)
+        survivors = corrected.where(F.col("factkey").isNotNull())
+        # An item can move to another order, so both the rows that go and those that come mark their ranges.
+        balance = stack([star.fact.withColumn("sign", F.lit(-1)), survivors.withColumn("sign", F.lit(1))])
+        differing = balance.groupBy(FACT_SCHEMA.names).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+        amended = write_out(differing.select("order_id").distinct(), "amended-orders")
+        restated = found_in(survivors, amended, ["order_id"])
+        warehouse.fact.revise(amended, lambda rows: stack([missing_from(rows, amended, ["order_id"]), restated]), batch)
+        warehouse.fact.append_numbered(corrected.where(F.col("factkey").isNull()), batch)
+
+
 def deduplicate_fact(warehouse: Warehouse, label: str) -> DataFrame:
     """Restore one row per order item, and unique keys. Returns the rows with what was removed for each."""
     with _batch(warehouse, label, "deduplicate") as (batch, star):
@@ -95,9 +131,9 @@ def deduplicate_fact(warehouse: Warehouse, label: str) -> DataFrame:
 
 
 def compact_fact(warehouse: Warehouse, label: str) -> None:
-    """Rewrite the fact's many appended batches as one, in the order of the ids that loads look up."""
+    """Rewrite the fact's many appended batches as one."""
     with _batch(warehouse, label, "compact") as (batch, star):
-        warehouse.fact.replace(star.fact.orderBy("order_id", "order_item_id"), batch)
+        warehouse.fact.replace(star.fact, batch)
 
 
 @contextmanager
@@ -105,7 +141,3 @@ def _batch(warehouse: Warehouse, label: str, job: str) -> Iterator[tuple[int, St
     batch = warehouse.journal.begin(label, job)
     yield batch, warehouse.star(batch - 1)
     warehouse.journal.finish(batch)
-
-
-def _publish_versions(warehouse: Warehouse, entity: Entity, versions: DataFrame, batch: int) -> None:
-    warehouse.dimension(entity).replace(versions.orderBy("dimkey"), batch)

@@ -9,6 +9,15 @@ from starloom.sources.folder import DataFolder
 from starloom.warehouse.layout import Warehouse, WarehouseConfig
 from tests.dirty_data import dirty_tables, write_tables
 
+# The tests read only the starts of jobs and plans from the event log. These would make up most of it.
+UNUSED_EVENTS = [
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,6 +29,12 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNUSED_EVENTS),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone whose clocks change, since no result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",

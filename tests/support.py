@@ -1,6 +1,9 @@
 """Helpers that the tests share."""
 
+import json
 import os
+import time
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -87,7 +90,12 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The result has the statement's column names, types and rows. Fact keys that it leaves out are unique."""
     expected = open_in_duckdb(folder).sql(statement)
-    if "factkey" in result.columns and "factkey" not in expected.columns:
+    if "kept_factkey" in expected.columns:
+        [stored] = open_in_duckdb(folder).sql("SELECT coalesce(max(factkey), 0) FROM stored_fact").fetchone()
+        assert_unique_keys(result.where(F.col("factkey") > stored), "factkey")
+        kept = F.when(F.col("factkey") <= stored, F.col("factkey"))
+        result = result.withColumn("factkey", kept).withColumnRenamed("factkey", "kept_factkey")
+    elif "factkey" in result.columns and "factkey" not in expected.columns:
         assert_unique_keys(result, "factkey")
         result = result.drop("factkey")
     types = [str(kind).lower().replace(" ", "") for kind in expected.types]
@@ -105,6 +113,43 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded(spark: SparkSession) -> Iterator[list[dict]]:
+    """The events of the jobs and plans that the enclosed code starts, in its own threads and streams too.
+
+    The list is filled from the session's event log when the block ends.
+    """
+    context, tag, events = spark.sparkContext, uuid.uuid4().hex, []
+    [log] = Path(context.getConf().get("spark.eventLog.dir")).glob("local-*")
+    begin = log.stat().st_size
+    context.addJobTag(tag)
+    try:
+        yield events
+    finally:
+        context.removeJobTag(tag)
+    # The log is written in order, so all is in it once a last job is.
+    context.setJobDescription(end := uuid.uuid4().hex)
+    spark.range(1, numPartitions=1).collect()
+    context.setJobDescription(None)
+    with log.open("rb") as lines:
+        lines.seek(begin)
+        line, deadline = b"", time.monotonic() + 120
+        while end.encode() not in line:
+            assert time.monotonic() < deadline, "the event log is incomplete"
+            line = (b"" if line.endswith(b"\n") else line) + lines.readline()
+            if not line.endswith(b"\n"):
+                time.sleep(0.05)
+            elif tag.encode() in line and (b"ExecutionStart" in line[:100] or b"JobStart" in line[:100]):
+                events.append(json.loads(line))
+
+
+def assert_no_cross_join(events: list[dict]) -> None:
+    plans = [event["physicalPlanDescription"] for event in events if "physicalPlanDescription" in event]
+    assert plans
+    for plan in plans:
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, "a plan has a cross join"
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of their last stage produces."""
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())

@@ -1,10 +1,12 @@
 """The command line and its configuration file."""
 
+from datetime import date, datetime
+
 import pytest
 
 from starloom.cli import main
 from starloom.config import ConfigError, read_config
-from starloom.model import CUSTOMER, DELETE, ORDER_ITEM
+from starloom.model import CUSTOMER, DELETE, ORDER, ORDER_ITEM, PRODUCT
 from tests.dirty_data import write_tables
 from tests.shop import ALL_SALES, BOTH_DAYS, MONDAYS_SALES, item, sales
 from tests.support import assert_same_rows, change, july
@@ -21,7 +23,18 @@ def config_file(tmp_path):
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("starloom.cli.start_session", lambda settings: spark)
+    applied = {}
+
+    def start_session(settings):
+        applied.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return spark
+
+    monkeypatch.setattr("starloom.cli.start_session", start_session)
+    yield
+    for name in applied:
+        spark.conf.unset(name)
 
 
 def test_two_days_of_loads_and_upkeep(spark, warehouse, config_file, tmp_path, capsys):
@@ -39,6 +52,8 @@ def test_two_days_of_loads_and_upkeep(spark, warehouse, config_file, tmp_path, c
     assert "batch 1: monday, unfinished" in run("status")
     with pytest.raises(SystemExit):
         run("load", "tuesday")
+    run("dimension", "monday", "product")
+    assert warehouse.dimension(PRODUCT).exists() and not warehouse.dimension(CUSTOMER).exists()
     run("load", "monday")
     assert_same_rows(sales(warehouse.star()), MONDAYS_SALES)
     run("load", "tuesday")
@@ -57,6 +72,18 @@ def test_two_days_of_loads_and_upkeep(spark, warehouse, config_file, tmp_path, c
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")).where("grain = 'all'").select("amount"), [(50,)])
 
 
+def test_the_calendar_and_the_open_end_are_configured_and_a_cancelled_order_goes(spark, warehouse, config_file, tmp_path):
+    tables = {entity.feed: rows for entity, rows in BOTH_DAYS.items()}
+    feeds = write_tables(tmp_path / "feeds", tables | {ORDER.feed: [*BOTH_DAYS[ORDER], change(30, DELETE, 12)]})
+    calendar = "[calendar]\nfirst_day = 2024-07-02\nlast_day = 2024-07-03\nopen_end = 9999-12-31"
+    config = config_file(f'feeds = "{feeds}"\n[warehouse]\nroot = "{warehouse.config.root}"\n{calendar}')
+    main(["--config", config, "load", "all"])
+    main(["--config", config, "correct", "cancellations"])
+    assert_same_rows(warehouse.calendar.read().select("date"), [(date(2024, 7, 2),), (date(2024, 7, 3),)])
+    assert_same_rows(warehouse.star().fact.select("order_id", "datekey").distinct(), [(10, None), (11, "20240702")])
+    assert_same_rows(warehouse.star().supplier.select("end_date").distinct(), [(datetime(9999, 12, 31),)])
+
+
 def test_jobs_are_listed_and_run_by_name(dirty, capsys):
     main(["jobs"])
     assert "feeds.daily_balance" in capsys.readouterr().out
@@ -73,6 +100,9 @@ def test_jobs_are_listed_and_run_by_name(dirty, capsys):
         ('[warehouse]\nroot = "unused"\norigins = {fact = "x"}', ["status"], "unknown tables: fact"),
         ('feeds = "x"\n[database]\nurl = "y"', ["status"], "not both"),
         ("", ["load", "../monday"], "label"),
+        ("[calendar]\nfirst_day = 2040-01-01", ["status"], "first_day"),
+        ('[warehouse]\nroot = "unused"', ["adopt"], "no [legacy]"),
+        ('[warehouse]\nroot = "unused"', ["dimension", "monday", "product"], "stage 'monday'"),
     ],
 )
 def test_mistakes_end_with_a_message(config_file, capsys, text, arguments, complaint):

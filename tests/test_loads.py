@@ -10,7 +10,7 @@ from starloom.plans.common import stored_warehouse
 from starloom.warehouse.inventory import table_counts
 from starloom.warehouse.journal import BatchConflict
 from starloom.warehouse.layout import Warehouse, WarehouseConfig
-from starloom.warehouse.loads import STAGING, append_fact, load_dimension, run_load
+from starloom.warehouse.loads import STAGING, load_dimension, run_load
 from tests.shop import ALL_SALES, BOTH_DAYS, MONDAY, MONDAYS_SALES, sales
 from tests.support import (
     assert_same_rows,
@@ -74,10 +74,10 @@ def test_fact_keys_rise_from_batch_to_batch_even_past_an_empty_one(dirty):
     table = stored_warehouse(dirty).fact
     for batch, rows in enumerate([dirty.fact(), dirty.fact().limit(0), dirty.fact()], start=1):
         highest = highest_key(table.read(), "factkey")
-        append_fact(table, rows.repartition(3), batch)
+        table.append_numbered(rows.repartition(3), batch)
         assert_unique_keys(table.read_batch(batch), "factkey", above=highest)
     assert table.read().count() == 3 * dirty.fact().count()
-    assert dirty.spark.read.parquet(table.parts()[-1].path).schema == FACT_SCHEMA
+    assert dirty.spark.read.parquet(*table.read_batch(3).inputFiles()).schema == FACT_SCHEMA
 
 
 def test_a_load_that_is_stopped_at_every_step_loses_and_doubles_nothing(spark, warehouse, caplog):

@@ -70,3 +70,11 @@ def test_a_restart_after_the_purge_does_not_empty_the_staged_batch(warehouse):
     stage(warehouse, 1, 4, 5)
     stage(warehouse, 1)
     assert positions_in(warehouse.staging(CUSTOMER)) == [4, 5]
+
+
+@pytest.mark.parametrize("first_file_stays", [True, False])
+def test_a_transaction_that_is_delivered_over_two_loads_is_staged_whole_and_once(spark, warehouse, first_file_stays):
+    first, second = change(4, INSERT, 1, command=2), change(4, INSERT, 2, command=1)
+    for batch, rows in enumerate([[first], [first] * first_file_stays + [second], [first, second]], start=1):
+        stage_feeds(warehouse, feed_reader(spark, {CUSTOMER: rows}), batch, net_per_row, [CUSTOMER])
+    assert_same_rows(warehouse.staging(CUSTOMER).read_history().select("customer_id"), [(1,), (2,)])

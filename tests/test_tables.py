@@ -83,6 +83,14 @@ def test_origin_is_read_in_place_and_never_written(spark, tmp_path):
     assert str(origin) not in table.superseded(through=2)
 
 
+def test_origin_has_its_own_format_and_types(spark, tmp_path):
+    spark.sql("SELECT '7' AS Number, 'ignored' AS extra").write.json(str(tmp_path / "origin"))
+    table = Table(spark, str(tmp_path / "table"), NUMBERS, str(tmp_path / "origin"), origin_format="json")
+    table.append(numbers(spark, 2), 1)
+    assert table.read().dtypes == [("number", "int")]
+    assert_same_rows(table.read(), [(7,), (2,)])
+
+
 def test_replacing_a_day_replaces_it_on_every_route_and_leaves_other_days(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "table"), BY_DAY, partition_by=("route", "day"))
     table.replace_partitions(frame(spark, BY_DAY, [(1, "a", "01"), (2, "b", "01"), (3, "a", "02")]), 1)

@@ -1,21 +1,34 @@
 """Jobs that amend the stored star: what they publish, and that doing them again changes nothing."""
 
+from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.facts.corrections import corrected_lines
-from starloom.facts.late_versions import outdated_keys
+from starloom.facts.late_versions import outdated_keys, stale_product_keys
 from starloom.history.customers import PERSONAL_COLUMNS
 from starloom.history.integrity import version_faults
-from starloom.model import CUSTOMER, FACT_SCHEMA, ORDER, ORDER_ITEM
+from starloom.model import AFTER_UPDATE, CUSTOMER, DELETE, ENTITIES, FACT_SCHEMA, ORDER, ORDER_ITEM, PRODUCT, SUPPLIER
 from starloom.plans.common import stored_warehouse
 from starloom.plans.history import EXTRACTED_AT
+from starloom.reports.sales import calendar_rollup
 from starloom.warehouse import upkeep
 from starloom.warehouse.inventory import superseded_folders
 from starloom.warehouse.layout import Warehouse
-from tests.support import assert_same_rows, assert_unique_keys, crash_before_marking
+from starloom.warehouse.loads import load_dimensions, run_load
+from tests.shop import ALL_SALES, BOTH_DAYS, item, order, sales
+from tests.support import (
+    assert_same_rows,
+    assert_unique_keys,
+    change,
+    changes_of,
+    crash_before_marking,
+    feed_reader,
+    july,
+)
 
 
 @pytest.fixture
@@ -23,6 +36,18 @@ def stored(dirty) -> Warehouse:
     return stored_warehouse(dirty)
 
 
+@pytest.fixture
+def shop(spark, warehouse) -> Warehouse:
+    """The shop's two days, with a range for each id."""
+    shop = Warehouse(spark, replace(warehouse.config, ids_per_range=1))
+    run_load(shop, feed_reader(spark, BOTH_DAYS), "both-days")
+    return shop
+
+
+def files_of_order(warehouse: Warehouse, order_id: int) -> set[str]:
+    return {file for file in warehouse.star().fact.inputFiles() if f"range_of_1={order_id}/" in file}
+
+
 def rows_with_a_customer(fact, customers) -> int:
     return fact.join(customers, F.col("customerkey") == F.col("dimkey")).count()
 
@@ -91,3 +116,74 @@ def test_applying_the_corrections_to_the_corrected_lines_changes_nothing(dirty):
     feeds = dirty.changes(ORDER), dirty.changes(ORDER_ITEM)
     once = corrected_lines(dirty.fact(), *feeds)
     assert_same_rows(corrected_lines(once.withColumnRenamed("stored_factkey", "factkey"), *feeds), once)
+
+
+def test_rows_whose_inserts_are_gone_get_late_versions_but_never_earlier_ones(spark, shop):
+    late = {
+        CUSTOMER: [change(20, AFTER_UPDATE, 1, july(1, 12), city="Molde")],
+        PRODUCT: [change(21, AFTER_UPDATE, 1, july(4), supplierid=1)],
+        SUPPLIER: [change(22, AFTER_UPDATE, 1, july(4), companyname="Far North")],
+    }
+    sold = {ORDER: [order(15, 13, july(5, 9), customer=1, total=5)], ORDER_ITEM: [item(15, 130, 13, quantity=1)]}
+    late[CUSTOMER].append(change(23, AFTER_UPDATE, 1, july(4), city="Bodø"))
+    run_load(shop, feed_reader(spark, sold), "friday")
+    run_load(shop, feed_reader(spark, late), "late")
+    untouched, purged = files_of_order(shop, 11), [changes_of(spark, entity, []) for entity in (ORDER, ORDER_ITEM)]
+
+    moves = upkeep.refresh_keys(shop, *purged, "once")
+    assert_same_rows(moves.select("order_id", "dimension"), [(13, "customer"), (13, "product"), (13, "supplier")])
+    assert_same_rows(sales(shop.star()), [*ALL_SALES, (13, 130, 5, "Bodø", "Far North")])
+    assert untouched and files_of_order(shop, 11) == untouched
+    assert upkeep.refresh_keys(shop, *purged, "twice").isEmpty()
+
+
+def test_no_row_that_is_known_to_be_stale_keeps_its_product_key(dirty, stored):
+    load_dimensions(stored, dirty.all_changes(), stored.journal.begin("dimensions"))
+    stored.journal.finish(1)
+    moves = upkeep.refresh_keys(stored, dirty.changes(ORDER), dirty.changes(ORDER_ITEM), "refresh")
+    # No version is in force on the calendar's last day, which is the open end.
+    star = dirty.star()._replace(fact=dirty.fact().where("datekey < '20301230'"))
+    stale = stale_product_keys(star, dirty.changes(PRODUCT))
+    assert not stale.isEmpty()
+    assert stale.join(moves.where("dimension = 'product'"), ["factkey", "order_id"], "left_anti").isEmpty()
+
+
+def test_a_late_item_takes_the_place_of_its_orders_row_without_an_item(spark, shop):
+    untouched = files_of_order(shop, 10)
+    feeds = changes_of(spark, ORDER, []), changes_of(spark, ORDER_ITEM, [item(20, 120, 12, quantity=1)])
+    with crash_before_marking("batch=00000002.append"):
+        upkeep.append_late_items(shop, *feeds, "backfill")
+    assert_same_rows(sales(shop.star()), ALL_SALES)
+    upkeep.append_late_items(shop, *feeds, "backfill")
+    assert_same_rows(sales(shop.star()), [*ALL_SALES[:-1], (12, 120, 5, None, "South")])
+    assert files_of_order(shop, 10) == untouched
+
+
+def test_corrections_reach_the_reports_close_deleted_versions_and_count_once(spark, shop):
+    later = {
+        CUSTOMER: [change(20, DELETE, 1, july(2, 9), cdc_commit_time=july(8))],
+        ORDER: [change(21, DELETE, 11)],
+        ORDER_ITEM: [change(22, AFTER_UPDATE, 101, orderid=12, productid=1, unitprice=Decimal(4), quantity=2)],
+    }
+    changes = {each: changes_of(spark, each, BOTH_DAYS[each] + later.get(each, [])) for each in ENTITIES}
+    keys = shop.star().fact.where("order_id = 10").select("order_item_id", "factkey").collect()
+    with crash_before_marking("core/factorderitem"):
+        upkeep.apply_corrections(shop, changes, "once")
+    assert_same_rows(sales(shop.star()), ALL_SALES)
+
+    upkeep.apply_corrections(shop, changes, "once")
+    star = shop.star()
+    assert_same_rows(sales(star), [(10, 100, 5, "Oslo", "North"), (12, 101, 8, None, "North")])
+    assert_same_rows(star.fact.select("order_item_id", "factkey"), keys)
+    assert_same_rows(calendar_rollup(star.fact).where("grain = 'all'").select("amount"), [(13,)])
+    assert_same_rows(star.customer.select("dimkey", "end_date"), [(1, july(2, 9)), (2, july(8))])
+
+    upkeep.apply_corrections(shop, changes, "twice")
+    assert [set(table.inputFiles()) for table in shop.star()] == [set(table.inputFiles()) for table in star]
+
+
+def test_correcting_dirty_tables_again_changes_nothing(dirty, stored):
+    for label in ("once", "twice"):
+        upkeep.apply_corrections(stored, dirty.all_changes(), label)
+    for once, twice in zip(stored.star(1), stored.star(2)):
+        assert_same_rows(twice, once)
