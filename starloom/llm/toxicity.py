@@ -95,9 +95,9 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 100_000,
     max_terms: int = 100_000,
-    prior_texts: float = 5.0,
+    prior_texts: float = 10.0,
     min_log_odds: float = 1.5,
-    token_cost: float = 0.03,
+    token_cost: float = 0.01,
     max_expected: float = 0.1,
 ) -> ToxicityModel:
     """Fit a model on at most `max_examples` of `labels` (doc_id, label; 1 is toxic).
