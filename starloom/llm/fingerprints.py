@@ -46,7 +46,7 @@ def spot_signatures(text: Column, anchors: Sequence[str] = COMMON_WORDS, chain:
         def signature(place: Column, rank: Column) -> Column:
             follows_anchor = (rank == 0) | (F.get(content, rank - 1) != place - 1) | has_no_anchor
             links = [F.get(words, F.get(content, rank + link * distance)) for link in range(chain)]
-            return F.when(follows_anchor, F.xxhash64(F.get(words, place - 1), *links))
+            return F.when(follows_anchor, F.xxhash64(F.coalesce(F.get(words, place - 1), F.lit("")), *links))
 
         only_anchors = (F.size(content) == 0) & (F.size(words) > 0)
         return F.when(only_anchors, F.array(F.xxhash64(words))).otherwise(F.transform(content, signature))
