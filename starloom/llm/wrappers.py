@@ -11,6 +11,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import xxhash
 
@@ -21,9 +22,12 @@ _EDGE_SIBLINGS = 2
 _TEXTS_PER_SLOT = 6
 _MAX_SLOTS = 500
 # Inside an article element, a text must be on so many pages to be template. Fewer may be copies of one article.
-_MIN_PAGES_IN_ARTICLE = 5
+_MIN_PAGES_IN_ARTICLE = 3
+_MAX_TEMPLATE_SHARE = 0.5
 _MAX_LINKED_SHARE = 0.7
+_CONSTANT = -1.0
 _PROSE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p li td".split())
+_INLAID_TAGS = frozenset("blockquote dd dl figure li ol ul".split())
 _CONTENT_LABEL = re.compile("article|content|entry|main|post|story")
 
 
@@ -130,7 +134,8 @@ def main_blocks(page: Node, template: Slot | None) -> list[str]:
     weights = {block: float(block.size - block.linked) for block in _unlinked_blocks(page)}
     if template:
         outline = Slot.of(page)
-        _apply_template(template, outline, match_trees(template, outline)[1], weights, 2)
+        _apply_template(template, outline, match_trees(template, outline)[1], weights, False)
+        weights = {block: weight for block, weight in weights.items() if weight != _CONSTANT}
     chosen = {block for node in _region(page, weights) for block in node.blocks() if block in weights}
     if not chosen:
         return main_blocks(page, None) if template else []
@@ -174,33 +179,53 @@ def _unlinked_blocks(node: Node) -> Iterator[Node]:
             yield from [child] if child.text else _unlinked_blocks(child)
 
 
-def _apply_template(slot: Slot, outline: Slot, matching: Matching, weights: dict[Node, float], min_pages: int) -> None:
-    """Remove the page's constant blocks from `weights`, and weigh the others by what their slot usually holds."""
-    if outline.nodes[0].tag == "article":
-        min_pages = _MIN_PAGES_IN_ARTICLE
+def _apply_template(slot: Slot, outline: Slot, matching: Matching, weights: dict[Node, float], in_article: bool) -> None:
+    """Mark the page's constant blocks in `weights`, and weigh the others by what their slot usually holds.
+
+    An article that is mostly constant is a near copy of its neighbours rather than template, and stays whole.
+    """
     for node in outline.nodes:
         if node in weights:
-            if slot.texts and slot.texts.get(_text_hash(node), 0) >= min_pages:
-                del weights[node]
-            else:
-                weights[node] = slot.chars / slot.count
+            pages = slot.texts.get(_text_hash(node), 0) if slot.texts else 0
+            is_constant = pages >= _MIN_PAGES_IN_ARTICLE and node.tag != "h1" if in_article else pages > 0
+            weights[node] = _CONSTANT if is_constant else slot.chars / slot.count
+    is_article = outline.nodes[0].tag == "article"
     for own, theirs, below in matching:
-        _apply_template(slot.children[own], outline.children[theirs], below, weights, min_pages)
+        _apply_template(slot.children[own], outline.children[theirs], below, weights, in_article or is_article)
+    if is_article:
+        constant = [block for node in outline.nodes for block in node.blocks() if weights.get(block) == _CONSTANT]
+        if sum(block.size for block in constant) > _MAX_TEMPLATE_SHARE * _usual_size(slot):
+            weights.update({block: float(block.size) for block in constant})
+
+
+def _usual_size(slot: Slot) -> float:
+    return sum(part.chars for part in slot.walk()) / slot.count
 
 
 def _region(page: Node, weights: dict[Node, float]) -> list[Node]:
-    """The element with the most weight right inside it, widened to its article or to its like-named siblings."""
+    """The element with the most weight right inside it, widened to its article or to its like-named siblings.
+
+    Like-named children pass half their weight on. Following the headline, or a name that says so, counts extra.
+    """
+    lead = next((after for before, after in pairwise(weights) if before.tag == "h1"), None)
     best_score, best_path = 0.0, [page]
 
     def visit(path: list[Node]) -> float:
         nonlocal best_score, best_path
-        node = path[-1]
-        weight = sum(weights.get(child, 0) if child.text else visit([*path, child]) / 2 for child in node.children)
-        has_headline = any(child.tag == "h1" and child in weights for child in node.children)
-        score = weight * (1 + has_headline + bool(_CONTENT_LABEL.search(node.label)) / 2 + 2 * (node.tag == "article"))
+        node, own, nested = path[-1], 0.0, Counter()
+        for child in node.children:
+            if child.text or child.tag in _INLAID_TAGS:
+                own += weights.get(child, 0) if child.text else visit([*path, child])
+            else:
+                nested[child.label] += visit([*path, child]) / 2
+        if node.tag == "article":
+            score = 4 * sum(weights.get(block, 0) for block in node.blocks())
+        else:
+            bonus = (lead in node.children) + bool(_CONTENT_LABEL.search(node.label)) / 2
+            score = (own + max(nested.values(), default=0)) * (1 + bonus)
         if score > best_score:
             best_score, best_path = score, path
-        return weight * (2 if node.tag in ("blockquote", "dl", "li", "ol", "tr", "ul") else 1)
+        return own
 
     visit([page])
     articles = [node for node in best_path if node.tag == "article"]
