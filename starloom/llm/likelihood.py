@@ -6,7 +6,7 @@ the corpus-wide sums back. From these a block builds the part of the backoff aut
 and traverses it. Nothing is pruned or sampled, and the commonest word costs a shard one entry per block.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -19,16 +19,19 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import bounds_of, mix, run_bounds
 from starloom.llm.backoff import END, Automaton, Grams, Spectrum, Statistics
-from starloom.llm.tasks import Columns, fold_pieces, map_groups, save, whole_text
+from starloom.llm.tasks import Columns, fold_pieces, map_groups, pin_by, save, whole_text
 from starloom.llm.words import Words
 from starloom.operators.picks import stack
+from starloom.sources.tables import no_rows
 
 _BLOCKS = "block long, doc_ids array<long>, trains array<boolean>, tokens long, train_tokens long, packed binary"
 _REQUESTS = "shard long, block long, packed binary"
-_ANSWERS = "shard long, block long, packed binary, spectrum array<long>"
+_ANSWERS = "order long, shard long, block long, packed binary, spectrum array<long>"
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -52,27 +55,25 @@ def score_likelihood(
     if order < 1:
         raise ValueError("the order must be at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)).alias("trains"), whole_text())
-    blocks = save(fold_pieces(texts, _make_blocks, _BLOCKS, block_bytes), "blocks")
+    # Sorted, so that a task that is run again makes the same blocks.
+    blocks = pin_by(fold_pieces(texts.sortWithinPartitions(texts.columns), _make_blocks, _BLOCKS, block_bytes), "block")
     tokens, train_tokens = (value or 0 for value in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
     shards = max(1, ceil(tokens / tokens_per_shard))
 
-    # A block is a row of order 0, so that it can be grouped with the answers that it gets for each order.
-    blocks = blocks.select("block", "doc_ids", "trains", "packed", F.lit(0).alias("order"), F.lit(0).alias("shard"))
-    answers: list[DataFrame] = []
+    def per_block(step: Callable[[_Block], Columns], received: DataFrame, schema: str) -> DataFrame:
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+        paired = blocks.groupBy("block").cogroup(received.drop("spectrum").groupBy("block"))
+        return paired.applyInArrow(lambda block, answers: pa.table(step(_Block(block, answers)), schema=layout), schema)
+
+    answers = [no_rows(docs.sparkSession, StructType.fromDDL(_ANSWERS))]
     spectra: dict[int, Spectrum] = {}
     for length in range(order, 0, -1):
-        ask = partial(_request, length, shards, spectra.get(length + 1))
-        if answers:
-            requests = map_groups(stack([blocks, answers[-1]]), "block", partial(_each_group, ask), _REQUESTS)
-        else:
-            requests = fold_pieces(blocks, partial(map, ask), _REQUESTS, max_bytes=1)
-        answered = save(map_groups(requests, "shard", partial(_each_group, _answer), _ANSWERS), "n-grams")
-        total, *having = (value or 0 for value in answered.agg(*[F.sum(F.get("spectrum", i)) for i in range(6)]).first())
-        spectra[length] = Spectrum(total, tuple(having))
-        answers.append(answered.drop("spectrum").withColumn("order", F.lit(length)))
-
-    score = partial(_each_group, partial(_score_block, spectra, train_tokens))
-    scored = map_groups(stack([blocks, *answers]), "block", score, _SCORES)
+        requests = per_block(partial(_request, length, shards, spectra.get(length + 1)), answers[-1], _REQUESTS)
+        answers.append(save(map_groups(requests, "shard", partial(_answer_shards, length), _ANSWERS), "n-grams"))
+        sums = answers[-1].agg(*[F.coalesce(F.sum(F.get("spectrum", place)), F.lit(0)) for place in range(6)]).first()
+        spectra[length] = Spectrum(sums[0], tuple(sums[1:]))
+
+    scored = per_block(partial(_score_block, spectra, train_tokens), stack(answers), _SCORES)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scored.withColumns({"train_tokens": F.lit(train_tokens).cast("long"), "perplexity": perplexity})
 
@@ -80,11 +81,11 @@ def score_likelihood(
 class _Block:
     """A block's texts and the answers that have come for it."""
 
-    def __init__(self, rows: pa.RecordBatch):
-        self._rows = rows.sort_by([("order", "ascending"), ("shard", "ascending")])
-        self.number, self.doc_ids = self._rows["block"][0].as_py(), self._rows["doc_ids"][0].values
-        self.trains = self._rows["trains"][0].values.to_numpy(zero_copy_only=False)
-        word_keys, tokens = _unpack(self._rows["packed"][:1])
+    def __init__(self, row: pa.Table, answers: pa.Table):
+        self._answers = answers.sort_by("shard")
+        self.number, self.doc_ids = row["block"][0].as_py(), row["doc_ids"][0].values
+        self.trains = row["trains"][0].values.to_numpy(zero_copy_only=False)
+        word_keys, tokens = _unpack(row["packed"])
         self.word_keys, self.tokens = word_keys.astype(np.uint64), tokens.astype(np.int32)
         self.bounds = np.append(0, np.flatnonzero(self.tokens == END) + 1)
 
@@ -95,14 +96,10 @@ class _Block:
         """Answers come in the order of the requests, which is that of the keys."""
         place = np.empty(len(grams.keys), np.int64)
         place[np.argsort(grams.keys)] = np.arange(len(place))
-        packed = self._rows["packed"].filter(pc.equal(self._rows["order"], order))
+        packed = self._answers["packed"].filter(pc.equal(self._answers["order"], order))
         return Statistics(*[column[place] for column in _unpack(packed)])
 
 
-def _each_group(step, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    return (step(rows[first:end]) for first, end in pairwise(bounds))
-
-
 def _make_blocks(pieces: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for number, piece in enumerate(pieces):
         words = Words.between_spaces(pc.ascii_lower(piece["text"]))
@@ -120,9 +117,8 @@ def _make_blocks(pieces: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
-def _request(order: int, shards: int, spectrum_above: Spectrum | None, rows: pa.RecordBatch) -> Columns:
+def _request(order: int, shards: int, spectrum_above: Spectrum | None, block: _Block) -> Columns:
     """A block's n-grams of one order, with what it adds to their statistics, as one row per shard."""
-    block = _Block(rows)
     orders = Grams.up_to(order + bool(spectrum_above), block.word_keys, block.tokens)
     grams = orders[order - 1]
     zeros = np.zeros(len(grams.keys), np.uint8)
@@ -145,6 +141,11 @@ def _request(order: int, shards: int, spectrum_above: Spectrum | None, rows: pa.
     return {"shard": shard[bounds[:-1]], "block": [block.number] * (len(bounds) - 1), "packed": _split(columns, bounds)}
 
 
+def _answer_shards(order: int, requests: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    for first, end in pairwise(bounds):
+        yield {"order": np.full(end - first, order), **_answer(requests[first:end])}
+
+
 def _answer(requests: pa.RecordBatch) -> Columns:
     """Sum up a shard's n-grams, and tell each block the sums for its own. The first row has the shard's spectrum."""
     requests = requests.sort_by("block")
@@ -163,8 +164,7 @@ def _answer(requests: pa.RecordBatch) -> Columns:
     }
 
 
-def _score_block(spectra: Mapping[int, Spectrum], train_tokens: int, rows: pa.RecordBatch) -> Columns:
-    block = _Block(rows)
+def _score_block(spectra: Mapping[int, Spectrum], train_tokens: int, block: _Block) -> Columns:
     orders = Grams.up_to(len(spectra), block.word_keys, block.tokens)
     statistics = [block.statistics(length, grams) for length, grams in enumerate(orders, 1)]
     automaton = Automaton(orders, statistics, [spectra[length] for length in sorted(spectra)])

@@ -1,19 +1,20 @@
 """Running Arrow and numpy steps inside Spark tasks, on pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import run_bounds, weighed_bounds
 from starloom.operators.joins import over_all_tasks
-from starloom.sources.scratch import write_out
+from starloom.sources.scratch import pin, write_out
 
 Columns = Mapping[str, Sequence]
 
@@ -21,7 +22,7 @@ PIECE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def whole_text(name: str = "text") -> Column:
@@ -92,13 +93,15 @@ def map_groups(
 
 def save(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files behind them, which nothing will read again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _settings(rows.sparkSession, _FREE_SHUFFLES):
         return write_out(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def pin_by(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint rows partitioned by a key, so that later groupings and joins on it leave them where they lie."""
+    # A checkpoint remembers its partitioning only if adaptive execution is off while it is planned.
+    with _settings(rows.sparkSession, _FREE_SHUFFLES | {"spark.sql.adaptive.enabled": "false"}):
+        return pin(over_all_tasks(rows, key).sortWithinPartitions(key))
 
 
 def spare_name(rows: DataFrame, stem: str = "_work") -> str:
@@ -109,6 +112,18 @@ def spare_name(rows: DataFrame, stem: str = "_work") -> str:
     return stem
 
 
+@contextmanager
+def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    before = {name: value for name in wanted if (value := spark.conf.get(name)) != wanted[name]}
+    for name in before:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _in_small_batches(rows: DataFrame) -> DataFrame:
     """Lower Spark's 64 MB per Arrow batch, unless the session has its own choice. Workers hold several at once."""
     settings = rows.sparkSession.conf
