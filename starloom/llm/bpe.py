@@ -40,7 +40,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 32 << 10)
     if leaf_bytes < 8:
         raise ValueError("leaves need at least eight bytes")
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > leaf_bytes
-    short = computed(docs.where(~is_long), partial(_encode_texts, vocabulary), "ids array<int>", whole_text())
+    short = _encode_in_place(docs.where(~is_long), vocabulary)
 
     key = spare_name(docs, "_text_digest")
     long = docs.where(is_long).drop("ids").withColumn(key, F.unhex(F.sha2("text", 256)))
@@ -121,8 +121,16 @@ def _sequences(lists: pa.ListArray) -> list[np.ndarray]:
     return [values[first:end] for first, end in pairwise(lists.offsets.to_numpy().tolist())]
 
 
-def _encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
-    return {"ids": _encode_spelled(vocabulary, vocabulary.spell(texts))}
+def _encode_in_place(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Ids leave Python in 16 bits where they fit, so that a worker writes less than it reads and keeps reading."""
+    if vocabulary.size > 1 << 16:
+        return computed(docs, partial(_encode_texts, vocabulary, pa.int32()), "ids array<int>", whole_text())
+    narrow = computed(docs, partial(_encode_texts, vocabulary, pa.int16()), "ids array<short>", whole_text())
+    return narrow.withColumn("ids", F.transform("ids", lambda token: token.cast("int").bitwiseAND(0xFFFF)))
+
+
+def _encode_texts(vocabulary: Vocabulary, id_type: pa.DataType, texts: pa.Array) -> Columns:
+    return {"ids": _encode_spelled(vocabulary, vocabulary.spell(texts)).cast(pa.list_(id_type), safe=False)}
 
 
 def _split_texts(vocabulary: Vocabulary, leaf_bytes: int, digests: pa.Array, texts: pa.Array) -> Columns:
