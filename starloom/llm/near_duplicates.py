@@ -35,7 +35,7 @@ from starloom.llm.arrays import (
 from starloom.llm.tasks import PIECE_BYTES, Columns, map_groups, map_pieces, save, whole_text
 from starloom.llm.words import Words, binary_array, bytes_of
 from starloom.operators.components import smallest_in_component
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, thinned_to
 from starloom.operators.picks import stack
 
 _SKETCH_TOKENS = 128
@@ -94,8 +94,9 @@ def near_duplicate_classes(docs: DataFrame, search: ChosenPaths = ChosenPaths())
     grouped = filled.groupBy("shingle_set").agg(*summary)
     sets = save(grouped.toDF("shingle_set", "member", "copies", "roots", "sketch"), "sets")
 
-    candidates = save(_candidate_groups(sets, search), "candidates").join(texts, "doc_id")
-    with_texts = candidates.withColumn("text", whole_text())
+    candidates = save(_candidate_groups(sets, search), "candidates")
+    wanted = thinned_to(texts, candidates, "doc_id")
+    with_texts = wanted.join(candidates.hint("merge"), "doc_id").withColumn("text", whole_text())
     links = map_groups(with_texts, "group", partial(_confirm, search), "a long, b long")
     copies = lookup(filled, sets.where(F.col("copies") > 1).select("shingle_set", "member"), ["shingle_set"], "inner")
     edges = save(links.union(copies.select("doc_id", "member")), "links")
