@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, owners, run_bounds, weighed_bounds, window_hashes, window_minima
@@ -33,6 +33,9 @@ from starloom.operators.joins import lookup
 
 # Text per automaton. The library searches the children of a node one by one, so small automata are the fastest.
 _SHARD_BYTES = 128 << 10
+_SPANS = "array<struct<start: long, end: long>>"
+_LOCATED = f"""stretch binary, first_holder long, hits array<struct<start: long, end: long, first_doc_id: long>>,
+    first_loses {_SPANS}, others_lose {_SPANS}"""
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, max_docs_per_anchor: int = 2_000) -> DataFrame:
@@ -46,13 +49,16 @@ def remove_repeats(docs: DataFrame, width: int = 50, max_docs_per_anchor: int =
     nothing from each other. Rows with a null doc_id neither lose words nor cause a loss.
     """
     version, spans = spare_name(docs, "_version"), spare_name(docs, "_spans")
-    later = _occurrences(docs, width, max_docs_per_anchor).where(F.col("doc_id") > F.col("first_doc_id"))
-    cuts = later.groupBy("doc_id", F.col("version").alias(version)).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias(spans)
+    located = _located_stretches(docs, width, max_docs_per_anchor)
+    lost = F.when(F.col("doc_id") == F.col("first_holder"), F.col("first_loses")).otherwise(F.col("others_lose"))
+    cuts = (
+        located.select("doc_id", F.col("version").alias(version), "offset", F.inline(lost))
+        .groupBy("doc_id", version)
+        .agg(F.sort_array(F.collect_set(F.struct(*_span_in_document()))).alias(spans))
     )
     marked = docs.withColumn(version, F.xxhash64("text")).join(save(cuts, "cuts"), ["doc_id", version], "left")
     rest = spare_name(marked, "_rest")
-    schema = f"{rest} string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+    schema = f"{rest} string, n_words long, n_removed long, removed {_SPANS}"
     result = computed(marked, partial(_cut, rest), schema, whole_text(), spans)
     return result.withColumn("text", F.coalesce(rest, "text")).drop(version, spans, rest)
 
@@ -63,11 +69,20 @@ def repeated_passages(docs: DataFrame, width: int = 50, max_docs_per_anchor: int
     Returns doc_id, start and end in words from 0, and first_doc_id, the smallest doc_id with that passage. A long
     passage comes as several that overlap. Odd rows are treated as in `remove_repeats`.
     """
-    return _occurrences(docs, width, max_docs_per_anchor).drop("version")
+    hits = _located_stretches(docs, width, max_docs_per_anchor).select("doc_id", "offset", F.inline("hits"))
+    return hits.select("doc_id", *_span_in_document(), "first_doc_id")
 
 
-def _occurrences(docs: DataFrame, width: int, max_docs_per_anchor: int) -> DataFrame:
-    """The rows of `repeated_passages`, with a `version` that tells different texts of one doc_id apart."""
+def _span_in_document() -> list[Column]:
+    return [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
+
+
+def _located_stretches(docs: DataFrame, width: int, max_docs_per_anchor: int) -> DataFrame:
+    """Each stretch at its `offset` in a document, where `version` tells different texts of one doc_id apart.
+
+    `hits` are the passages in it. They are also given merged, as the spans that its `first_holder` loses to still
+    earlier documents, and those that its other holders lose.
+    """
     if width < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
@@ -83,11 +98,8 @@ def _occurrences(docs: DataFrame, width: int, max_docs_per_anchor: int) -> DataF
     distinct = stretches.groupBy("shard_key", "stretch").agg(
         F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.max("words").alias("words")
     )
-    schema = "stretch binary, hits array<struct<start: long, end: long, first_doc_id: long>>"
-    located = save(map_groups(distinct, "shard_key", partial(_scan_shards, width), schema), "hits")
-    hits = lookup(stretches.drop("words"), located, ["stretch"], "inner").select("*", F.inline("hits"))
-    in_document = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
-    return hits.select("doc_id", "version", *in_document, "first_doc_id")
+    located = save(map_groups(distinct, "shard_key", partial(_scan_shards, width), _LOCATED), "hits")
+    return lookup(stretches.drop("words"), located, ["stretch"], "inner")
 
 
 def _shared_anchors(texts: DataFrame, width: int, max_docs_per_anchor: int) -> DataFrame:
@@ -161,7 +173,7 @@ def _scan_shards(width: int, stretches: pa.RecordBatch, key_bounds: np.ndarray)
         first_docs, last_docs = shard["first_doc_id"].to_numpy(), shard["last_doc_id"].to_numpy()
         starts, ends = _recurring_passages(words, width, first_docs, last_docs)
         if len(starts):
-            yield {"stretch": shard["stretch"], "hits": _locate(words, starts, ends, first_docs)}
+            yield {"stretch": shard["stretch"], "first_holder": first_docs, **_locate(words, starts, ends, first_docs)}
 
 
 def _recurring_passages(
@@ -189,7 +201,7 @@ def _recurring_passages(
     return windows[first[wanted]], windows[last[wanted]] + width
 
 
-def _locate(words: Words, starts: np.ndarray, ends: np.ndarray, first_docs: np.ndarray) -> pa.Array:
+def _locate(words: Words, starts: np.ndarray, ends: np.ndarray, first_docs: np.ndarray) -> Columns:
     """Compile the passages into an automaton over words, and list for each stretch what it finds there."""
     # A symbol that is no word follows each stretch, so that no match spans two.
     numbers, distinct = words.interned()
@@ -204,10 +216,27 @@ def _locate(words: Words, starts: np.ndarray, ends: np.ndarray, first_docs: np.n
     stretch = np.searchsorted(stream_bounds, last, "right") - 1
     first_doc = np.full(len(starts), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, passage, first_docs[stretch])
-    end = last + 1 - stream_bounds[stretch]
-    hits = [end - (ends - starts)[passage], end, first_doc[passage]]
-    listed = pa.StructArray.from_arrays(hits, ["start", "end", "first_doc_id"])
-    return pa.ListArray.from_arrays(np.searchsorted(last, stream_bounds), listed)
+    end = last + 1 - stretch
+    start, is_lost = end - (ends - starts)[passage], first_doc[passage] < first_docs[stretch]
+    return {
+        "hits": _listed(words, stretch, start, end, first_doc_id=first_doc[passage]),
+        "first_loses": _listed(words, *_merged(stretch[is_lost], start[is_lost], end[is_lost])),
+        "others_lose": _listed(words, *_merged(stretch, start, end)),
+    }
+
+
+def _merged(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the spans of a text that touch. They are sorted, and count words from the start of the batch."""
+    ends = np.maximum.accumulate(ends)
+    runs = run_bounds(text, np.cumsum(starts > np.roll(ends, 1)))
+    return text[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
+
+
+def _listed(words: Words, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, **more: np.ndarray) -> pa.Array:
+    """Such spans as one list per text, counting words from its own start."""
+    fields = {"start": starts - words.bounds[text], "end": ends - words.bounds[text], **more}
+    spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(words.bounds))), spans)
 
 
 def _cut(rest: str, texts: pa.Array, spans: pa.Array) -> Columns:
@@ -215,9 +244,7 @@ def _cut(rest: str, texts: pa.Array, spans: pa.Array) -> Columns:
     words = Words.between_spaces(texts)
     text = owners(pc.list_value_length(spans).fill_null(0).to_numpy())
     starts, ends = (field.to_numpy() + words.bounds[text] for field in spans.flatten().flatten())
-    ends = np.maximum.accumulate(ends)
-    merged = run_bounds(text, np.cumsum(starts > np.roll(ends, 1)))
-    text, starts, ends = text[merged[:-1]], starts[merged[:-1]], ends[merged[1:] - 1]
+    text, starts, ends = _merged(text, starts, ends)
 
     at_start, at_end = starts == words.bounds[text], ends == words.bounds[text + 1]
     cut_from = np.where(at_start, words.offsets[text], np.where(at_end, words.ends[starts - 1], words.starts[starts]))
@@ -228,10 +255,9 @@ def _cut(rest: str, texts: pa.Array, spans: pa.Array) -> Columns:
         kept = zip([words.offsets[row], *cut_to[first:end]], [*cut_from[first:end], words.offsets[row + 1] - 1])
         left[row] = b"".join(content[start:stop] for start, stop in kept)
 
-    removed = pa.StructArray.from_arrays([starts - words.bounds[text], ends - words.bounds[text]], ["start", "end"])
     return {
         rest: left,
         "n_words": words.counts,
         "n_removed": np.bincount(text, ends - starts, len(texts)).astype(np.int64),
-        "removed": pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), removed),
+        "removed": _listed(words, text, starts, ends),
     }
