@@ -33,7 +33,7 @@ def smallest_in_component(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (a, b) with `component`; loops are ignored.
 
-    Each pass merges every node into a neighbour, which shrinks the graph by a constant factor in
+    Each pass merges every node into a neighbour, and two shrink the graph by a constant factor in
     expectation. So passes are logarithmic in the size of the largest component, and the work of all of
     them together is a small multiple of the first.
     """
@@ -51,11 +51,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Move each node two steps towards the neighbour, or itself, that comes first in a random order."""
+    """Move each node two steps towards the neighbour, or itself, that comes first in a random order.
+
+    Every other pass takes the order of the ids instead. That ends a star around its lowest node, the usual shape of
+    a group of copies, at once.
+    """
     a, b = F.col("a"), F.col("b")
 
     def rank(node):
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed % 2 else node
 
     offers = edges.select(
         F.explode(F.array(a, b)).alias("node"), F.when(rank(a) < rank(b), a).otherwise(b).alias("target")
