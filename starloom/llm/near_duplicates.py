@@ -7,6 +7,8 @@ are compared exhaustively. Sketches only rule pairs out; a link is confirmed on
 A large node may be a crowd of near copies, which branching thins out only slowly. So its members are compared with
 its most central one, and branch by a token in which they differ from that centre. Two sets without a common
 difference are each at least as like the centre as they are like each other, so their class is found through it.
+Two with only a small common difference would seldom choose it. So at the first branching, which all trees share,
+the members of a crowd follow every token in which they differ from its majority.
 """
 
 from collections.abc import Iterator
@@ -38,7 +40,10 @@ from starloom.operators.components import smallest_in_component
 from starloom.operators.joins import lookup, thinned_to
 from starloom.operators.picks import stack
 
+# A sketch has minwise tokens of 16 bits, and then the parities of the number of shingles in so many bins.
 _SKETCH_TOKENS = 128
+_PARITY_BINS = 512
+_SKETCH_BYTES = 2 * _SKETCH_TOKENS + _PARITY_BINS // 8
 # The number of trees is set for pairs that meet at this depth. Nearly all meet at depth 1.
 _PLANNED_DEPTH = 3
 _MATRIX_CELLS = 4 << 20
@@ -129,7 +134,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 def _candidate_groups(sets: DataFrame, search: ChosenPaths) -> DataFrame:
     """Grow all trees, a level at a time. Returns (group, doc_id): bounded groups whose members may be linked."""
-    sketches = sets.select("shingle_set", "member", "copies", "sketch")
+    sketches = sets.select("shingle_set", "member", "sketch")
     places = sets.select("shingle_set", F.explode("roots").alias("node"))
     leaves, stars = [], []
     while True:
@@ -139,11 +144,12 @@ def _candidate_groups(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         large = nodes.where(F.col("size") > search.leaf_size)
         if large.isEmpty():
             break
-        branched = save(_branch_large_nodes(large, search), "branches")
+        branched = save(_branch_large_nodes(large, search, is_first=not stars), "branches")
         stars.append(branched.select("leader", "member").dropna())
-        places = branched.select("shingle_set", "node").dropna()
+        paths = branched.groupBy("shingle_set").agg(F.flatten(F.collect_list("children")).alias("children"))
+        places = paths.select("shingle_set", F.explode(F.array_distinct("children")).alias("node"))
 
-    # A set is in one leaf per tree, so the clusters that it leads have `trees * leaf_size` members at most.
+    # A set is in one leaf per tree, or in a crowd per token, which bounds the clusters that it leads.
     compare = partial(_cluster_leaves, search.min_agreement)
     groups = map_groups(stack(leaves), "node", compare, "leader long, member long").withColumn("part", F.lit(-1))
     if stars:
@@ -159,16 +165,18 @@ def _part(key: str, part_size: int) -> Column:
     return F.pmod(F.xxhash64(key, "member"), F.ceil(F.col("size") / part_size))
 
 
-def _branch_large_nodes(large: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Each member's child `node`, and as `leader` its node's centre if the two may be linked."""
+def _branch_large_nodes(large: DataFrame, search: ChosenPaths, is_first: bool) -> DataFrame:
+    """Each member's `children` nodes, and as `leader` its node's centre if the two may be linked."""
     parts = large.withColumn("part", F.xxhash64("node", _part("node", search.leaf_size))).drop("shingle_set", "size")
-    nominees = map_groups(parts, "part", _nominate, "node long, merit double, member long, sketch binary")
-    centres = nominees.groupBy("node").agg(F.max(F.struct("merit", "member", "sketch")).alias("centre"))
-    rows = lookup(large, centres, ["node"], "inner").select(
-        "shingle_set", "node", "member", "sketch", F.col("centre.member").alias("a"), F.col("centre.sketch").alias("b")
+    schema = "node long, merit double, leader long, leader_sketch binary, majority binary"
+    best = F.max(F.struct("merit", "leader", "leader_sketch", "majority")).alias("centre")
+    centres = map_groups(parts, "part", _nominate, schema).groupBy("node").agg(best).select("node", "centre.*")
+    rows = lookup(large, centres, ["node"], "inner")
+    return map_pieces(
+        rows.select("shingle_set", "node", "member", "sketch", "leader", "leader_sketch", "majority"),
+        partial(_branch, search.min_agreement, is_first),
+        "shingle_set binary, children array<long>, leader long, member long",
     )
-    schema = "shingle_set binary, node long, leader long, member long"
-    return map_pieces(rows, partial(_branch, search.min_agreement), schema)
 
 
 def _sketch(search: ChosenPaths, ids: pa.Array, texts: pa.Array) -> Columns:
@@ -184,52 +192,75 @@ def _sketch(search: ChosenPaths, ids: pa.Array, texts: pa.Array) -> Columns:
         roots[filled, tree] = mix(np.minimum.reduceat(shingles * factor, starts)) ^ factor
     for token, factor in enumerate(permutations[:_SKETCH_TOKENS].astype(np.uint32)):
         sketches[filled, token] = np.minimum.reduceat(halves * factor, starts)
+    bins = owners(sizes) * _PARITY_BINS + (shingles % _PARITY_BINS).view(np.int64)
+    parities = np.packbits(np.bincount(bins, minlength=len(sets) * _PARITY_BINS).reshape(len(sets), -1) & 1, axis=1)
     rows = np.arange(len(sets) + 1)
     return {
         "doc_id": ids,
         "n_shingles": sizes,
         "shingle_set": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
         "roots": pa.ListArray.from_arrays(rows * search.trees, roots.view(np.int64).ravel()),
-        "sketch": binary_array(sketches.view(np.uint8).ravel(), rows * 2 * _SKETCH_TOKENS),
+        "sketch": binary_array(np.hstack([sketches.view(np.uint8), parities]).ravel(), rows * _SKETCH_BYTES),
     }
 
 
 def _tokens(sketches: pa.Array) -> np.ndarray:
-    return bytes_of(sketches)[0].view(np.uint16).reshape(-1, _SKETCH_TOKENS)
+    return bytes_of(sketches)[0].view(np.uint16).reshape(len(sketches), -1)[:, :_SKETCH_TOKENS]
+
+
+def _parities(sketches: pa.Array) -> np.ndarray:
+    return np.unpackbits(bytes_of(sketches)[0].reshape(len(sketches), -1)[:, 2 * _SKETCH_TOKENS :], axis=1)
 
 
 def _nominate(members: pa.RecordBatch, part_bounds: np.ndarray) -> Iterator[Columns]:
-    """The member of each part with the most majority tokens. Ties go to the most copied, then to the node's lot."""
-    tokens, merit = _tokens(members["sketch"]), np.zeros(len(members))
-    lot = mix(members["node"].to_numpy() ^ members["member"].to_numpy()) / 2.0**64
-    tie_break = 1 - 1 / (members["copies"].to_numpy() + lot)
-    best = []
+    """The member of each part that is nearest to its majority.
+
+    Parities count a small difference almost exactly (Mitzenmacher, Pagh and Pham, 2014). Beyond it, tokens decide.
+    """
+    tokens, parities, merit = _tokens(members["sketch"]), _parities(members["sketch"]), np.zeros(len(members))
+    best, majorities = [], []
     for first, end in pairwise(part_bounds):
         majority = np.sort(tokens[first:end], axis=0)[(end - first) // 2]
-        merit[first:end] = (tokens[first:end] == majority).sum(axis=1) + tie_break[first:end]
+        difference = (parities[first:end] != (parities[first:end].mean(axis=0) > 0.5)).sum(axis=1)
+        merit[first:end] = (tokens[first:end] == majority).mean(axis=1) - np.minimum(difference, _PARITY_BINS // 3)
         best.append(first + merit[first:end].argmax())
-    yield {name: members[name].take(best) for name in ("node", "member", "sketch")} | {"merit": merit[best]}
+        majorities.append(majority.tobytes())
+    nominees = members.take(best)
+    yield {
+        "node": nominees["node"],
+        "merit": merit[best],
+        "leader": nominees["member"],
+        "leader_sketch": nominees["sketch"],
+        "majority": majorities,
+    }
 
 
 def _branch(
     min_agreement: int,
+    is_first: bool,
     sets: pa.Array,
     nodes: pa.Array,
     members: pa.Array,
     sketches: pa.Array,
     centres: pa.Array,
     centre_sketches: pa.Array,
+    majorities: pa.Array,
 ) -> Columns:
     """Send each member on by its first token, in the node's own random order, that the centre lacks."""
-    tokens = _tokens(sketches)
+    tokens, majority, places = _tokens(sketches), _tokens(majorities), np.arange(_SKETCH_TOKENS, dtype=np.uint64)
     differs = tokens != _tokens(centre_sketches)
-    order = mix(mix(nodes.to_numpy())[:, None] + np.arange(_SKETCH_TOKENS, dtype=np.uint64))
-    chosen = np.arange(len(tokens)), ((order | 1) * differs).argmax(axis=1)
-    agreement = _SKETCH_TOKENS - differs.sum(axis=1)
+    in_crowd = _SKETCH_TOKENS - differs.sum(axis=1) >= min_agreement
+    paths = mix(mix(nodes.to_numpy())[:, None] + places)
+    follows = differs & (places == ((paths | 1) * differs).argmax(axis=1)[:, None])
+    if is_first:
+        follows |= in_crowd[:, None] & (tokens != majority)
+        # A crowd's majority is the same in every tree, so its members' paths from all trees fall together.
+        paths = mix(places << 16 | majority)
+    children = mix(paths[follows] + tokens[follows]).view(np.int64)
     return {
         "shingle_set": sets,
-        "node": pa.array(mix(order[chosen] + tokens[chosen]).view(np.int64), mask=agreement == _SKETCH_TOKENS),
-        "leader": pa.array(centres.to_numpy(), mask=agreement < min_agreement),
+        "children": pa.ListArray.from_arrays(bounds_of(follows.sum(axis=1)), children),
+        "leader": pa.array(centres.to_numpy(), mask=~in_crowd),
         "member": members,
     }
 
@@ -255,7 +286,8 @@ def _confirm(search: ChosenPaths, members: pa.RecordBatch, group_bounds: np.ndar
         sizes = np.array([len(shingles) for shingles in sets[first:end]])
         shared = _intersections(sets[first:end], sizes)
         linked = (shared > 0) & (100 * shared >= search.percent * (sizes[:, None] + sizes - shared))
-        reached[first:end] = ids[first + smallest_linked(linked)]
+        by_id = np.argsort(ids[first:end])
+        reached[first + by_id] = ids[first + by_id[smallest_linked(linked[np.ix_(by_id, by_id)])]]
     is_linked = reached != ids
     yield {"a": ids[is_linked], "b": reached[is_linked]}
 

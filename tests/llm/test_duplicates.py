@@ -50,10 +50,22 @@ def test_near_duplicate_classes_are_those_of_comparing_all_pairs(spark_at_scale,
     texts += ["One two", "one\nTWO ", "two one", "É", "é", *[chain[3]] * 30]
     random.shuffle(texts)
     sets = dict(enumerate(map(plain.shingles, texts)))
-    expected = [(n, len(sets[n]), first, n == first) for n, first in plain.classes(sets.items(), search.percent).items()]
+    classes = plain.classes(sets.items(), search.percent)
+    expected = [(n, len(sets[n]), first, n == first) for n, first in classes.items()]
     assert_same_rows(near_duplicate_classes(documents(spark_at_scale, enumerate(texts)), search), expected)
 
 
+def test_links_are_found_inside_crowds_that_share_most_of_their_text(spark):
+    random = Random(13)
+    first, second = prose(random, 350), prose(random, 350)
+    with_tails = [f"{first} {prose(random, random.randint(10, 75))}" for _ in range(150)]
+    in_pairs = [f"{second} {own} {prose(random, 25)}" for own in [prose(random, 30) for _ in range(75)] * 2]
+    rows = list(enumerate(with_tails + in_pairs))
+    found = near_duplicate_classes(documents(spark, rows), ChosenPaths(85, leaf_size=20))
+    expected = plain.classes([(n, plain.shingles(text)) for n, text in rows], 85)
+    assert_same_rows(found.select("doc_id", "component_id"), expected.items())
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_odd_ids_are_settled(spark):
     words = prose(Random(5), 24).split()
     whole, at_threshold, below = " ".join(words), " ".join(words[:21]), " ".join(words[4:])
