@@ -26,7 +26,11 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # UTF-8 never uses the bytes from here on, so each can spell a special token.
 _FIRST_SPARE_BYTE = 0xF5
 # The normalisation and splitting that the spelling relies on.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Under those rules, a word of Latin-1 letters and then simple punctuation has just these two pieces.
 _PUNCTUATION = '!"#$%&()*+,./:;=?@_'

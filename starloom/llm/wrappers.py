@@ -179,7 +179,9 @@ def _unlinked_blocks(node: Node) -> Iterator[Node]:
             yield from [child] if child.text else _unlinked_blocks(child)
 
 
-def _apply_template(slot: Slot, outline: Slot, matching: Matching, weights: dict[Node, float], in_article: bool) -> None:
+def _apply_template(
+    slot: Slot, outline: Slot, matching: Matching, weights: dict[Node, float], in_article: bool
+) -> None:
     """Mark the page's constant blocks in `weights`, and weigh the others by what their slot usually holds.
 
     An article that is mostly constant is a near copy of its neighbours rather than template, and stays whole.

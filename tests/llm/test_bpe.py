@@ -19,8 +19,9 @@ from starloom.llm.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame
 
-AWKWARD = ["<|endoftext|>", "<|STARTOFTEXT|>", "'s", "'LL", "'", "İ", "Σ", "ẞ", "É", "e", "́", "\xa0", " ", " "]
-AWKWARD += ["\x1c", "\x85", "\n", "a", "aa", "ab", "ing", "Tion", ".", "!!", "-", "12", "½", "×", "東", "\U0001f600"]
+AWKWARD = ["<|endoftext|>", "<|STARTOFTEXT|>", "'s", "'LL", "'", "İ", "Σ", "ẞ", "É", "e", "\u0301"]
+AWKWARD += ["\xa0", "\u2003", " ", "\x1c", "\x85", "\n"]
+AWKWARD += ["a", "aa", "ab", "ing", "Tion", ".", "!!", "-", "12", "½", "×", "東", "\U0001f600"]
 
 
 @pytest.fixture(scope="module")

@@ -28,7 +28,8 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark_at_scale, bud
     texts = []
     for item in items * 25:
         before, after = ("".join(random.choices("abko", k=random.choice([0, 0, 3, 40]))) for _ in range(2))
-        texts.append(before + with_typos(random, item, random.randint(0, int(len(item) * budget.error_rate) + 2)) + after)
+        edits = random.randint(0, int(len(item) * budget.error_rate) + 2)
+        texts.append(before + with_typos(random, item, edits) + after)
     texts += [items[4][:48], items[4][48:]]
 
     docs, benchmark = documents(spark_at_scale, enumerate(texts)), frame(spark_at_scale, ITEMS, enumerate(items))

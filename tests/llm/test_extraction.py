@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, frame
 NOTICE = "Everything on this site is subject to our terms. " * 30
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav>{links}</nav></header><div class="cookie-bar">{notice}</div><main><article>
-        <header><h1>{title}</h1></header>{paragraphs}<div class="ad-slot">{advert}</div><p>Share this story</p></article>
-        <section id="comments">{comments}</section></main><aside>{advert}</aside><footer>{notice}</footer>""",
+        <header><h1>{title}</h1></header>{paragraphs}<div class="ad-slot">{advert}</div><p>Share this story</p>
+        </article><section id="comments">{comments}</section></main><aside>{advert}</aside><footer>{notice}</footer>""",
     "unnamed": """<div><div>{links}</div><div>{advert}</div><div><h1>{title}</h1>{paragraphs}</div>
         <div><h3>Readers say</h3>{comments}</div><div>{notice}</div></div>""",
     "opaque": """<div class="k7">{links}</div><div class="w"><h1>{title}</h1><div class="zq">{paragraphs}

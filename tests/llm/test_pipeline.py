@@ -39,7 +39,8 @@ def folder(spark, tmp_path_factory) -> str:
 def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, folder):
     left = by_id(corpus_pipeline.run(spark, folder))
     assert {n: row.text for n, row in left.items()} == dict(enumerate(CLEAN)) | {102: OWN_PART}
-    assert all((row.n_chars, row.decoded, row.n_tokens) == (len(row.text), row.text, len(row.ids)) for row in left.values())
+    for row in left.values():
+        assert (row.n_chars, row.decoded, row.n_tokens) == (len(row.text), row.text, len(row.ids))
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
