@@ -93,6 +93,12 @@ def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *by)
 
 
+def is_known_to_be_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows by its own statistics, such as the sizes of their files."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _is_small(table: DataFrame, rows: int) -> bool:
     size = rows * _BYTES_PER_FIELD * (len(table.columns) + 1)
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.arrays import constant_array
 from starloom.model import LONG
-from starloom.sources.scratch import measure, pin
+from starloom.sources.scratch import measure, pin_and_measure
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits, and has the partition above.
 _ROW_BITS = 33
+_MAX_PARTITIONS = 2**30
 
 
 def highest_key(rows: DataFrame, column: str) -> int:
@@ -35,11 +36,15 @@ def assign_keys(rows: DataFrame, column: str, after: int, order: Sequence[Column
     end. Only one count per range is collected. The result is pinned, so it is cheap to use repeatedly and
     a lost executor changes no key. If `order` has no ties, every run gives the same keys.
     """
-    placed = pin(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     row_in_partition = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    # With a bin for every partition, the histogram is exact.
+    placed, [histogram] = pin_and_measure(
+        rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()),
+        F.histogram_numeric(partition, F.lit(_MAX_PARTITIONS)),
+    )
 
-    sizes = dict(placed.groupBy(partition).count().collect())
+    sizes = {int(number): int(size) for number, size in histogram or []}
     in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
     first_keys = constant_array(list(accumulate(in_order, initial=after + 1)), LONG)
     return placed.select((first_keys[partition] + row_in_partition).alias(column), *rows.columns)

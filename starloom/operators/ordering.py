@@ -3,7 +3,7 @@
 A plain window sorts all rows of a key in one task. Here a sample finds the keys that are too large for
 that, and points at which to cut them into consecutive slices. The window runs within each slice, and one
 summary row per slice carries its effect over to the others. Results are exact wherever the cuts fall.
-Without a large key, the plan is the plain window.
+Without a large key, as in any table that is small enough to broadcast, the plan is the plain window.
 """
 
 import json
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.arrays import EXACT_JSON, constant_array
+from starloom.operators.joins import is_known_to_be_small
 from starloom.session import shuffle_tasks
 from starloom.sources.scratch import measure
 
@@ -126,8 +127,11 @@ def _find_cuts(positions: DataFrame, keys: list[str]) -> tuple[list[int], list[d
 
     The sample has a fixed number of rows per slice. It travels as JSON, which keeps every type exact.
     """
-    spark, [total] = positions.sparkSession, measure(positions.select(F.lit(1)), F.count("*"))
+    spark = positions.sparkSession
     min_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if keys and min_rows >= DEFAULT_SLICE_ROWS and is_known_to_be_small(positions):
+        return [], []
+    [total] = measure(positions.select(F.lit(1)), F.count("*"))
     slices = min(total // min_rows, shuffle_tasks(spark) * _SLICES_PER_TASK, _MAX_SLICES)
     if not keys:
         slices = max(slices, _MIN_SLICES)
