@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +39,12 @@ def repeat_probabilities(star: Star, cutoff: date, horizon: int = 91) -> DataFra
     base_rate = (returned + 1) / (count + 2)
     if returned in (0, count):
         return outcomes.withColumn("probability", F.lit(base_rate))
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(examples)
-    scores = model.transform(_rhythms(order_days, cutoff)).select(
-        "customer_id", vector_to_array(F.col("probability"))[1].alias("probability")
-    )
+    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(vectors)
+    # model.transform would send the session to the tasks, which Spark 4.1 cannot do once it has observed metrics.
+    terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray())]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    scores = _rhythms(order_days, cutoff).select("customer_id", probability.alias("probability"))
     return outcomes.join(scores, "customer_id", "left").fillna({"probability": base_rate})
 
 
@@ -61,5 +63,5 @@ def _rhythms(order_days: DataFrame, today: date) -> DataFrame:
             F.bool_or(days_ago <= 0).cast("double").alias("label"),
         )
         .where(F.col("active_days") > 0)
-        .select("customer_id", array_to_vector(F.col("features")).alias("features"), "label")
+        .select("customer_id", "features", "label")
     )
