@@ -83,10 +83,15 @@ class RangedTable(Table):
     @cached_property
     def _origin_summary(self) -> tuple[set[int], int | None]:
         """The origin's ranges, and its highest serial."""
-        rows = self._origin_rows.select(self._range.alias("number"), F.col(self.serial or self.range_by).alias("serial"))
+        rows = self._origin_rows.select(self._range, self.serial or self.range_by).toDF("number", "serial")
         numbers, highest = measure(rows, F.collect_set("number"), F.max("serial"))
         return set(numbers), highest
 
+    @cached_property
+    def _known_ranges(self) -> dict[str, dict[int, str]]:
+        """The range folders of the published writes that have been listed so far."""
+        return {}
+
     def _highest(self, through: int | None) -> int | None:
         last = next(self._newest_first(through), None)
         if last is None or not last.batch:
@@ -112,7 +117,9 @@ class RangedTable(Table):
         for part in reversed(self.live_parts(through)):
             if not part.batch:
                 return live, superseded, revised
-            written = self._ranges_in(part.path)
+            if part.path not in self._known_ranges:
+                self._known_ranges[part.path] = self._ranges_in(part.path)
+            written = self._known_ranges[part.path]
             for number, folder in written.items():
                 (superseded if number in revised else live[number]).append(folder)
             if part.mode == REVISE:

@@ -124,12 +124,22 @@ class Table:
         seen = None
         for part in sorted(written, key=lambda part: _turn(part.batch, part.mode), reverse=True):
             is_wanted = since <= part.batch and (through is None or part.batch <= through)
-            if is_wanted and _turn(part.batch, part.mode) != seen and files.exists(self.spark, f"{part.path}/{MARKER}"):
+            if is_wanted and _turn(part.batch, part.mode) != seen and self._is_published(part):
                 seen = _turn(part.batch, part.mode)
                 yield part
         if self.origin and since == 0:
             yield Part(0, REPLACE, self.origin)
 
+    @cached_property
+    def _known_parts(self) -> set[Part]:
+        """A published write never changes, so a job that keeps its table looks at each one once."""
+        return set()
+
+    def _is_published(self, part: Part) -> bool:
+        if part not in self._known_parts and files.exists(self.spark, f"{part.path}/{MARKER}"):
+            self._known_parts.add(part)
+        return part in self._known_parts
+
     def _publish(self, batch: int, mode: str, write: Callable[[str], None], check: Check | None = None) -> None:
         if batch < 1:
             raise ValueError(f"batches are numbered from 1, not {batch}")
