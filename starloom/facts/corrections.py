@@ -127,8 +127,8 @@ def _after_changes(
     )
     last = last_changes(changes, entity, *columns, *also_changed)
     changed = last.select(entity.key, "operation", F.struct(*columns, *also_changed).alias("changed"))
-    is_changed = F.col("changed").isNotNull()
-    values = [F.when(is_changed, F.col("changed")[name]).otherwise(F.col("stored")[name]).alias(name) for name in columns]
+    new, old = F.col("changed"), F.col("stored")
+    values = [F.when(new.isNotNull(), new[name]).otherwise(old[name]).alias(name) for name in columns]
     return (
         stored.join(changed, entity.key, "full")
         .where(~F.col("operation").eqNullSafe(DELETE))

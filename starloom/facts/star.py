@@ -7,6 +7,7 @@ from starloom.functions.dates import is_weekend, quarter_label
 from starloom.functions.measures import whole_sum
 from starloom.history.calendar import with_sale_date
 from starloom.model import CUSTOMER, DIMENSIONS, PRODUCT, SUPPLIER, Entity, Star
+from starloom.operators.joins import lookup
 from starloom.operators.picks import stack
 
 
@@ -77,16 +78,20 @@ def key_faults(star: Star) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return whole_sum(F.when(condition, F.col("count")))
 
-    def faults_of(entity: Entity) -> DataFrame:
-        key, day = F.col(entity.fact_key), F.col("sale_date")
-        uses = with_sale_date(star.fact.groupBy("datekey", key).count(), "left")
-        uses = with_version(uses, star, entity, "left", start_date="start_date", end_date="end_date")
-        in_period = day.between(F.col("start_date").cast("date"), F.col("end_date").cast("date"))
-        return uses.groupBy(F.lit(entity.name).alias("dimension"), "datekey").agg(
+    keys = [F.struct(F.lit(each.name).alias("dimension"), F.col(each.fact_key).alias("dimkey")) for each in DIMENSIONS]
+    uses = star.fact.select("datekey", F.inline(F.array(*keys))).groupBy("dimension", "datekey", "dimkey").count()
+    versions = stack(
+        star.dimension(each).select(F.lit(each.name).alias("dimension"), "dimkey", "start_date", "end_date")
+        for each in DIMENSIONS
+    )
+    key, start, end = F.col("dimkey"), F.col("start_date").cast("date"), F.col("end_date").cast("date")
+    return (
+        lookup(with_sale_date(uses, "left"), versions, ["dimension", "dimkey"])
+        .groupBy("dimension", "datekey")
+        .agg(
             F.sum("count").alias("fact_rows"),
             rows_where(key.isNull()).alias("null_keys"),
-            rows_where(key.isNotNull() & F.col(entity.key).isNull()).alias("unmatched_keys"),
-            rows_where(~in_period).alias("wrong_period"),
+            rows_where(key.isNotNull() & start.isNull()).alias("unmatched_keys"),
+            rows_where(~F.col("sale_date").between(start, end)).alias("wrong_period"),
         )
-
-    return stack(map(faults_of, DIMENSIONS))
+    )

@@ -91,7 +91,7 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The result has the statement's column names, types and rows. Fact keys that it leaves out are unique."""
     expected = open_in_duckdb(folder).sql(statement)
     if "kept_factkey" in expected.columns:
-        [stored] = open_in_duckdb(folder).sql("SELECT coalesce(max(factkey), 0) FROM stored_fact").fetchone()
+        [(stored,)] = open_in_duckdb(folder).sql("SELECT coalesce(max(factkey), 0) FROM stored_fact").fetchall()
         assert_unique_keys(result.where(F.col("factkey") > stored), "factkey")
         kept = F.when(F.col("factkey") <= stored, F.col("factkey"))
         result = result.withColumn("factkey", kept).withColumnRenamed("factkey", "kept_factkey")

@@ -24,11 +24,12 @@ TOTAL = Decimal("9999999999999.99")
 @pytest.fixture
 def legacy(spark, tmp_path) -> LegacyConfig:
     period = {"start_date": july(1), "end_date": OPEN_END}
+    sale = (7, 1, 2, 3, 1.1, 3, 1.1 * 3, float(TOTAL), "11", 22, 33, "20240701")
     tables = {
         "dimcustomer": frame(spark, CUSTOMER.dimension_schema, [{"dimkey": 11, "customer_id": 1} | period]),
         "dimproduct": frame(spark, LEGACY_PRODUCT, [(22, "1", "Tea", "2", 1.1, None, None, *period.values())]),
         "dimsupplier": frame(spark, SUPPLIER.dimension_schema, [{"dimkey": 33, "supplier_id": 2} | period]),
-        "factorderitem": frame(spark, LEGACY_FACT, [(7, 1, 2, 3, 1.1, 3, 1.1 * 3, float(TOTAL), "11", 22, 33, "20240701")]),
+        "factorderitem": frame(spark, LEGACY_FACT, [sale]),
     }
     config = LegacyConfig(str(tmp_path / "legacy"), "orc")
     for name, table in tables.items():

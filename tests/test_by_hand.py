@@ -23,7 +23,8 @@ def sale(order: int, day: str, customer: int, product: int, supplier: int, quant
 
 
 def line(position: int, operation: int, key: int, quantity: int, order: int = 50) -> dict:
-    return change(position, operation, key, july(1), orderid=order, productid=1, unitprice=Decimal(5), quantity=quantity)
+    values = {"orderid": order, "productid": 1, "unitprice": Decimal(5), "quantity": quantity}
+    return change(position, operation, key, july(1), **values)
 
 
 # Customer 1 has two versions, and so has tea, which moves from supplier 1 to supplier 2.

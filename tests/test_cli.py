@@ -72,7 +72,7 @@ def test_two_days_of_loads_and_upkeep(spark, warehouse, config_file, tmp_path, c
     assert_same_rows(spark.read.parquet(str(tmp_path / "report")).where("grain = 'all'").select("amount"), [(50,)])
 
 
-def test_the_calendar_and_the_open_end_are_configured_and_a_cancelled_order_goes(spark, warehouse, config_file, tmp_path):
+def test_the_calendar_is_configured_and_a_cancelled_order_goes(spark, warehouse, config_file, tmp_path):
     tables = {entity.feed: rows for entity, rows in BOTH_DAYS.items()}
     feeds = write_tables(tmp_path / "feeds", tables | {ORDER.feed: [*BOTH_DAYS[ORDER], change(30, DELETE, 12)]})
     calendar = "[calendar]\nfirst_day = 2024-07-02\nlast_day = 2024-07-03\nopen_end = 9999-12-31"
