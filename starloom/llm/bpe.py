@@ -35,7 +35,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 32 << 10)
 
     Special tokens that are written in a text become their ids. Texts of up to `leaf_bytes` are encoded where they
     lie. Longer ones are shuffled as leaves, once however many rows have them. A null or empty text has no tokens.
-    Every row comes back once, whatever its other columns hold, and an empty table stays empty.
+    Every row comes back once, with its other columns but any earlier `ids`, and an empty table stays empty.
     """
     if leaf_bytes < 8:
         raise ValueError("leaves need at least eight bytes")

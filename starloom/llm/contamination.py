@@ -69,6 +69,7 @@ def find_contamination(
 
     Null and empty texts and items match nothing. Repeated items count once; a null item_id is reported as null.
     Rows are independent, so repeated rows get the same result and an empty table stays empty.
+    Other columns stay, unless a result has their name.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).where(F.length("text") >= budget.min_chars)
     shards = max(1, ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_chars))

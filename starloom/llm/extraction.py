@@ -49,6 +49,7 @@ def extract_main_text(
 
     A page without a host or a wrapper is judged by its own structure. Null or empty html gives an empty text. Of
     equally good regions the first wins. Repeated rows get the same text, and an empty table stays empty.
+    Other columns stay; a `text` is replaced.
     """
     wrappers = (induce_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
     size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0

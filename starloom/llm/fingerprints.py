@@ -78,7 +78,10 @@ def pruned_jaccard(first: Column, second: Column, threshold: float) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, anchors: Sequence[str] = COMMON_WORDS) -> DataFrame:
-    """Add `signatures` and `fingerprint`. Repeated rows get the same, and an empty table stays empty."""
+    """Add the `signatures` and the `fingerprint` of each whole text; both are empty for a null or empty one.
+
+    Repeated rows get the same, and an empty table stays empty. Other columns stay, unless a result has their name.
+    """
     signed = docs.withColumn("signatures", spot_signatures(F.col("text"), anchors))
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 
@@ -91,7 +94,7 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8, anchors: Sequen
     classes are paired after that.
 
     A text without signatures is linked with nothing, and a null doc_id has no class. Rows with the same doc_id are
-    one document with the links of all its texts. An empty table stays empty.
+    one document with the links of all its texts. An empty table stays empty, and other columns are ignored.
     """
     signed = save(docs.select("doc_id", spot_signatures(F.col("text"), anchors).alias("signatures")), "signatures")
     filled = signed.where(F.col("doc_id").isNotNull() & (F.size("signatures") > 0))

@@ -63,6 +63,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
 
     A text that is null or has no letter, and any text if there is no dictionary, gets "und" and zeros.
     Rows are independent, so repeated rows get the same result and an empty table stays empty.
+    Other columns stay, unless a result has their name.
     """
     schema = "language string, best_language string, margin double, confidence double"
     return computed(docs, _Classifier(dictionaries, min_margin), schema, whole_text())

@@ -49,8 +49,8 @@ def score_likelihood(
     - `unigram_score`: the log10 probability under word counts plus one half, as a baseline.
 
     A null text is empty and has the end token only. A null `training` is false. Every row counts, whether its
-    doc_id is null or repeated. Without training rows all scores are 0, and an empty table stays empty.
-    `block_bytes` and `tokens_per_shard` bound a task's memory and do not change the result.
+    doc_id is null or repeated. Without training rows all scores are 0, and an empty table stays empty. Other columns
+    are ignored. `block_bytes` and `tokens_per_shard` bound a task's memory and do not change the result.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")

@@ -90,6 +90,7 @@ def near_duplicate_classes(docs: DataFrame, search: ChosenPaths = ChosenPaths())
 
     A null text or one without words is linked with nothing. Rows with the same doc_id are one document with the
     links of all its texts. A row with a null doc_id has no component and is kept. An empty table stays empty.
+    Texts of any length are taken whole, and other columns are ignored.
     """
     schema = "doc_id long, n_shingles long, shingle_set binary, roots array<long>, sketch binary"
     texts = docs.select(F.col("doc_id").cast("long"), "text")

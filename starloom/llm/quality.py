@@ -83,7 +83,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add `quality`, the probability that each whole text is good.
 
     A null or empty text gets the score of the intercept, and zero weights give 0.5. Rows are independent, so
-    repeated rows get the same score and an empty table stays empty.
+    repeated rows get the same score and an empty table stays empty. Other columns stay; a `quality` is replaced.
     """
     return computed(docs, partial(_score, weights), "quality double", whole_text())
 

@@ -46,7 +46,8 @@ def remove_repeats(docs: DataFrame, width: int = 50, max_docs_per_anchor: int =
     after it along, or that before it at the end of a text. `max_docs_per_anchor` changes only the plan.
 
     Null, empty and short texts stay as they are, and an empty table stays empty. Rows with the same doc_id take
-    nothing from each other. Rows with a null doc_id neither lose words nor cause a loss.
+    nothing from each other. Rows with a null doc_id neither lose words nor cause a loss. Texts of any length are
+    taken whole. Other columns stay, unless a result has their name.
     """
     version, spans = spare_name(docs, "_version"), spare_name(docs, "_spans")
     located = _located_stretches(docs, width, max_docs_per_anchor)

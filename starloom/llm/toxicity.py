@@ -128,7 +128,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     `passages` lists every significant segment: start and end in code points from 0, score and surprise. A text
     without one, such as a null or empty text, gets the lowest probability. Of two segments with the same score
     of which one holds the other, the shorter is reported. Rows are independent, so repeated rows get the same
-    result and an empty table stays empty.
+    result and an empty table stays empty. Other columns stay, unless a result has their name.
     """
     scanned = computed(docs, partial(_scan, model.lexicon), _SEGMENTS, whole_text())
     found = scanned.withColumn("passages", model.chance.significant(F.col("passages"), F.col("n_tokens")))
