@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is a function of (spark, docs, sf_dir), where sf_dir is the corpus folder with `documents`, `labels` and
-`benchmark`. It works on all that the stage before it kept. All but the last return the columns that they were given.
+`benchmark`. It works on all that the stage before it kept. All but the last return the columns that they were given,
+whatever their names. Texts of any length are taken whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
