@@ -150,15 +150,23 @@ def _candidate_groups(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         paths = branched.groupBy("shingle_set").agg(F.flatten(F.collect_list("children")).alias("children"))
         places = paths.select("shingle_set", F.explode(F.array_distinct("children")).alias("node"))
 
-    # A set is in one leaf per tree, or in a crowd per token, which bounds the clusters that it leads.
     compare = partial(_cluster_leaves, search.min_agreement)
-    groups = map_groups(stack(leaves), "node", compare, "leader long, member long").withColumn("part", F.lit(-1))
-    if stars:
-        rays = stack(stars).distinct()
-        sized = lookup(rays, rays.groupBy("leader").agg(F.count("*").alias("size")), ["leader"], "inner")
-        groups = groups.union(sized.select("leader", "member", _part("leader", search.leaf_size)))
-    both = F.explode(F.array("leader", "member")).alias("doc_id")
-    return groups.select(F.xxhash64("leader", "part").alias("group"), both).distinct()
+    clusters = map_groups(stack(leaves), "node", compare, "leader long, member long, leaf long")
+    return _bounded_groups(save(stack([clusters, *stars]), "clusters"), search.leaf_size)
+
+
+def _bounded_groups(led: DataFrame, leaf_size: int) -> DataFrame:
+    """Group each `member` with its `leader`, which it met in a `leaf` or as the centre of a large node.
+
+    The trees mostly find the same members for a leader, so these form one group while they are few. Else each leaf
+    stays a group of its own, and the members around a centre are dealt into parts.
+    """
+    sizes = led.groupBy("leader").agg(F.count_distinct("member").alias("size"))
+    sized = lookup(led, sizes.where(F.col("size") > 2 * leaf_size), ["leader"])
+    part = F.when(F.col("size").isNotNull(), F.coalesce("leaf", _part("leader", leaf_size)))
+    groups = sized.groupBy("leader", part.alias("part")).agg(F.collect_set("member").alias("members"))
+    members = F.explode(F.array_union("members", F.array("leader")))
+    return groups.select(F.xxhash64("leader", "part").alias("group"), members.alias("doc_id"))
 
 
 def _part(key: str, part_size: int) -> Column:
@@ -276,7 +284,7 @@ def _cluster_leaves(min_agreement: int, members: pa.RecordBatch, leaf_bounds: np
         if np.count_nonzero(likely) > len(leaf):
             leaders[leaf] = ids[leaf[smallest_linked(likely)]]
     is_led = leaders != ids
-    yield {"leader": leaders[is_led], "member": ids[is_led]}
+    yield {"leader": leaders[is_led], "member": ids[is_led], "leaf": members["node"].filter(is_led)}
 
 
 def _confirm(search: ChosenPaths, members: pa.RecordBatch, group_bounds: np.ndarray) -> Iterator[Columns]:
