@@ -21,6 +21,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # Elements that start a new block of text.
 _BLOCKS = frozenset(
@@ -47,7 +49,7 @@ _FURNITURE_WORDS = frozenset(
     promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
 # A class such as "has-sidebar" describes the layout around the article.
-_LAYOUT_CLASS = re.compile(r"\S*(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+_LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -113,7 +115,7 @@ class _Builder:
         self._open, self._in_link, self._after_break = [_Open("body", "body")], False, False
 
     def add_text(self, text: str) -> None:
-        self._open[-1].pending.append(unescape(text))
+        self._open[-1].pending.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
         self._open[-1].linked += len(text) * self._in_link
         self._after_break &= text.isspace()
 
@@ -173,7 +175,7 @@ def _opened(tag: str, attributes: str) -> _Open:
         return _Open(tag, tag, tag in _FURNITURE_TAGS, tag in _FURNITURE_WORDS)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [tag, *re.findall("[a-z]+", _LAYOUT_CLASS.sub("", names))]
+    words = [tag, *re.findall("[a-z]+", " ".join(name for name in names.split() if not _LAYOUT_CLASS.search(name)))]
     is_hidden = tag in _FURNITURE_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     label = ".".join([tag, *re.sub(r"\d+", "", names).split()[:1]])[:60]
     return _Open(tag, label, is_hidden, not _FURNITURE_WORDS.isdisjoint(words))

@@ -74,6 +74,7 @@ def test_clashing_columns_are_kept_and_an_empty_table_stays_empty(spark):
         ("<p>a <button>x</button>b <a href=y>link</a></p><p><a href=z>all link</a></p>", ["a b link", "all link"]),
         ('<form><div class="has-sidebar"><h1>head</h1><p>body</p></div></form>', ["head", "body"]),
         pytest.param("<div>" * 5_000 + "deep", ["deep"], id="deep"),
+        pytest.param(f'<div class="{"a" * 500_000}">x &#{"9" * 5_000};', ["x \ufffd"], id="long names"),
         pytest.param("<p>long</p>" * 50_000, ["long"] * 50_000, id="long"),
     ],
 )
