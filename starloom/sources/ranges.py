@@ -104,7 +104,7 @@ class RangedTable(Table):
 
     def _ranges_in(self, folder: str) -> dict[int, str]:
         found = {}
-        for path in files.matching(self.spark, f"{folder}/range_of_*"):
+        for path in files.matching(self.spark, f"{folder}/[a-z]*"):
             partition, _, number = path.rpartition("/")[2].partition("=")
             if partition != self._partition:
                 raise ValueError(f"{path} was not written with {self.ids_per_range} ids per range")

@@ -6,6 +6,7 @@ import pytest
 
 from starloom.model import AFTER_UPDATE, INSERT, LONG, ORDER_ITEM, schema
 from starloom.sources.ranges import MAX_FOLDERS_PER_RANGE, RangedTable
+from starloom.sources.tables import Table
 from starloom.warehouse.incremental import Mirror
 from tests.support import assert_same_rows, assert_unique_keys, change, changes_of, frame
 
@@ -51,6 +52,12 @@ def test_the_width_of_the_ranges_cannot_change(spark, table):
         replace(table, ids_per_range=16).read()
 
 
+def test_a_table_without_ranges_is_refused_rather_than_read_as_empty(spark, table):
+    Table(spark, table.path, ROWS).append(rows(spark, 1), 1)
+    with pytest.raises(ValueError, match="ids per range"):
+        table.read()
+
+
 def test_keys_of_removed_rows_are_not_given_out_again(spark, table):
     table.append(rows(spark, 1, 90), 1)
     table.revise(rows(spark, 90), lambda stored: stored.limit(0), 2)
