@@ -24,6 +24,7 @@ COMMON_WORDS = tuple(
 )
 
 _SLACK = 1e-9
+_PARITIES = ("low_parities", "high_parities")
 
 
 def spot_signatures(text: Column, anchors: Sequence[str] = COMMON_WORDS, chain: int = 3, distance: int = 1) -> Column:
@@ -110,7 +111,8 @@ def fingerprint_classes(docs: DataFrame, threshold: float = 0.8, anchors: Sequen
 
     placed = save(_with_class(_with_class(led, "id", classes), "leader", classes), "placed")
     outsiders = placed.where(F.col("id_class") != F.col("leader_class")).alias("x")
-    most_shared = F.least("x.left", "y.left")
+    differing = sum(F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in _PARITIES)
+    most_shared = F.least("x.left", "y.left", (F.col("x.size") + F.col("y.size") - differing) / 2)
     may_link = (F.col("x.id_class") != F.col("y.id_class")) & (
         most_shared >= (F.col("x.size") + F.col("y.size") - most_shared) * (threshold - _SLACK)
     )
@@ -126,20 +128,29 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """Rows (cell, id, size, left), such that two sets that reach the threshold share a cell.
+    """Rows (cell, id, size, left, parities), such that two sets that reach the threshold share a cell.
 
     A cell is a signature within a length partition; a set is listed in its own and the next. With signatures in order
     of rarity, two sets share at most the `left` ones from their first common signature on. So a set needs listing
-    only under its rarest signatures, and not under those that no other set has.
+    only under its rarest signatures, and not under those that no other set has. Parities are those of the number
+    of signatures in 128 bins: each one in which two sets differ proves a signature that they do not share.
     """
-    entries = sets.select(F.xxhash64("set").alias("set"), "id", F.size("items").alias("size"), F.explode("items"))
+
+    def parities(half: int) -> Column:
+        own = F.filter("items", lambda signature: F.getbit(signature, F.lit(6)) == half)
+        one = F.lit(1).cast("long")
+        bits = F.transform(own, lambda each: F.call_function("shiftleft", one, each.bitwiseAND(63).cast("int")))
+        return F.aggregate(bits, one - 1, lambda total, bit: total.bitwiseXOR(bit))
+
+    summary = {"set": F.xxhash64("set"), "size": F.size("items")} | dict(zip(_PARITIES, map(parities, (0, 1))))
+    entries = sets.withColumns(summary).select("id", *summary, F.explode("items"))
     shared = entries.groupBy("col").count().where(F.col("count") > 1)
     left = F.row_number().over(Window.partitionBy("id", "set").orderBy(F.desc("count"), "col"))
     ranked = lookup(entries, shared, ["col"], "inner").withColumn("left", left)
     rarest = ranked.where(F.col("left") >= F.col("size") * (threshold - _SLACK))
     partition = length_partition(F.col("size"), threshold)
     cells = F.array(F.xxhash64("col", partition), F.xxhash64("col", partition + 1))
-    return rarest.select(F.explode(cells).alias("cell"), "id", "size", "left")
+    return rarest.select(F.explode(cells).alias("cell"), "id", "size", "left", *_PARITIES)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
