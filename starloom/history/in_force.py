@@ -12,7 +12,7 @@ from starloom.functions.log import is_upsert
 from starloom.history.versions import VERSION_ORDER
 from starloom.model import CUSTOMER, ORDER, Entity
 from starloom.operators.intervals import Timeline, highest_at, overlaps
-from starloom.operators.joins import except_keys, found_in
+from starloom.operators.joins import except_keys, found_in, is_known_to_be_small
 from starloom.operators.ordering import Ordering, following, max_before, previous, sum_before
 from starloom.operators.picks import stack
 from starloom.sources.scratch import pin, pin_and_measure
@@ -36,8 +36,12 @@ def periods_in_force(
 def version_timeline(
     versions: DataFrame, entity: Entity, carry: Sequence[str] = (), wanted: DataFrame | None = None
 ) -> Timeline:
-    """A dimension prepared for lookups, which return e.g. `customerkey`, `customer_start` and `carry`."""
-    periods, *sizes = _sized_periods(versions, entity, carry, wanted)
+    """A dimension prepared for lookups, which return e.g. `customerkey`, `customer_start` and `carry`.
+
+    Only the ids in `wanted` may be looked up. A large dimension is narrowed to them; for a small one, finding
+    them would cost more than it saves.
+    """
+    periods, *sizes = _sized_periods(versions, entity, carry, None if is_known_to_be_small(versions) else wanted)
     named = periods.withColumnsRenamed({"dimkey": entity.fact_key, "start_date": f"{entity.name}_start"})
     return Timeline(named, entity.key, *sizes)
 

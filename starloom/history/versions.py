@@ -7,9 +7,9 @@ from starloom.changes.state import last_changes
 from starloom.functions.dates import open_end
 from starloom.functions.log import is_upsert, operation_is, sets_state
 from starloom.model import DELETE, LOG_ORDER, Entity
-from starloom.operators.joins import except_keys, found_in, lookup, missing_from
+from starloom.operators.joins import except_keys, lookup
 from starloom.operators.keys import assign_keys, highest_key
-from starloom.operators.ordering import Ordering, following
+from starloom.operators.ordering import Ordering, following, max_overall
 from starloom.operators.picks import last_per_key, stack
 
 # The order of one id's versions. The key breaks ties between versions that were loaded twice.
@@ -54,9 +54,12 @@ def add_versions(stored: DataFrame, added: DataFrame, entity: Entity) -> DataFra
 
     Since that covers an id's whole history, a late change splits the version that it falls into.
     """
-    touched = stack([found_in(stored, added, [entity.key]), added])
-    ordering = Ordering([entity.key], VERSION_ORDER, like=stack([stored, added]))
-    return stack([missing_from(stored, added, [entity.key]), chained(touched, ordering)])
+    versions = stack([stored, added.withColumn("_added", F.lit(True))])
+    scanned = Ordering([entity.key], VERSION_ORDER, like=versions).scan(
+        versions, _next_start=following(F.col("start_date")), _gains=max_overall(F.col("_added"))
+    )
+    end = F.when(F.col("_gains"), F.coalesce("_next_start", open_end())).otherwise(F.col("end_date"))
+    return scanned.withColumn("end_date", end).drop("_added", "_next_start", "_gains")
 
 
 def restate_versions(stored: DataFrame, earlier: DataFrame, fresh: DataFrame, entity: Entity) -> DataFrame:

@@ -64,6 +64,11 @@ def max_before(value: Column) -> Step:
     return _running(F.max, value, F.greatest)
 
 
+def max_overall(value: Column) -> Step:
+    """The highest value in all rows of the key."""
+    return _running(F.max, value, F.greatest, last_row=Window.unboundedFollowing)
+
+
 class Ordering:
     """The rows of each key in ascending order of some columns, which must not tie within a key.
 
@@ -153,9 +158,9 @@ def _key_hash(keys: list[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _running(aggregate, value: Column, combine) -> Step:
+def _running(aggregate, value: Column, combine, last_row: int = -1) -> Step:
     def over(column: Column, window: WindowSpec) -> Column:
-        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
     return Step(value, over, lambda column, _order: aggregate(column), combine)
 

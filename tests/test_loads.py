@@ -21,6 +21,7 @@ from tests.support import (
     feed_reader,
     frame,
     july,
+    recorded,
 )
 
 
@@ -116,3 +117,10 @@ def test_a_staged_batch_has_to_be_loaded_before_the_next(spark, tmp_path):
         run_load(warehouse, feed_reader(spark, {}), "tuesday")
     assert warehouse.staging(ORDER).read().count() == 1
     assert (tmp_path / "elsewhere").is_dir()
+
+
+def test_a_dimension_load_redates_its_versions_without_a_join(spark, dirty):
+    with recorded(spark) as events:
+        load_dimension(stored_warehouse(dirty).dimension(CUSTOMER), dirty.changes(CUSTOMER), CUSTOMER, batch=1)
+    [write] = [plan for event in events if "WriteFiles" in (plan := event.get("physicalPlanDescription", ""))]
+    assert "Join" not in write and write.count("FileScan") == 1

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators.ordering import SLICE_ROWS_SETTING, Ordering, following, max_before, previous, sum_before
+from starloom.operators.ordering import (
+    SLICE_ROWS_SETTING,
+    Ordering,
+    following,
+    max_before,
+    max_overall,
+    previous,
+    sum_before,
+)
 from tests.support import assert_same_rows, executed_plan, frame, largest_task_share
 
 POSITIONS = {
@@ -30,10 +38,9 @@ def skewed_rows(spark, kind: str = "bigint"):
 
 
 def scan(rows, keys):
-    value = F.col("value")
-    return Ordering(keys, ["position"], like=rows).scan(
-        rows, before=previous(value), after=following(value), total=sum_before(value), highest=max_before(value)
-    )
+    steps = {"before": previous, "after": following, "total": sum_before, "highest": max_before, "top": max_overall}
+    ordering = Ordering(keys, ["position"], like=rows)
+    return ordering.scan(rows, **{name: step(F.col("value")) for name, step in steps.items()})
 
 
 def plain_window(rows, keys):
@@ -45,6 +52,7 @@ def plain_window(rows, keys):
         F.lead("value").over(window),
         F.coalesce(F.sum("value").over(earlier), F.lit(0)),
         F.max("value").over(earlier),
+        F.max("value").over(Window.partitionBy(*keys)),
     )
 
 
