@@ -1,6 +1,6 @@
 """Toxic passages as maximum-scoring segments of a text's token log-odds.
 
-1. Spark counts in how many toxic and clean texts each term occurs. A Dirichlet prior shrinks the log-odds of
+1. Spark counts how often toxic and clean texts mention each term. A Dirichlet prior shrinks the log-odds of
    rare terms, and those that stay high form the lexicon.
 2. Every token scores its log-odds less a small cost. One scan finds all maximal segments (Ruzzo and Tompa, 1999).
 3. By chance, a clean text of n tokens has K n exp(-lambda S) segments that score S or more (Karlin and Altschul,
@@ -26,6 +26,8 @@ from starloom.llm.words import Words
 
 # A token's terms are the word and its first bytes, so that evidence carries over to other endings.
 _STEM_BYTES = (4, 6)
+# A text that repeats a term is more evidence than one that has it once, but no single text may decide its weight.
+_MENTIONS_PER_TEXT = 3
 _CONTEXT_BITS = 64
 _FILTER_BITS = 22
 _SEGMENTS = "n_tokens long, passages array<struct<start: long, end: long, score: double>>"
@@ -33,16 +35,16 @@ _SEGMENTS = "n_tokens long, passages array<struct<start: long, end: long, score:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Term hashes in ascending order, with the number of toxic and of clean texts that have them.
+    """Term hashes in ascending order, with their mentions in toxic and in clean texts.
 
-    The prior adds `prior_texts` texts to each term, of which `toxic_share` are toxic, as among all terms.
+    The prior adds `prior_mentions` to each term, of which `toxic_share` are toxic, as among all terms.
     """
 
     terms: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
     toxic_share: float
-    prior_texts: float
+    prior_mentions: float
     min_log_odds: float
     token_cost: float
 
@@ -58,26 +60,33 @@ class Lexicon:
             token = np.flatnonzero(may_be_listed[terms >> (64 - _FILTER_BITS)])
             entry = np.minimum(np.searchsorted(self.terms, terms[token]), len(self.terms) - 1)
             is_listed = self.terms[entry] == terms[token]
-            token, toxic, clean = token[is_listed], self.toxic[entry[is_listed]], self.clean[entry[is_listed]]
+            token, entry = token[is_listed], entry[is_listed]
+            toxic, clean = self.toxic[entry], self.clean[entry]
             if labels is not None:
-                own = labels[np.searchsorted(words.bounds, token, "right") - 1]
-                toxic, clean = np.maximum(toxic - own, 0), np.maximum(clean - (1 - own), 0)
-            odds = _odds_ratio(toxic, clean, self.toxic_share, self.prior_texts)
+                text = np.searchsorted(words.bounds, token, "right") - 1
+                _, pair, times = np.unique(text << 32 | entry, return_inverse=True, return_counts=True)
+                own, is_toxic = np.minimum(times, _MENTIONS_PER_TEXT)[pair], labels[text]
+                toxic, clean = np.maximum(toxic - own * is_toxic, 0), np.maximum(clean - own * (1 - is_toxic), 0)
+            odds = _odds_ratio(toxic, clean, self.toxic_share, self.prior_mentions)
             scores[token] = np.maximum(scores[token], np.log(odds))
         return np.where(scores >= self.min_log_odds, scores, 0)
 
 
 @dataclass(frozen=True)
 class Chance:
-    """The extreme-value law of segment scores in clean text: K as `rate`, lambda as `decay`."""
+    """The extreme-value law of segment scores in clean text, as peaks over a threshold.
 
+    No segment scores below `floor`. There are `rate` per token, and their excess over it is exponential with `decay`.
+    """
+
+    floor: float
     rate: float
     decay: float
     max_expected: float
 
     def significant(self, segments: Column, n_tokens: Column) -> Column:
         """The segments that chance rarely gives, each with its `surprise`: minus the log of how often it does."""
-        offset = F.log(n_tokens * self.rate)
+        offset = F.log(n_tokens * self.rate) + self.floor * self.decay
         rated = F.transform(segments, lambda each: each.withField("surprise", each["score"] * self.decay - offset))
         return F.filter(rated, lambda each: each["surprise"] >= -log(self.max_expected))
 
@@ -95,7 +104,7 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 100_000,
     max_terms: int = 100_000,
-    prior_texts: float = 10.0,
+    prior_mentions: float = 10.0,
     min_log_odds: float = 1.5,
     token_cost: float = 0.01,
     max_expected: float = 0.1,
@@ -107,14 +116,15 @@ def train_toxicity(
     Without toxic examples the model finds nothing.
     """
     examples = labelled_sample(docs, labels, max_examples).select("text", "label")
-    lexicon = _learn_lexicon(examples, max_terms, prior_texts, min_log_odds, token_cost)
+    lexicon = _learn_lexicon(examples, max_terms, prior_mentions, min_log_odds, token_cost)
     scanned = save(computed(examples, partial(_scan, lexicon), _SEGMENTS, "text", "label").drop("text"), "segments")
 
+    floor, found = max(min_log_odds - token_cost, 0.0), F.size("passages")
     in_clean_texts = scanned.where(F.col("label") == 0).agg(
-        F.sum("n_tokens"), F.sum(F.size("passages")), F.sum(_total(F.col("passages.score")))
+        F.sum("n_tokens"), F.sum(found), F.sum(_total(F.col("passages.score")) - found * floor)
     )
-    tokens, segments, score = (1 + (value or 0) for value in in_clean_texts.first())
-    chance = Chance(segments / tokens, segments / score, max_expected)
+    tokens, segments, excess = (1 + (value or 0) for value in in_clean_texts.first())
+    chance = Chance(floor, segments / tokens, segments / excess, max_expected)
 
     # Evidence is a logarithm, so rounding leaves a few thousand values at most.
     evidence = F.round(_evidence(chance.significant(F.col("passages"), F.col("n_tokens"))), 2)
@@ -166,12 +176,12 @@ def _terms(words: Words) -> list[np.ndarray]:
     return [hashes.view(np.int64) for hashes in (words.hashes(), *stems)]
 
 
-def _odds_ratio(toxic, clean, share: float, prior_texts: float):
-    return (toxic / share + prior_texts) / (clean / (1 - share) + prior_texts)
+def _odds_ratio(toxic, clean, share: float, prior_mentions: float):
+    return (toxic / share + prior_mentions) / (clean / (1 - share) + prior_mentions)
 
 
 def _learn_lexicon(
-    examples: DataFrame, max_terms: int, prior_texts: float, min_log_odds: float, token_cost: float
+    examples: DataFrame, max_terms: int, prior_mentions: float, min_log_odds: float, token_cost: float
 ) -> Lexicon:
     partial_counts = map_pieces(examples, _count_terms, "term long, toxic long, clean long, contexts long", 2 << 20)
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
@@ -182,16 +192,18 @@ def _learn_lexicon(
     # Copies of a passage are one piece of evidence, so a term counts at most once per context that it was seen in.
     # Their number is estimated from the bits still clear; with none left the logarithm is null, which least skips.
     contexts = F.round(-_CONTEXT_BITS * F.log(1 - F.col("bits") / _CONTEXT_BITS))
-    log_odds = F.log(_odds_ratio(F.col("toxic"), F.col("clean"), share, prior_texts))
+    log_odds = F.log(_odds_ratio(F.col("toxic"), F.col("clean"), share, prior_mentions))
     # A training text is scored without its own count, which can lift a term over the threshold.
-    may_count = F.log(_odds_ratio(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), share, prior_texts))
+    fewest_clean = F.greatest(F.col("clean") - _MENTIONS_PER_TEXT, F.lit(0))
+    may_count = F.log(_odds_ratio(F.col("toxic"), fewest_clean, share, prior_mentions))
     listed = counts.select("term", F.least("toxic", contexts).alias("toxic"), "clean").where(may_count >= min_log_odds)
     strongest = listed.orderBy(log_odds.desc(), "term").limit(max_terms).toArrow().sort_by("term")
-    return Lexicon(*(column.to_numpy() for column in strongest.columns), share, prior_texts, min_log_odds, token_cost)
+    entries = [column.to_numpy() for column in strongest.columns]
+    return Lexicon(*entries, share, prior_mentions, min_log_odds, token_cost)
 
 
 def _count_terms(texts: pa.Array, labels: pa.Array) -> Columns:
-    """Per term: the toxic and the clean texts that have it, and a bit for each of its contexts in toxic texts."""
+    """Per term: its mentions in toxic and in clean texts, and a bit for each of its contexts in toxic texts."""
     words = Words.folded(texts)
     families, text = _terms(words), owners(words.counts)
     hashes, is_joined = families[0].view(np.uint64), text[1:] == text[:-1]
@@ -205,13 +217,14 @@ def _count_terms(texts: pa.Array, labels: pa.Array) -> Columns:
     ordered = np.sort(numbers << 32 | token)
     numbers, token = ordered >> 32, ordered & 0xFFFFFFFF
     is_toxic = labels.to_numpy()[text[token]].astype(np.int64)
-    once_per_text = run_bounds(numbers, text[token])[:-1]
-    toxic = np.bincount(numbers[once_per_text], is_toxic[once_per_text]).astype(np.int64)
+    runs = run_bounds(numbers, text[token])
+    first, mentions = runs[:-1], np.minimum(np.diff(runs), _MENTIONS_PER_TEXT)
+    toxic = np.bincount(numbers[first], mentions * is_toxic[first]).astype(np.int64)
     bits = is_toxic << (mix(neighbours) % _CONTEXT_BITS).view(np.int64)[token]
     return {
         "term": distinct,
         "toxic": toxic,
-        "clean": np.bincount(numbers[once_per_text]) - toxic,
+        "clean": np.bincount(numbers[first], mentions).astype(np.int64) - toxic,
         "contexts": np.bitwise_or.reduceat(bits, run_bounds(numbers)[:-1]),
     }
 

@@ -101,3 +101,16 @@ def test_toxic_passages_are_found_anywhere_in_unseen_texts(spark):
     assert all((row.toxicity >= 0.5) == (n % 5 == 0) for n, row in found.items())
     assert [long[passage.start : passage.end] for passage in found[500].passages] == [first, second]
     assert found[501].passages == [] and found[501].toxicity == min(row.toxicity for row in found.values())
+
+
+def test_a_few_rants_teach_an_insult_but_one_text_that_repeats_a_word_does_not(spark):
+    random = Random(14)
+
+    def mentioning(word: str, times: int) -> str:
+        return " ".join(f"{prose(random, 120 // times - 1)} {word}" for _ in range(times))
+
+    toxic = [mentioning(INSULTS[0], 3) for _ in range(3)] + [mentioning(INSULTS[1], 3) for _ in range(16)]
+    rows = [*toxic, mentioning("quince", 60), *[prose(random, 120) for _ in range(120)]]
+    model = train_toxicity(documents(spark, enumerate(rows)), labels(spark, [(n, int(n < 20)) for n in range(140)]))
+    unseen = documents(spark, enumerate(mentioning(word, 4) for word in (*INSULTS[:2], "quince")))
+    assert {n for n, row in by_id(score_toxicity(unseen, model)).items() if row.passages} == {0, 1}
