@@ -11,7 +11,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.tasks import save
+from starloom.llm.tasks import save, spare_name
 from starloom.operators.components import smallest_in_component
 from starloom.operators.joins import lookup
 
@@ -87,6 +87,30 @@ def with_fingerprints(docs: DataFrame, anchors: Sequence[str] = COMMON_WORDS) ->
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 
 
+def compare_fingerprints(
+    rows: DataFrame, others: Sequence[str], min_likeness: float, anchors: Sequence[str] = COMMON_WORDS
+) -> DataFrame:
+    """Compare each whole `text` with the texts beside it in the columns `others`, such as its earlier revisions.
+
+    Adds `fingerprint`, `n_signatures` and `length_partition`, and for each other column `<name>_fingerprint` and
+    `near_<name>`: the `pruned_jaccard` of the two at `min_likeness`. Null texts count as empty, and two texts without
+    words are equal. Rows are independent, so repeated rows get the same result and an empty table stays empty.
+    Other columns stay, unless a result has their name.
+    """
+    holder = spare_name(rows)
+    sets = F.struct(*[spot_signatures(F.col(name), anchors).alias(name) for name in ("text", *others)])
+    own = F.col(holder)["text"]
+    results = {
+        "fingerprint": fingerprint(own),
+        "n_signatures": F.size(own).cast("long"),
+        "length_partition": length_partition(F.size(own), min_likeness),
+    }
+    for name in others:
+        results[f"{name}_fingerprint"] = fingerprint(F.col(holder)[name])
+        results[f"near_{name}"] = pruned_jaccard(own, F.col(holder)[name], min_likeness)
+    return rows.withColumn(holder, sets).withColumns(results).drop(holder)
+
+
 def fingerprint_classes(docs: DataFrame, threshold: float = 0.8, anchors: Sequence[str] = COMMON_WORDS) -> DataFrame:
     """Per row: doc_id, n_signatures and class_id, the smallest doc_id reached by likenesses of `threshold` or more.
 

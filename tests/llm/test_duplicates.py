@@ -5,7 +5,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.fingerprints import fingerprint_classes, pruned_jaccard, spot_signatures, with_fingerprints
+from starloom.llm.fingerprints import (
+    compare_fingerprints,
+    fingerprint_classes,
+    pruned_jaccard,
+    spot_signatures,
+    with_fingerprints,
+)
 from starloom.llm.near_duplicates import ChosenPaths, drop_near_duplicates, near_duplicate_classes
 from starloom.llm.repeats import remove_repeats, repeated_passages
 from tests.llm import plain
@@ -109,6 +115,15 @@ def test_jaccard_is_pruned_by_length_alone(spark, first, second, likeness):
     assert spark.range(1).select(pruned_jaccard(*sets, threshold=0.5)).first()[0] == likeness
 
 
+def test_texts_of_one_row_are_compared_and_each_is_split_into_words_once(spark):
+    story = "the ba bo ko the ku mi mo the ra re ta"
+    rows = [(1, story, story.upper()), (2, story, story[:-2] + "tu"), (3, story, "the ba bo ko"), (4, None, "?")]
+    compared = compare_fingerprints(documents(spark, rows, "draft string"), ["draft"], min_likeness=0.4)
+    plan = executed_plan(compared)
+    assert plan.count("split(") == 2 and not any(node in plan for node in ("Python", "Arrow", "Pandas"))
+    assert_same_rows(compared.select("doc_id", "near_draft"), [(1, 1.0), (2, 0.5), (3, 0.0), (4, 1.0)])
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_fingerprint_classes_are_those_of_comparing_all_pairs(spark_at_scale, percent):
     random = Random(6)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bpe, jobs
 from starloom.llm.contamination import find_contamination
-from starloom.llm.fingerprints import fingerprint_classes, with_fingerprints
+from starloom.llm.fingerprints import compare_fingerprints, fingerprint_classes, with_fingerprints
 from starloom.llm.language import identify_language, train_dictionaries
 from starloom.llm.likelihood import score_likelihood
 from starloom.llm.near_duplicates import near_duplicate_classes
@@ -33,6 +33,7 @@ ADDING_COLUMNS = {
     "tokens": lambda docs: bpe.encode(docs, jobs.read_vocabulary()),
     "contamination": lambda docs: find_contamination(docs, docs.selectExpr("doc_id item_id", "left(text, 30) text")),
     "fingerprints": with_fingerprints,
+    "compared_fingerprints": lambda docs: compare_fingerprints(docs, ["source"], min_likeness=0.5),
 }
 OPERATORS = ADDING_COLUMNS | {
     "likelihood": lambda docs: score_likelihood(docs, F.col("doc_id") > 1),
