@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import dropwhile
 
 # Elements below this depth join their parent, as they do in browsers.
 _MAX_DEPTH = 60
@@ -48,8 +49,12 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies footer form header masthead menu modal nav navbar navigation newsletter notice pagination popup
     promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
-# A class such as "has-sidebar" describes the layout around the article.
-_LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]")
+# ARIA roles of notices and controls.
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog menubar search toolbar".split())
+# A class such as "has-sidebar" or "comments-open" describes what is around the article.
+_LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]|[-_](?:open|closed|enabled|disabled)$")
+_ARTICLE_LABEL = re.compile(r"^main\b|(?<![a-z])(?:article|entry|post|story)(?![a-z])")
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -73,6 +78,9 @@ class Node:
         for child in self.children:
             yield from child.blocks()
 
+    def holds(self, tag: str) -> bool:
+        return any(child.tag == tag or child.holds(tag) for child in self.children)
+
 
 def parse(html: str) -> Node:
     """The tree of a page. A node's label is its tag with its first class or its id, less any digits."""
@@ -95,12 +103,16 @@ class _Open:
         self.tag, self.label, self.is_hidden, self.is_suspect = tag, label, is_hidden, is_suspect
         self.children: list[Node] = []
         self.pending: list[str] = []
-        self.linked = 0
+        self.size = self.linked = 0
+
+    def add(self, child: Node) -> None:
+        self.children.append(child)
+        self.size += child.size
 
     def end_block(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
-                self.children.append(Node("", "", [], text, self.linked))
+                self.add(Node("", "", [], text, self.linked))
             self.pending, self.linked = [], 0
 
     def as_node(self) -> Node:
@@ -164,18 +176,35 @@ class _Builder:
         if element.is_hidden:
             return
         node = element.as_node()
-        is_page_header = node.tag == "header" and not any(outer.tag in ("article", "main") for outer in self._open)
-        if node.size and not is_page_header and (node.is_landmark or not element.is_suspect):
+        if node.size and not self._is_furniture(node, element.is_suspect):
             self._open[-1].end_block()
-            self._open[-1].children.append(node)
+            self._open[-1].add(node)
+
+    def _is_furniture(self, node: Node, is_suspect: bool) -> bool:
+        """Judge an element that has just ended, by what it holds and by the elements still open around it.
+
+        A header stays if it has an article's headline, and a form if it wraps an article. An article that follows
+        more text than its own within another is a reader's comment.
+        """
+        if node.tag == "header":
+            in_article = any(_ARTICLE_LABEL.search(element.label) for element in (node, *self._open))
+            return not (in_article and (node.is_landmark or node.holds("h2")))
+        if node.is_landmark or (node.tag == "form" and node.holds("article")):
+            return False
+        if node.tag == "article" and not is_suspect:
+            around = dropwhile(lambda element: element.tag != "article", self._open)
+            return node.size < sum(element.size for element in around)
+        return is_suspect
 
 
 def _opened(tag: str, attributes: str) -> _Open:
     if not attributes:
         return _Open(tag, tag, tag in _FURNITURE_TAGS, tag in _FURNITURE_WORDS)
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    lowered = attributes if attributes.islower() else _CAMEL_HUMP.sub("-", attributes).lower()
+    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(lowered)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [tag, *re.findall("[a-z]+", " ".join(name for name in names.split() if not _LAYOUT_CLASS.search(name)))]
     is_hidden = tag in _FURNITURE_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     label = ".".join([tag, *re.sub(r"\d+", "", names).split()[:1]])[:60]
-    return _Open(tag, label, is_hidden, not _FURNITURE_WORDS.isdisjoint(words))
+    is_suspect = values.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
+    return _Open(tag, label, is_hidden, is_suspect)

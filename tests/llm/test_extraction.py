@@ -73,6 +73,14 @@ def test_clashing_columns_are_kept_and_an_empty_table_stays_empty(spark):
         ("<ul><li>a<li>b</ul>c<br> <br>d<div hidden>e</div><form><label>f</label></form>", ["a", "b", "c", "d"]),
         ("<p>a <button>x</button>b <a href=y>link</a></p><p><a href=z>all link</a></p>", ["a b link", "all link"]),
         ('<form><div class="has-sidebar"><h1>head</h1><p>body</p></div></form>', ["head", "body"]),
+        ("<form><article><p>body</p></article></form><form><h2>reply</h2><p>be kind</p></form>", ["body"]),
+        ('<article class="post comments-open"><p>body</p></article>', ["body"]),
+        ('<article><p>body</p><div class="commentList">a</div><div id="adSlot">b</div></article>', ["body"]),
+        ('<article><p>body</p><div role="dialog">a</div><p role="alert">b</p></article>', ["body"]),
+        ("<header><h2>site</h2></header><article><header><h2>head</h2></header>body</article>", ["head", "body"]),
+        ('<div class="post"><header><h1>head</h1></header><p>long body</p></div>', ["head", "long body"]),
+        ("<article><p>long body</p><section><article><p>reply</p></article></section></article>", ["long body"]),
+        ("<article><p>lede</p><article><p>long body</p></article></article>", ["lede", "long body"]),
         pytest.param("<div>" * 5_000 + "deep", ["deep"], id="deep"),
         pytest.param(f'<div class="{"a" * 500_000}">x &#{"9" * 5_000};', ["x \ufffd"], id="long names"),
         pytest.param("<p>long</p>" * 50_000, ["long"] * 50_000, id="long"),
