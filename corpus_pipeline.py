@@ -8,7 +8,7 @@ whatever their names. Texts of any length are taken whole, and an empty table st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe
+from starloom.llm import bpe, cli
 from starloom.llm.contamination import find_contamination
 from starloom.llm.jobs import read_labels, read_table, read_vocabulary
 from starloom.llm.near_duplicates import drop_near_duplicates
@@ -85,3 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole `row`, so that an operator's results cannot replace any of its columns."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})
