@@ -2,13 +2,12 @@
 
 A passage of m characters that occurs with at most k edits shares at least m + 1 - q (k + 1) of its q-grams with
 the text (the q-gram lemma), and they lie on k + 1 neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, as by Rasmussen, Stoye and Myers (2006), and only bands that reach the bound are
-aligned. The filter loses no occurrence within the budget.
+overlapping bands of diagonals, as by Rasmussen, Stoye and Myers (2006). The count slides along each band, and only
+the passages for which it reaches the bound are aligned. The filter loses no occurrence within the budget.
 
 The benchmark travels to the documents in shards of bounded size, and each shard costs one scan of them.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, owners, ranges, run_bounds, tally, weighed_bounds
+from starloom.llm.arrays import GOLDEN, owners, ranges, run_bounds, weighed_bounds
 from starloom.llm.tasks import Columns, computed, save, spare_name, whole_text
 from starloom.llm.words import SPACE, Words
 from starloom.operators.joins import lookup
@@ -37,7 +36,7 @@ _NO_CHARACTER = 0xFFFFFFFF
 class EditBudget:
     """What counts as a leak: a passage of an item that a text has with at most `error_rate` edits per character.
 
-    Items are cut into passages of `passage_chars` that overlap by half, so excerpts are found too. A shorter item is
+    Any `passage_chars` consecutive characters of an item are a passage, wherever they start. A shorter item is
     one passage, and one below `min_chars` is too common to prove anything. The lemma needs one q-gram to survive, so
     error_rate must be below 1 / q, and a passage of m characters is allowed fewer than m // q edits in any case.
     """
@@ -117,29 +116,30 @@ class _Characters:
 
 
 class _Index:
-    """The passages of a shard of the benchmark, and where each q-gram lies in them."""
+    """The items of a shard of the benchmark, and where each q-gram lies in them.
+
+    A passage is known by its offset in `codes`. Those of item i go from starts[i] to last_starts[i].
+    """
 
     def __init__(self, texts: pa.Array, budget: EditBudget):
-        items, stride = _Characters(texts), max(budget.passage_chars // 2, 1)
+        items = _Characters(texts)
         sizes = items.ends - items.starts
-        last_start = np.maximum(sizes - budget.passage_chars, 0)
-        self.passages_per_item = np.where(sizes >= budget.min_chars, -(-last_start // stride) + 1, 0)
-        self.item = owners(self.passages_per_item)
-        skipped = np.minimum(ranges(0, self.passages_per_item) * stride, last_start[self.item])
-        self.codes, self.starts = items.codes, items.starts[self.item] + skipped
-        self.lengths = np.minimum(sizes, budget.passage_chars)[self.item]
-
-        counts = self.lengths - budget.q + 1
-        grams = items.q_grams(budget.q)[ranges(self.starts, counts)]
+        self.passage_chars = np.minimum(sizes, budget.passage_chars)
+        self.min_shared = budget.min_shared(self.passage_chars)
+        self.codes, self.starts, self.last_starts = items.codes, items.starts, items.ends - self.passage_chars
+        self.item = owners(np.diff(items.starts, append=len(items.codes))).astype(np.int32)
+
+        offsets = ranges(items.starts, np.where(sizes >= budget.min_chars, sizes - budget.q + 1, 0))
+        grams = items.q_grams(budget.q)[offsets]
         order = np.argsort(grams)
-        self.passage, self.offset = owners(counts).astype(np.int32)[order], ranges(0, counts).astype(np.int32)[order]
+        self.offset = offsets[order]
         self._bounds = run_bounds(grams[order])
         self._grams = grams[order[self._bounds[:-1]]]
         self._may_have = np.zeros(1 << _FILTER_BITS, bool)
         self._may_have[self._grams >> (64 - _FILTER_BITS)] = True
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places whose q-gram is in a passage, with the first and the number of its entries."""
+        """The places whose q-gram is in an item, with the first and the number of its entries."""
         places = np.flatnonzero(self._may_have.take(grams >> (64 - _FILTER_BITS)))
         gram = np.minimum(np.searchsorted(self._grams, grams[places]), len(self._grams) - 1)
         is_known = self._grams[gram] == grams[places]
@@ -148,15 +148,15 @@ class _Index:
 
 
 class _Finder:
-    """Band b of a passage holds the diagonals from b * step to (b + 2) * step, so any step + 1 lie within one.
+    """Band b holds the diagonals from b * step to (b + 2) * step, so any step + 1 lie within one.
 
-    A diagonal is the place where the passage would begin, plus a margin that keeps band numbers positive.
+    A diagonal is a place in the texts less an offset in the items. An occurrence is (text, passage, start, edits).
     """
 
     def __init__(self, items: pa.Table, budget: EditBudget):
         self._items, self._budget = items, budget
         self._step = max(int(budget.edits(np.array(budget.passage_chars))), 1)
-        self._margin = budget.passage_chars + 2 * self._step
+        self._overlap = budget.passage_chars + 2 * self._step
 
     @cached_property
     def _index(self) -> _Index:
@@ -164,58 +164,95 @@ class _Finder:
 
     def __call__(self, texts: pa.Array) -> Columns:
         characters, index = _Characters(texts), self._index
-        found = defaultdict(list)
-        for bands in self._filter(characters):
-            for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                for text, passage, *rest in self._verify(characters, *bands[:, first : first + _BANDS_AT_ONCE]):
-                    found[text, index.item[passage]].append((passage, *rest))
-
         matches = [[] for _ in range(len(texts))]
-        for (text, item), occurrences in found.items():
-            passages, starts, ends, edits = zip(*occurrences)
-            span = characters.original_span(text, min(starts), max(ends))
-            coverage = len(set(passages)) / index.passages_per_item[item]
-            matches[text].append((self._items["item_id"][item].as_py(), *span, min(edits), coverage))
+        for found_in, passages, starts, edits in self._occurrences(characters):
+            for first, end in pairwise(run_bounds(found_in, index.item[passages])):
+                text, item, own = found_in[first], index.item[passages[first]], slice(first, end)
+                span = characters.original_span(text, starts[own].min(), starts[own].max() + index.passage_chars[item])
+                coverage = (end - first) / (index.last_starts[item] - index.starts[item] + 1)
+                matches[text].append((self._items["item_id"][item].as_py(), *span, edits[own].min(), coverage))
         return {"matches": matches}
 
-    def _filter(self, characters: _Characters) -> Iterator[np.ndarray]:
-        """The (text, passage, band) that meet the lemma's bound. Slices of the hits overlap by a band's length."""
-        index = self._index
+    def _occurrences(self, characters: _Characters) -> Iterator[np.ndarray]:
+        """The best occurrence of each passage in each text, for some whole texts at a time.
+
+        Hits are taken in slices that overlap by a passage's band, so one of them has all hits of an occurrence.
+        """
+        index, found = self._index, np.zeros((4, 0), np.int64)
         places, entries, counts = index.look_up(characters.q_grams(self._budget.q))
         for first, end in pairwise(weighed_bounds(counts, _HITS_AT_ONCE)):
-            own = slice(first, np.searchsorted(places, places[end - 1] + self._margin))
-            entry, place = ranges(entries[own], counts[own]), np.repeat(places[own], counts[own])
-            band = (place - index.offset[entry] + self._margin) // self._step
-            cell = index.passage[entry].astype(np.int64) << 32 | band
-            cells, shared = tally(np.append(cell, cell - 1))
-            cells = cells[shared >= self._budget.min_shared(index.lengths[cells >> 32])]
-
-            passage, band = cells >> 32, cells & 0xFFFFFFFF
-            begin = band * self._step - self._margin
+            first_text = np.searchsorted(characters.ends, places[first], "right")
+            yield found[:, found[0] < first_text]
+            found, fresh = found[:, found[0] >= first_text], []
+
+            own = slice(first, np.searchsorted(places, places[end - 1] + self._overlap))
+            place, offset = np.repeat(places[own], counts[own]), index.offset[ranges(entries[own], counts[own])]
+            for candidates in self._filter(characters, place, offset):
+                is_open = (candidates[0] >= first_text) & _may_improve(found, *candidates)
+                if is_open.any():
+                    fresh.append(self._verify(characters, *candidates[:, is_open]))
+            found = _best(np.hstack([found, *fresh]))
+        yield found
+
+    def _filter(self, characters: _Characters, place: np.ndarray, offset: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of the (text, passage, begin) that meet the lemma's bound; `begin` is on a band's first diagonal.
+
+        A passage meets it if it reaches from a hit to the one that completes the count, in order of offset.
+        """
+        index = self._index
+        cells = (place - offset) // self._step << 32 | offset
+        cells = np.sort(np.append(cells, cells - (1 << 32)))
+        item = index.item[cells & 0xFFFFFFFF]
+        last_hit = np.arange(len(cells)) + index.min_shared[item] - 1
+        origin, reach = cells >> 32 << 32, index.passage_chars[item] - self._budget.q
+        lows = np.maximum(cells.take(last_hit, mode="clip") - reach, origin + index.starts[item])
+        highs = np.minimum(cells, origin + index.last_starts[item])
+        meets = (last_hit < len(cells)) & (lows <= highs)
+        lows, highs = lows[meets], highs[meets]
+        lows[1:] = np.maximum(lows[1:], highs[:-1] + 1)
+
+        counts = highs - lows + 1
+        for first, end in pairwise(weighed_bounds(counts, _BANDS_AT_ONCE)):
+            cell = ranges(lows[first:end], counts[first:end])
+            passage = cell & 0xFFFFFFFF
+            begin = (cell >> 32) * self._step + passage
             first_text = np.searchsorted(characters.ends, begin, "right")
-            texts = np.searchsorted(characters.starts, begin + 2 * self._step, "right") - first_text
-            texts = np.maximum(texts, 0)
-            yield np.array([ranges(first_text, texts), np.repeat(passage, texts), np.repeat(band, texts)])
+            texts = np.maximum(np.searchsorted(characters.starts, begin + 2 * self._step, "right") - first_text, 0)
+            yield np.array([ranges(first_text, texts), np.repeat(passage, texts), np.repeat(begin, texts)])
 
-    def _verify(self, characters: _Characters, text: np.ndarray, passage: np.ndarray, band: np.ndarray) -> list:
+    def _verify(self, characters: _Characters, text: np.ndarray, passage: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Align each passage within its band, all at once and row by row, with a free start and end in the text.
 
-        Returns (text, passage, start, end, edits) for those within the budget, one per text and passage.
+        Returns the occurrences within the budget.
         """
         index, width = self._index, 2 * self._step
-        lengths, begin = index.lengths[passage], band * self._step - self._margin
+        lengths = index.passage_chars[index.item[passage]]
         places = begin + np.arange(lengths.max() + width)[:, None]
         in_text = (places >= characters.starts[text]) & (places < characters.ends[text])
         region = np.where(in_text, characters.codes.take(places, mode="clip"), _NO_CHARACTER)
 
-        costs, diagonals = np.zeros((width, len(band)), np.int32), np.arange(width, dtype=np.int32)[:, None]
+        costs = np.zeros((width, len(begin)), np.min_scalar_type(lengths.max() + 1))
         for row in range(lengths.max()):
-            fresh = costs + (region[row : row + width] != index.codes.take(index.starts[passage] + row, mode="clip"))
+            fresh = costs + (region[row : row + width] != index.codes.take(passage + row, mode="clip"))
             np.minimum(fresh[:-1], costs[1:] + 1, out=fresh[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(fresh - diagonals) + diagonals, costs)
+            for before, diagonal in pairwise(fresh):
+                np.minimum(diagonal, before + 1, out=diagonal)
+            np.copyto(costs, fresh, where=row < lengths)
 
         edits, start = costs.min(axis=0), begin + costs.argmin(axis=0)
-        good = np.flatnonzero(edits <= self._budget.edits(lengths))
-        good = good[np.lexsort((start[good], edits[good], passage[good], text[good]))]
-        best = good[run_bounds(text[good], passage[good])[:-1]]
-        return np.array([text, passage, start, start + lengths, edits]).T[best].tolist()
+        return np.array([text, passage, start, edits])[:, edits <= self._budget.edits(lengths)]
+
+
+def _best(occurrences: np.ndarray) -> np.ndarray:
+    """In order of text and passage, the first of their occurrences with the fewest edits."""
+    text, passage, start, edits = occurrences
+    order = np.lexsort((start, edits, passage, text))
+    return occurrences[:, order[run_bounds(text[order], passage[order])[:-1]]]
+
+
+def _may_improve(best: np.ndarray, text: np.ndarray, passage: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """False where the text is known to have the passage earlier and without edits, as a repetitive one soon is."""
+    if not best.size:
+        return np.ones(len(text), bool)
+    known = best.take(np.searchsorted(best[0] << 32 | best[1], text << 32 | passage), axis=1, mode="clip")
+    return (known[0] != text) | (known[1] != passage) | (known[2] > begin) | (known[3] > 0)

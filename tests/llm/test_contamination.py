@@ -2,8 +2,10 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from starloom.llm import contamination
 from starloom.llm.contamination import EditBudget, find_contamination
 from tests.llm import plain
 from tests.llm.corpus import by_id, documents, prose
@@ -40,6 +42,37 @@ def test_exactly_the_occurrences_within_the_budget_are_found(spark_at_scale, bud
         assert row.contaminated == bool(expected)
 
 
+def test_an_excerpt_is_found_wherever_it_starts_in_its_item(spark):
+    item = prose(Random(12), 60).replace(" ", "")[:300]
+    texts = [item[start : start + size] for size in (89, 90, 96, 110) for start in range(len(item) - size + 1)]
+    found = find_contamination(documents(spark, enumerate(texts)), frame(spark, ITEMS, [(1, item)])).collect()
+    edits = {(len(row.text), *(match.edits for match in row.matches)) for row in found}
+    assert edits == {(89,), (90, 6), (96, 0), (110, 0)}
+
+
+@pytest.mark.parametrize("budget", [EditBudget(), EditBudget(30, 24, 0.15, 4)])
+def test_edited_excerpts_match_the_passages_that_the_full_edit_distance_allows(spark, budget):
+    random, size = Random(13), budget.passage_chars
+    item, allowed = prose(random, 60).replace(" ", "")[: size + 30], int(size * budget.error_rate)
+    passages = plain.windows(item, size)
+    texts = [f"ko{with_typos(random, ''.join(passage), random.randint(0, allowed + 4))}ba" for passage in passages]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, ITEMS, [(1, item)])
+    for row in find_contamination(docs, benchmark, budget).collect():
+        edits = [d for passage in passages if (d := plain.fewest_edits(passage, row.text)) <= allowed]
+        expected = [(min(edits), len(edits) / len(passages))] if edits else []
+        assert [(match.edits, match.coverage) for match in row.matches] == expected
+
+
+def test_matches_do_not_depend_on_how_the_hits_are_sliced(monkeypatch):
+    random = Random(14)
+    items = [prose(random, 25), prose(random, 6), "ab" * 60]
+    texts = pa.array([" ".join(with_typos(random, item, n) for item in random.choices(items, k=3)) for n in range(9)])
+    finder = contamination._Finder(pa.table({"item_id": range(len(items)), "text": items}), EditBudget())
+    at_once = finder(texts)
+    monkeypatch.setattr(contamination, "_HITS_AT_ONCE", 150)
+    assert finder(texts) == at_once and all(at_once["matches"])
+
+
 def test_excerpts_are_found_in_any_case_and_layout_and_located_in_the_original(spark):
     random = Random(9)
     item = prose(random, 80, "pré gü ñu lo ta")
