@@ -1,8 +1,8 @@
 """The main text of web pages, by inducing a wrapper for each host from all of its pages.
 
-Each task merges the pages that it reads into partial wrappers, so only those are shuffled. They are merged in
-two rounds, the first of which spreads a large host over many tasks. Then every page is aligned with the finished
-wrapper of its host.
+Pages are reduced to outlines, whose paths and texts are counted per host to learn exactly which can be template.
+Each task merges the outlines that it reads into partial wrappers. Those are merged in two steps, the first of which
+spreads a large host over many tasks. Then every page is aligned with the finished wrapper of its host.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,16 +10,18 @@ from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.markup import parse
 from starloom.llm.tasks import Columns, computed, fold_pieces, map_pieces, save, spare_name, whole_text
-from starloom.llm.wrappers import Slot, as_template, main_blocks, merge_wrappers
+from starloom.llm.wrappers import Slot, as_template, features, main_blocks, mark_common, merge_wrappers
 from starloom.operators.joins import lookup
 
 _TASKS_PER_HOST = 256
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def host_of(url: Column) -> Column:
@@ -27,11 +29,13 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:\s]*)", 1)), F.lit(""))
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
+def induce_wrappers(pages: DataFrame, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
     """`host` and `wrapper` (JSON) for each host with two or more of the `pages` (url, html). Nulls teach nothing."""
     known = pages.select(host_of(F.col("url")).alias("host"), "html").dropna().withColumn("html", whole_text("html"))
+    outlines = save(map_pieces(known, _outline_pages, "host string, outline string", 4 << 20), "outlines")
+    paired = lookup(outlines, _common_features(outlines, max_broadcast_bytes), ["host"], "inner")
     schema = "host string, wrapper string"
-    parts = map_pieces(known, _wrap_pages, schema, 4 << 20)
+    parts = map_pieces(paired, _wrap_pages, schema)
     spread = parts.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(_TASKS_PER_HOST)))
     parts = fold_pieces(spread.sortWithinPartitions("host", "wrapper"), partial(_merge_hosts, False), schema)
     gathered = parts.repartition("host").sortWithinPartitions("host", "wrapper")
@@ -39,7 +43,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(
-    pages: DataFrame, wrappers: DataFrame | None = None, max_broadcast_bytes: int = 16 << 20
+    pages: DataFrame, wrappers: DataFrame | None = None, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Add `text`: the article of each whole page, without template, furniture or markup.
 
@@ -51,18 +55,46 @@ def extract_main_text(
     equally good regions the first wins. Repeated rows get the same text, and an empty table stays empty.
     Other columns stay; a `text` is replaced.
     """
-    wrappers = (induce_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
+    wrappers = (induce_wrappers(pages, max_broadcast_bytes) if wrappers is None else wrappers).select("host", "wrapper")
     host, wrapper = spare_name(pages, "_host"), spare_name(pages, "_wrapper")
-    table = (F.broadcast(wrappers) if size <= max_broadcast_bytes else wrappers.hint("merge")).toDF(host, wrapper)
+    table = _for_lookup(wrappers, F.octet_length("wrapper"), max_broadcast_bytes).toDF(host, wrapper)
     paired = lookup(pages.withColumn(host, host_of(F.col("url"))), table, [host])
     return computed(paired, _extract, "text string", whole_text("html"), wrapper).drop(host, wrapper)
 
 
-def _wrap_pages(hosts: pa.Array, pages: pa.Array) -> Columns:
+def _common_features(outlines: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """For each `host` with two or more pages, the features that are `common`: on more than half of them."""
+    totals = outlines.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
+    listed = computed(outlines, _list_features, "features array<long>", "outline")
+    counts = listed.select("host", F.explode("features").alias("feature")).groupBy("host", "feature").count()
+    shared = lookup(counts.where(F.col("count") > 1), _for_lookup(totals, F.lit(8), max_broadcast_bytes), ["host"])
+    common = shared.where(2 * F.col("count") > F.col("pages")).groupBy("host").agg(F.collect_list("feature"))
+    return _for_lookup(save(common.toDF("host", "common"), "features"), 8 * F.size("common"), max_broadcast_bytes)
+
+
+def _for_lookup(hosts: DataFrame, value_bytes: Column, max_broadcast_bytes: int) -> DataFrame:
+    size = hosts.agg(F.sum(F.octet_length("host") + value_bytes)).first()[0] or 0
+    return F.broadcast(hosts) if size <= max_broadcast_bytes else hosts.hint("merge")
+
+
+def _outline_pages(hosts: pa.Array, pages: pa.Array) -> Columns:
+    distinct = dict.fromkeys(zip(hosts.to_pylist(), pages.to_pylist()))
+    return {"host": [host for host, _ in distinct], "outline": [Slot.of(parse(html)).dumps() for _, html in distinct]}
+
+
+def _list_features(outlines: pa.Array) -> Columns:
+    """The features of each outline, as signed numbers since Spark has no others."""
+    each = (features(Slot.loads(outline)) for outline in outlines.to_pylist())
+    return {"features": [np.fromiter(own, np.uint64).view(np.int64) for own in each]}
+
+
+def _wrap_pages(hosts: pa.Array, outlines: pa.Array, common: pa.Array) -> Columns:
     wrappers: dict[str, Slot] = {}
-    for host, html in dict.fromkeys(zip(hosts.to_pylist(), pages.to_pylist())):
-        own = Slot.of(parse(html))
+    common_on: dict[str, set[int]] = {}
+    for row, (host, outline) in enumerate(zip(hosts.to_pylist(), outlines.to_pylist())):
+        if host not in common_on:
+            common_on[host] = set(common[row].values.to_numpy().view(np.uint64).tolist())
+        own = mark_common(Slot.loads(outline), common_on[host])
         wrappers[host] = merge_wrappers(wrappers[host], own) if host in wrappers else own
     return {"host": list(wrappers), "wrapper": [wrapper.dumps() for wrapper in wrappers.values()]}
 

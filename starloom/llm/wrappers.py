@@ -3,6 +3,9 @@
 Trees are aligned by simple tree matching (Yang, 1991). Merging a page into a wrapper and merging two wrappers are
 the same step, so wrappers can be built in parts. A node whose text is the same on most pages is template; one whose
 text varies is a slot, and the article lies where slots hold the most text.
+
+A part cannot tell what is rare on the whole host. So the features of all pages are counted first: their paths of
+labels from the root, and the texts at each path. What is on more than half of them is common, and never forgotten.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import pairwise
 
 import xxhash
@@ -19,8 +22,8 @@ from starloom.llm.markup import Node
 
 # Of many siblings with one label, so many at each end are nodes of their own. The others form one repeated slot.
 _EDGE_SIBLINGS = 2
-_TEXTS_PER_SLOT = 6
-_MAX_SLOTS = 500
+# Nodes that are not common cannot be template. So many are kept beside the common ones, for their usual size.
+_MAX_RARE_SLOTS = 500
 # Inside an article element, a text must be on so many pages to be template. Fewer may be copies of one article.
 _MIN_PAGES_IN_ARTICLE = 3
 _MAX_TEMPLATE_SHARE = 0.5
@@ -34,14 +37,16 @@ _CONTENT_LABEL = re.compile("article|content|entry|main|post|story")
 class Slot:
     """A node of a wrapper, which stood for `count` page nodes with `chars` characters outside links.
 
-    `texts` has lower bounds for the counts of its commonest texts, by hash (a Misra-Gries summary).
+    `texts` has the number of pages for each text, by hash. It `is_common` if most pages of the host have its path.
     """
 
-    __slots__ = ("label", "count", "chars", "texts", "children", "nodes")
+    __slots__ = ("label", "count", "chars", "texts", "children", "nodes", "is_common")
 
-    def __init__(self, label: str, count: int, chars: int, texts: dict[int, int], children: list[Slot], nodes=()):
+    def __init__(
+        self, label: str, count: int, chars: int, texts: dict[int, int], children: list[Slot], nodes=(), is_common=False
+    ):
         self.label, self.count, self.chars, self.texts, self.children = label, count, chars, texts, children
-        self.nodes = nodes
+        self.nodes, self.is_common = nodes, is_common
 
     @classmethod
     def of(cls, *nodes: Node) -> Slot:
@@ -64,13 +69,16 @@ class Slot:
 
     @classmethod
     def loads(cls, text: str) -> Slot:
-        def build(label, count, chars, texts, children) -> Slot:
-            return cls(label, count, chars, dict(texts), [build(*child) for child in children])
+        def build(label, count, chars, texts, children, is_common=False) -> Slot:
+            return cls(label, count, chars, dict(texts), [build(*child) for child in children], is_common=is_common)
 
         return build(*json.loads(text))
 
     def dumps(self) -> str:
-        return json.dumps(self, default=lambda s: [s.label, s.count, s.chars, list(s.texts.items()), s.children])
+        def fields(slot: Slot) -> list:
+            return [slot.label, slot.count, slot.chars, list(slot.texts.items()), slot.children, slot.is_common]
+
+        return json.dumps(self, default=fields)
 
     def walk(self) -> Iterator[Slot]:
         yield self
@@ -111,14 +119,31 @@ def match_trees(first: Slot, second: Slot) -> tuple[int, Matching]:
     return weight + best[-1][0], matching[::-1]
 
 
+def features(outline: Slot) -> set[int]:
+    """Hashes of a page's paths of labels, and of the texts at each."""
+    return {feature for path, slot in _paths(outline) for feature in (path, *(path ^ text for text in slot.texts))}
+
+
+def mark_common(outline: Slot, common: Container[int]) -> Slot:
+    """Mark the nodes of a page that are among its host's `common` features, and keep only such texts."""
+    for path, slot in _paths(outline):
+        slot.is_common = path in common
+        slot.texts = {text: pages for text, pages in slot.texts.items() if path ^ text in common}
+    return outline
+
+
 def merge_wrappers(wrapper: Slot, other: Slot) -> Slot:
-    """Add `other` to `wrapper`. An overgrown wrapper forgets its rarest nodes, which then count as varying."""
+    """Add `other` to `wrapper`. Common nodes all stay, and so do those on half of the pages so far.
+
+    Of too many others, the rarest are forgotten, and then count as varying.
+    """
     _absorb(wrapper, other, match_trees(wrapper, other)[1])
     slots = list(wrapper.walk())
-    if len(slots) > _MAX_SLOTS:
-        too_rare = sorted(slot.count for slot in slots)[-_MAX_SLOTS]
+    rare = [slot.count for slot in slots if not slot.is_common]
+    if len(rare) > _MAX_RARE_SLOTS:
+        too_rare = min(sorted(rare)[-_MAX_RARE_SLOTS], (wrapper.count - 1) // 2)
         for slot in slots:
-            slot.children = [child for child in slot.children if child.count > too_rare or child.count >= wrapper.count]
+            slot.children = [child for child in slot.children if child.is_common or child.count > too_rare]
     return wrapper
 
 
@@ -155,14 +180,18 @@ def _text_hash(node: Node) -> int:
     return xxhash.xxh3_64_intdigest(node.text.encode())
 
 
+def _paths(slot: Slot, above: int = 0) -> Iterator[tuple[int, Slot]]:
+    path = xxhash.xxh3_64_intdigest(slot.label.encode(), above)
+    yield path, slot
+    for child in slot.children:
+        yield from _paths(child, path)
+
+
 def _absorb(slot: Slot, other: Slot, matching: Matching) -> None:
     slot.count += other.count
     slot.chars += other.chars
     for text, pages in other.texts.items():
         slot.texts[text] = slot.texts.get(text, 0) + pages
-    if len(slot.texts) > _TEXTS_PER_SLOT:
-        excess = sorted(slot.texts.values())[-_TEXTS_PER_SLOT - 1]
-        slot.texts = {text: pages - excess for text, pages in slot.texts.items() if pages > excess}
 
     children, next_own, next_other = [], 0, 0
     for own, theirs, below in matching:

@@ -52,6 +52,42 @@ def test_articles_are_extracted_from_every_layout(spark_at_scale, max_broadcast_
     assert_same_rows(found.select("url", "text"), [(url, article) for url, _, article in rows])
 
 
+def boxes(kind: str, count: int) -> str:
+    """Constant blocks with a label each. Labels ignore digits, so the numbers are spelled in letters."""
+    names = ("".join("bcdfghjklm"[int(digit)] for digit in str(n)) for n in range(count))
+    return "".join(f'<p class="{kind}{name}">Share this {name}</p>' for name in names)
+
+
+def pages_of(host: str, template: str, numbers: range) -> list[tuple[str, str, str]]:
+    stories = [(f"//{host}/{n}", f"Story {n}", prose(Random(n), 40)) for n in numbers]
+    return [(url, f"<h1>{head}</h1><p>{body}</p>{template}", f"{head}\n\n{body}") for url, head, body in stories]
+
+
+def extracted(spark, rows: list[tuple], tasks: int) -> dict[str, str]:
+    pages = frame(spark, "url string, html string, article string", rows).coalesce(1).repartition(tasks)
+    return dict(extract_main_text(pages).select("url", "text").collect())
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_a_large_template_survives_an_odd_page(spark, tasks):
+    rows = []
+    for host, (place, odd) in enumerate([(0, ""), (4, ""), (8, ""), (4, "<div>Not found</div>")]):
+        own = pages_of(f"{host}.example", boxes("x", 600), range(8))
+        rows += [*own[:place], (f"//{host}.example/odd", odd, "Not found" if odd else ""), *own[place:]]
+    assert extracted(spark, rows, tasks) == {url: article for url, _, article in rows}
+
+
+def test_the_layout_of_most_pages_is_learned_after_another_one(spark):
+    old, new = pages_of("a.example", boxes("x", 400), range(5)), pages_of("a.example", boxes("y", 150), range(5, 11))
+    found = extracted(spark, old + new, 1)
+    assert [found[url] for url, _, _ in new] == [article for _, _, article in new]
+
+
+def test_all_constant_texts_of_like_named_siblings_are_template(spark):
+    rows = pages_of("a.example", "".join(f'<p class="x{n}">Share this {n}</p>' for n in range(600)), range(4))
+    assert extracted(spark, rows, 2) == {url: article for url, _, article in rows}
+
+
 def test_near_copies_of_one_article_are_not_taken_for_template():
     shared = prose(Random(1), 60)
     pages = [parse(f"<article><h1>Title</h1><p>{shared}</p><p>update {n}</p></article>") for n in range(9)]
