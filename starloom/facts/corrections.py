@@ -1,12 +1,13 @@
 """What an append-only load leaves wrong in the fact: later changes, and doubles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.changes.state import first_inserts, last_changes
 from starloom.facts.build import KeyResolver
+from starloom.functions.dates import date_key
 from starloom.functions.measures import line_amount, money, money_sum
 from starloom.history.calendar import with_midnight
 from starloom.model import CUSTOMER, DELETE, FACT_SCHEMA, ORDER, ORDER_ITEM, PRODUCT, Entity, Star
@@ -42,27 +43,22 @@ def corrected_fact(star: Star, order_changes: DataFrame, item_changes: DataFrame
     """
     resolver = KeyResolver(star.dimensions, order_changes, item_changes)
 
-    def rekeyed(rows: DataFrame, entity: Entity, key: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
-        named = star.dimension(entity).select(F.col("dimkey").alias("named_key"), F.col(entity.key).alias("named_id"))
-        rows = lookup(rows.withColumn("named_key", F.col("stored")[entity.fact_key]), named, ["named_key"])
-        stays = F.col("changed").isNull() | (F.col("named_id") == F.col("changed")[entity.key])
-        keyed = key(rows.withColumn(entity.key, F.col("changed")[entity.key]))
-        keys = {name: F.when(stays, F.col("stored")[name]).otherwise(F.col(name)) for name in names}
-        return keyed.withColumns(keys)
-
     values = ["order_number", "total_amount"]
     orders = _after_changes(star.fact, order_changes, ORDER, values, ["datekey", "customerkey"], ["customer_id"])
     inserts = first_inserts(order_changes, ORDER, "last_modified")
     orders = orders.join(inserts.select("order_id", F.struct("last_modified").alias("insert")), "order_id", "left")
     time = F.when(F.col("insert").isNotNull(), F.col("insert.last_modified")).otherwise(F.col("midnight"))
     orders = with_midnight(orders.withColumn("datekey", F.col("stored.datekey"))).withColumn("last_modified", time)
-    datekey = F.when(F.col("stored").isNull(), F.col("datekey")).otherwise(F.col("stored.datekey")).alias("datekey")
-    orders = rekeyed(orders, CUSTOMER, resolver.key_orders, "customerkey")
-    orders = write_out(orders.select("order_id", *values, datekey, "customerkey", "last_modified"), "live-orders")
+    datekey = F.when(F.col("stored").isNull(), date_key(F.col("last_modified"))).otherwise(F.col("datekey"))
+    columns = ["order_id", *values, "datekey", "last_modified"]
+    kept, sought = _kept_and_sought(orders.withColumn("datekey", datekey), star, CUSTOMER, columns, ["customerkey"])
+    orders = write_out(stack([kept, resolver.resolve(sought, CUSTOMER).select(kept.columns)]), "live-orders")
 
     values, keys = ["order_id", "unit_price", "quantity"], ["productkey", "supplierkey"]
     items = _after_changes(star.fact, item_changes, ORDER_ITEM, values, keys, ["product_id"])
-    lines = rekeyed(lookup(items, orders, ["order_id"], "inner"), PRODUCT, resolver.key_lines, *keys)
+    parts = _kept_and_sought(items, star, PRODUCT, ["order_item_id", "stored_factkey", *values], keys)
+    kept, sought = (lookup(part, orders, ["order_id"], "inner") for part in parts)
+    lines = stack([kept, resolver.key_lines(sought)])
     lines = lines.withColumns({"factkey": F.col("stored_factkey"), "amount": line_amount()})
     lines = write_out(lines.select(FACT_SCHEMA.names), "live-lines")
 
@@ -105,6 +101,22 @@ def deduplicated(fact: DataFrame) -> DataFrame:
     return stack([unchanged, assign_keys(marked.where("rekeyed"), "factkey", highest_key(fact, "factkey"), grain)])
 
 
+def _kept_and_sought(
+    rows: DataFrame, star: Star, entity: Entity, columns: Sequence[str], keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Divide what `_after_changes` gives into rows that keep their stored `keys`, and rows with an id to look up."""
+    is_changed, has_key = F.col("is_changed"), F.col(entity.fact_key).isNotNull()
+    flat = [*[f"stored.{name}" for name in keys], f"changed.{entity.key}"]
+    rows = write_out(rows.select(*columns, *flat, F.col("changed").isNotNull().alias("is_changed")), "after-changes")
+
+    named = star.dimension(entity).select(F.col("dimkey").alias(entity.fact_key), F.col(entity.key).alias("named_id"))
+    checked = lookup(rows.where(is_changed & has_key), named, [entity.fact_key])
+    stays = F.coalesce(F.col("named_id") == F.col(entity.key), F.lit(False))
+    kept = stack([rows.where(~is_changed), checked.where(stays)])
+    sought = stack([rows.where(is_changed & ~has_key), checked.where(~stays)])
+    return kept.select(*columns, *keys), sought.select(*columns, entity.key)
+
+
 def _after_changes(
     fact: DataFrame,
     changes: DataFrame,

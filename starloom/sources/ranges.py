@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import unique_key
 from starloom.sources import files
-from starloom.sources.scratch import measure, observed
+from starloom.sources.scratch import measure, observed, write_out
 from starloom.sources.tables import APPEND, REVISE, Table, as_declared
 
 IDS_PER_RANGE = 1 << 20
@@ -59,6 +59,25 @@ class RangedTable(Table):
         if not self.has_reached(batch, REVISE):
             self._revise(self._ranges_of(around), change, batch)
 
+    def revise_to(self, rows: DataFrame, batch: int) -> None:
+        """Make the table hold just `rows`, which are read several times. Only the ranges that differ are written.
+
+        Unequal counts or checksums prove that a range differs. The other ranges are compared row by row.
+        """
+        if self.has_reached(batch, REVISE):
+            return
+        rows, names = as_declared(rows, self.schema), self.schema.names
+        both = self.read().withColumn("_sign", F.lit(-1)).union(rows.withColumn("_sign", F.lit(1)))
+        unbalanced = F.sum("_sign") != 0
+        summaries = both.groupBy(self._range).agg(
+            F.min(self.range_by).alias(self.range_by),
+            (unbalanced | (F.bit_xor(F.xxhash64(*names)) != 0)).alias("_differs"),
+        )
+        numbers = self._ranges_of(summaries.where("_differs"))
+        compared = both.where(~self._within(numbers)).groupBy(names).agg(unbalanced.alias("_differs"))
+        numbers |= self._ranges_of(write_out(compared.where("_differs").select(self.range_by), "differing-ids"))
+        self._revise(numbers, lambda _: rows.where(self._within(numbers)), batch)
+
     def compact(self, batch: int) -> None:
         """Rewrite the ranges that appends have spread over many folders, as this batch's revision."""
         live = self._folders(None)[0]

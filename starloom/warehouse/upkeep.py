@@ -20,7 +20,7 @@ from starloom.history import integrity
 from starloom.history.current import resynced
 from starloom.history.customers import erase_deleted, placeholders
 from starloom.history.versions import add_versions, close_deleted, deletions, is_open, new_versions
-from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, ORDER, ORDER_ITEM, Entity, Star
+from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, ORDER, ORDER_ITEM, SUPPLIER, Entity, Star
 from starloom.operators.joins import except_keys, found_in, missing_from
 from starloom.operators.picks import stack
 from starloom.session import side_by_side
@@ -107,18 +107,14 @@ def apply_corrections(warehouse: Warehouse, changes: Mapping[Entity, DataFrame],
             deleted = pin(deletions(changes[entity], entity))
             touched = stack([added, found_in(stored.where(is_open()), deleted, [entity.key])])
             table.revise(touched, lambda rows: close_deleted(add_versions(rows, added, entity), deleted, entity), batch)
-            return pin(add_versions(stored, added, entity))
+            unused = [name for name in entity.attribute_names if name != SUPPLIER.key]
+            return write_out(add_versions(stored, added, entity).drop(*unused), "loaded-versions")
 
         load_calendar(warehouse.calendar, batch)
         loaded = Star(star.fact, *side_by_side(warehouse.spark, load, DIMENSIONS))
         corrected = corrected_fact(loaded, changes[ORDER], changes[ORDER_ITEM]).select(FACT_SCHEMA.names)
         survivors = corrected.where(F.col("factkey").isNotNull())
-        # An item can move to another order, so both the rows that go and those that come mark their ranges.
-        balance = stack([star.fact.withColumn("sign", F.lit(-1)), survivors.withColumn("sign", F.lit(1))])
-        differing = balance.groupBy(FACT_SCHEMA.names).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
-        amended = write_out(differing.select("order_id").distinct(), "amended-orders")
-        restated = found_in(survivors, amended, ["order_id"])
-        warehouse.fact.revise(amended, lambda rows: stack([missing_from(rows, amended, ["order_id"]), restated]), batch)
+        warehouse.fact.revise_to(stack([survivors, star.fact.where(F.col("order_id").isNull())]), batch)
         warehouse.fact.append_numbered(corrected.where(F.col("factkey").isNull()), batch)
 
 

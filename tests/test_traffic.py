@@ -8,11 +8,13 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, OPEN_END, ORDER, ORDER_ITEM
+from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
 from starloom.plans.common import stored_warehouse
 from starloom.sources.folder import DataFolder
+from starloom.sources.ranges import RangedTable
 from starloom.streaming.warehouse import ContinuousWarehouse
-from tests.support import change, frame, july
+from starloom.warehouse import upkeep
+from tests.support import assert_same_rows, change, frame, july
 
 IDS, ORDERS, ITEMS_PER_ORDER = 400, 4000, 5
 LINES = ORDERS * ITEMS_PER_ORDER
@@ -66,3 +68,20 @@ def test_the_continuous_warehouse_does_not_compare_the_rows_of_new_orders(shop):
     job = ContinuousWarehouse(stored_warehouse(shop))
     assert passes(lambda: job.process(shop.all_changes(), 1), over=shop.fact()) < 7
     assert job.result().dropna(subset="supplierkey").count() == 2 * LINES
+
+
+def test_corrections_do_not_look_up_unchanged_rows(shop):
+    warehouse = stored_warehouse(shop)
+    assert passes(lambda: upkeep.apply_corrections(warehouse, shop.all_changes(), "all"), over=shop.fact()) < 9.5
+    assert_same_rows(warehouse.star().fact.where(f"order_id < {ORDERS}"), shop.fact())
+    assert warehouse.star().fact.dropna(subset="supplierkey").count() == 2 * LINES
+
+
+def test_a_revision_finds_the_differences_that_a_checksum_hides(spark, tmp_path):
+    columns = schema(id=LONG, left=LONG, right=LONG)
+    table = RangedTable(spark, str(tmp_path), columns, range_by="id", ids_per_range=1)
+    table.replace(frame(spark, columns, [(1, 7, None), (2, 7, 7), (2, 7, 7), (3, 7, 7), (4, 7, 7)]), 1)
+    rows = [(1, None, 7), (2, 8, 8), (2, 8, 8), (3, 7, 7), (None, 7, 7)]
+    table.revise_to(frame(spark, columns, rows), 2)
+    assert_same_rows(table.read(), rows)
+    assert {folder.name[-1] for folder in tmp_path.glob("batch=00000002*/range_*")} == {"0", "1", "2", "4"}
