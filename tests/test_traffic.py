@@ -5,15 +5,18 @@ from datetime import timedelta
 from decimal import Decimal
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
+from starloom.operators.picks import first_per_key, settle_repeats
 from starloom.plans.common import stored_warehouse
 from starloom.sources.folder import DataFolder
 from starloom.sources.ranges import RangedTable
 from starloom.streaming.warehouse import ContinuousWarehouse
-from starloom.warehouse import upkeep
+from starloom.warehouse import loads, upkeep
 from tests.support import assert_same_rows, change, frame, july
 
 IDS, ORDERS, ITEMS_PER_ORDER = 400, 4000, 5
@@ -85,3 +88,19 @@ def test_a_revision_finds_the_differences_that_a_checksum_hides(spark, tmp_path)
     table.revise_to(frame(spark, columns, rows), 2)
     assert_same_rows(table.read(), rows)
     assert {folder.name[-1] for folder in tmp_path.glob("batch=00000002*/range_*")} == {"0", "1", "2", "4"}
+
+
+def test_a_load_shuffles_narrow_lines_and_writes_compact_files(shop):
+    warehouse = stored_warehouse(shop)
+    batch = warehouse.journal.begin("load")
+    assert passes(lambda: loads.load_star(warehouse, shop.all_changes(), batch), over=shop.fact()) < 3.8
+    appended = warehouse.fact.read_batch(batch)
+    assert appended.where("amount = 2 * unit_price AND datekey = '20240702'").count() == LINES
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in appended.inputFiles()} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("repeats", [0, 3, 2000])
+def test_repeats_are_settled_exactly_however_many_there_are_and_though_digests_collide(shop, repeats):
+    rows = shop.spark.range(3000 + repeats).select(F.nullif(F.col("id") % 3000, F.lit(1)).alias("key"), "id")
+    settled = settle_repeats(rows, F.coalesce("key", F.lit(0)), lambda some: first_per_key(some, ["key"], ["id"]))
+    assert_same_rows(settled, rows.where("id < 3000"))
