@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.facts.build import KeyResolver
 from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
 from starloom.operators.picks import first_per_key, settle_repeats
 from starloom.plans.common import stored_warehouse
 from starloom.sources.folder import DataFolder
 from starloom.sources.ranges import RangedTable
+from starloom.streaming.loads import FactStream
 from starloom.streaming.warehouse import ContinuousWarehouse
 from starloom.warehouse import loads, upkeep
-from tests.support import assert_same_rows, change, frame, july
+from tests.support import assert_same_rows, change, frame, july, lsn
 
 IDS, ORDERS, ITEMS_PER_ORDER = 400, 4000, 5
 LINES = ORDERS * ITEMS_PER_ORDER
@@ -104,3 +106,12 @@ def test_repeats_are_settled_exactly_however_many_there_are_and_though_digests_c
     rows = shop.spark.range(3000 + repeats).select(F.nullif(F.col("id") % 3000, F.lit(1)).alias("key"), "id")
     settled = settle_repeats(rows, F.coalesce("key", F.lit(0)), lambda some: first_per_key(some, ["key"], ["id"]))
     assert_same_rows(settled, rows.where("id < 3000"))
+
+
+def test_a_small_batch_of_the_fact_stream_does_not_shuffle_the_earlier_ones(shop, tmp_path):
+    job = FactStream(shop.spark, str(tmp_path), KeyResolver(shop.star().dimensions))
+    is_late = F.col("start_lsn") >= F.lit(lsn(2 * ORDERS - ORDERS // 4))
+    job.process({entity: shop.changes(entity).where(~is_late) for entity in job.follows}, 1)
+    late = {entity: shop.changes(entity).where(is_late) for entity in job.follows}
+    assert passes(lambda: job.process(late, 2), over=shop.fact()) < 1.5
+    assert job.result().dropna(subset=["customerkey", "supplierkey", "datekey", "amount"]).count() == LINES
