@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.changes.conform import across_feeds
 from starloom.functions.log import lsn_text, operation_is
-from starloom.model import AFTER_UPDATE, DELETE, INSERT, LOG_ORDER, Entity
+from starloom.model import AFTER_UPDATE, DELETE, INSERT, Entity
 from starloom.operators.components import linked_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import in_small_tasks, lookup
 from starloom.operators.ordering import Ordering, sum_before
 from starloom.operators.picks import stack
 from starloom.sources.scratch import pin
@@ -18,17 +18,26 @@ from starloom.sources.scratch import pin
 def transaction_summary(changes: Mapping[Entity, DataFrame]) -> DataFrame:
     """One row per transaction: the feeds and source rows it touched, what it did, and its last command."""
     feeds_touched = sum(F.max((F.col("feed") == entity.feed).cast("long")) for entity in changes)
+    counted = {"inserts": INSERT, "updates": AFTER_UPDATE, "deletes": DELETE}
+    # Copies share their source row, so one shuffle serves both steps, and it spreads a large transaction.
+    source_row = ["start_lsn", "feed", "id"]
+    source_rows = (
+        in_small_tasks(across_feeds(changes), *source_row)
+        .groupBy(*source_row, "command_id", "operation")
+        .agg(F.max("commit_time").alias("commit_time"))
+        .groupBy(*source_row)
+        .agg(
+            *[F.max(name).alias(name) for name in ("commit_time", "command_id", "operation")],
+            *[F.count_if(operation_is(code)).alias(name) for name, code in counted.items()],
+        )
+    )
     return (
-        across_feeds(changes)
-        .dropDuplicates(["feed", *LOG_ORDER])
-        .groupBy("start_lsn")
+        source_rows.groupBy("start_lsn")
         .agg(
             F.max("commit_time").alias("commit_time"),
             feeds_touched.alias("feeds"),
-            F.count_if(operation_is(INSERT)).alias("inserts"),
-            F.count_if(operation_is(AFTER_UPDATE)).alias("updates"),
-            F.count_if(operation_is(DELETE)).alias("deletes"),
-            F.count_distinct("feed", "id").alias("source_rows"),
+            *[F.sum(name).alias(name) for name in counted],
+            F.count("id").alias("source_rows"),
             F.max("operation").alias("max_operation"),
             F.max("command_id").alias("max_command"),
         )

@@ -15,6 +15,9 @@ _IDS_PER_BLOCK = 256
 # A range of ids is worth thinning if it is this many times as long as the batch.
 _SPARSE_RANGE = 16
 _BITMAP_WORDS = 1 << 20
+# The hash tables of a grouping can take this many times the room that their rows have in files.
+_GROWTH_IN_MEMORY = 32
+_MAX_SIZED_TASKS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -99,13 +102,30 @@ def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *by)
 
 
+def in_small_tasks(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle scanned rows for a grouping that keeps nearly all of them, over more tasks the larger their files are.
+
+    Spark would size the tasks by compressed bytes, of which a hash table takes many times as much. Rows of unknown
+    size, such as those of a database, go over all tasks of the session.
+    """
+    spark = rows.sparkSession
+    advised = getattr(spark._jvm, "org.apache.spark.sql.internal.SQLConf").ADVISORY_PARTITION_SIZE_IN_BYTES()
+    tasks = _estimated_size(rows) * _GROWTH_IN_MEMORY // spark._jconf.getConf(advised)
+    if tasks > _MAX_SIZED_TASKS:
+        return over_all_tasks(rows, *by)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)
+
+
 def is_known_to_be_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast the rows by its own statistics, such as the sizes of their files."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_small(table: DataFrame, rows: int) -> bool:
     """Whether so many rows of a table of fixed-width columns are few enough to broadcast."""
     size = rows * _BYTES_PER_FIELD * (len(table.columns) + 1)
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_size(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,5 +1,6 @@
 """How much the loads shuffle, and how much of it one task gets, where the tables are too large to broadcast."""
 
+import re
 from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.changes.transactions import transaction_summary
 from starloom.facts.build import KeyResolver
 from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
 from starloom.operators.picks import first_per_key, settle_repeats
@@ -19,7 +21,7 @@ from starloom.sources.ranges import RangedTable
 from starloom.streaming.loads import FactStream
 from starloom.streaming.warehouse import ContinuousWarehouse
 from starloom.warehouse import loads, upkeep
-from tests.support import assert_same_rows, change, frame, july, lsn
+from tests.support import assert_same_rows, change, executed_plan, frame, july, lsn
 
 IDS, ORDERS, ITEMS_PER_ORDER = 400, 4000, 5
 LINES = ORDERS * ITEMS_PER_ORDER
@@ -115,3 +117,18 @@ def test_a_small_batch_of_the_fact_stream_does_not_shuffle_the_earlier_ones(shop
     late = {entity: shop.changes(entity).where(is_late) for entity in job.follows}
     assert passes(lambda: job.process(late, 2), over=shop.fact()) < 1.5
     assert job.result().dropna(subset=["customerkey", "supplierkey", "datekey", "amount"]).count() == LINES
+
+
+def test_transactions_are_summed_up_in_more_tasks_as_the_feeds_grow(shop):
+    session = shop.spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    items = DataFolder(session, shop.path).changes(ORDER_ITEM)
+
+    def tasks(changes: DataFrame) -> int:
+        plan = executed_plan(transaction_summary({ORDER_ITEM: changes}))
+        return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)))
+
+    assert tasks(items.union(items)) >= 2 * tasks(items)
+    summary = transaction_summary({entity: rows.union(rows) for entity, rows in shop.all_changes().items()})
+    sizes = [(2, ITEMS_PER_ORDER + 1, ITEMS_PER_ORDER + 1)] * ORDERS
+    assert_same_rows(summary.select("feeds", "inserts", "source_rows"), sizes)
