@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.changes.transactions import transaction_summary
-from starloom.facts.build import KeyResolver
+from starloom.facts.build import KeyResolver, order_lines
 from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
 from starloom.operators.picks import first_per_key, settle_repeats
 from starloom.plans.common import stored_warehouse
@@ -21,7 +21,7 @@ from starloom.sources.ranges import RangedTable
 from starloom.streaming.loads import FactStream
 from starloom.streaming.warehouse import ContinuousWarehouse
 from starloom.warehouse import loads, upkeep
-from tests.support import assert_same_rows, change, executed_plan, frame, july, lsn
+from tests.support import assert_same_rows, change, executed_plan, frame, july, largest_task_share, lsn
 
 IDS, ORDERS, ITEMS_PER_ORDER = 400, 4000, 5
 LINES = ORDERS * ITEMS_PER_ORDER
@@ -132,3 +132,10 @@ def test_transactions_are_summed_up_in_more_tasks_as_the_feeds_grow(shop):
     summary = transaction_summary({entity: rows.union(rows) for entity, rows in shop.all_changes().items()})
     sizes = [(2, ITEMS_PER_ORDER + 1, ITEMS_PER_ORDER + 1)] * ORDERS
     assert_same_rows(summary.select("feeds", "inserts", "source_rows"), sizes)
+
+
+def test_orders_without_items_are_sought_in_many_tasks(shop):
+    lines = order_lines(shop.changes(ORDER), shop.changes(ORDER_ITEM).where("order_id % 2 = 0"))
+    without_items = lines.where(F.col("order_item_id").isNull())
+    assert without_items.count() == ORDERS // 2
+    assert largest_task_share(without_items) < 0.25
