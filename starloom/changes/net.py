@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.changes.conform import across_feeds
 from starloom.functions.log import lsn_text, operation_is, sets_state
 from starloom.model import AFTER_UPDATE, BEFORE_UPDATE, DELETE, INSERT, LOG_ORDER, Entity
-from starloom.operators.joins import lookup
+from starloom.operators.joins import in_small_tasks, lookup
 from starloom.operators.picks import last_per_key
 
 NetRule = Callable[[DataFrame, Entity], DataFrame]
@@ -45,7 +45,7 @@ def net_per_transaction(changes: DataFrame, entity: Entity) -> DataFrame:
         F.max("operation").alias("highest_operation"),
     )
     updates = transactions.where(F.col("last.operation") == F.col("highest_operation")).select("last.*")
-    return changes.where(~is_update).distinct().unionByName(updates)
+    return in_small_tasks(changes.where(~is_update), *LOG_ORDER).distinct().unionByName(updates)
 
 
 NET_RULES: dict[str, NetRule] = {

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.changes.net import net_per_transaction
 from starloom.changes.transactions import transaction_summary
 from starloom.facts.build import KeyResolver, order_lines
 from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
@@ -139,3 +140,12 @@ def test_orders_without_items_are_sought_in_many_tasks(shop):
     without_items = lines.where(F.col("order_item_id").isNull())
     assert without_items.count() == ORDERS // 2
     assert largest_task_share(without_items) < 0.25
+
+
+def test_staging_removes_copies_in_tasks_that_are_sized_for_memory(shop):
+    session = shop.spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    items = DataFolder(session, shop.path).changes(ORDER_ITEM)
+    net = net_per_transaction(items.union(items), ORDER_ITEM)
+    assert_same_rows(net, items)
+    assert largest_task_share(net) < 0.1
