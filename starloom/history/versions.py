@@ -7,7 +7,7 @@ from starloom.changes.state import last_changes
 from starloom.functions.dates import open_end
 from starloom.functions.log import is_upsert, operation_is, sets_state
 from starloom.model import DELETE, LOG_ORDER, Entity
-from starloom.operators.joins import except_keys, lookup
+from starloom.operators.joins import except_keys, is_known_to_be_small, lookup, sifted
 from starloom.operators.keys import assign_keys, highest_key
 from starloom.operators.ordering import Ordering, following, max_overall
 from starloom.operators.picks import last_per_key, stack
@@ -54,12 +54,14 @@ def add_versions(stored: DataFrame, added: DataFrame, entity: Entity) -> DataFra
 
     Since that covers an id's whole history, a late change splits the version that it falls into.
     """
-    versions = stack([stored, added.withColumn("_added", F.lit(True))])
-    scanned = Ordering([entity.key], VERSION_ORDER, like=versions).scan(
-        versions, _next_start=following(F.col("start_date")), _gains=max_overall(F.col("_added"))
+    marked = added.withColumn("_added", F.lit(True))
+    ordering = Ordering([entity.key], VERSION_ORDER, like=stack([stored, marked]))
+    touched, *untouched = [stored] if is_known_to_be_small(stored) else sifted(stored, added, entity.key)
+    scanned = ordering.scan(
+        stack([touched, marked]), _next_start=following(F.col("start_date")), _gains=max_overall(F.col("_added"))
     )
     end = F.when(F.col("_gains"), F.coalesce("_next_start", open_end())).otherwise(F.col("end_date"))
-    return scanned.withColumn("end_date", end).drop("_added", "_next_start", "_gains")
+    return stack([scanned.withColumn("end_date", end).drop("_added", "_next_start", "_gains"), *untouched])
 
 
 def restate_versions(stored: DataFrame, earlier: DataFrame, fresh: DataFrame, entity: Entity) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starloom.changes.net import net_per_transaction
 from starloom.changes.transactions import transaction_summary
 from starloom.facts.build import KeyResolver, order_lines
-from starloom.model import DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
+from starloom.history.versions import add_versions
+from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
 from starloom.operators.picks import first_per_key, settle_repeats
 from starloom.plans.common import stored_warehouse
 from starloom.sources.folder import DataFolder
@@ -149,3 +150,13 @@ def test_staging_removes_copies_in_tasks_that_are_sized_for_memory(shop):
     net = net_per_transaction(items.union(items), ORDER_ITEM)
     assert_same_rows(net, items)
     assert largest_task_share(net) < 0.1
+
+
+def test_only_the_ids_that_gain_a_version_are_shuffled(shop):
+    stored = shop.star().customer
+    added = stored.where("customer_id = 7").withColumns(
+        {"dimkey": F.lit(IDS), "start_date": F.col("start_date") + timedelta(days=1)}
+    )
+    assert passes(lambda: add_versions(stored, added, CUSTOMER).collect(), over=stored) < 0.5
+    ends = [(key, july(2) if key == 7 else OPEN_END) for key in range(IDS + 1)]
+    assert_same_rows(add_versions(stored, added, CUSTOMER).select("dimkey", "end_date"), ends)
