@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.changes.net import net_per_transaction
 from starloom.changes.transactions import transaction_summary
 from starloom.facts.build import KeyResolver, order_lines
+from starloom.facts.late_versions import key_moves, outdated_keys
 from starloom.history.versions import add_versions
 from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
 from starloom.operators.picks import first_per_key, settle_repeats
@@ -160,3 +161,15 @@ def test_only_the_ids_that_gain_a_version_are_shuffled(shop):
     assert passes(lambda: add_versions(stored, added, CUSTOMER).collect(), over=stored) < 0.5
     ends = [(key, july(2) if key == 7 else OPEN_END) for key in range(IDS + 1)]
     assert_same_rows(add_versions(stored, added, CUSTOMER).select("dimkey", "end_date"), ends)
+
+
+def test_only_rows_in_doubt_are_looked_up_again(shop):
+    one_missing = F.when(F.col("factkey") != 1, F.col("supplierkey"))
+    star, moves = shop.star()._replace(fact=shop.fact().withColumn("supplierkey", one_missing)), []
+
+    def refresh() -> None:
+        moves.extend(key_moves(outdated_keys(star, shop.changes(ORDER), shop.changes(ORDER_ITEM))).collect())
+
+    assert passes(refresh, over=shop.fact()) < 3.5
+    right = shop.fact().where("factkey = 1").first().supplierkey
+    assert_same_rows(moves, [(1, 0, 0, "supplier", None, right)])
