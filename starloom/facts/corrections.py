@@ -40,6 +40,7 @@ def corrected_fact(star: Star, order_changes: DataFrame, item_changes: DataFrame
 
     Dates and keys stay as stored. Only a changed order or item that names no version of its customer or product is
     looked up: at the time of the order's first insert, or else at 00:00 of its day. New rows have a null factkey.
+    The result is saved, so reading it again repeats no join.
     """
     resolver = KeyResolver(star.dimensions, order_changes, item_changes)
 
@@ -65,7 +66,7 @@ def corrected_fact(star: Star, order_changes: DataFrame, item_changes: DataFrame
     without_item = star.fact.where(F.col("order_item_id").isNull())
     stored_keys = without_item.groupBy("order_id").agg(F.min("factkey").alias("factkey"))
     empty_orders = except_keys(orders, lines, ["order_id"]).join(stored_keys, "order_id", "left")
-    return stack([lines, empty_orders.drop("last_modified")])
+    return stack([lines, write_out(empty_orders.drop("last_modified"), "empty-orders")])
 
 
 def deduplicated(fact: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ class RangedTable(Table):
         """The ranges into which the ids of `rows` fall. No other folder is opened."""
         return self._read_ranges(self._ranges_of(rows) if self.exists(through) else (), through)
 
+    def is_around(self, rows: DataFrame) -> Column:
+        """Whether a row is in one of the ranges into which the ids of `rows` fall."""
+        return self._within(self._ranges_of(rows))
+
     def append_numbered(self, rows: DataFrame, batch: int) -> None:
         """Append rows under new values of `serial`, above all that were ever in use."""
         self._publish(batch, APPEND, lambda folder: self._save(rows, folder, numbered=True))
@@ -69,13 +73,12 @@ class RangedTable(Table):
         rows, names = as_declared(rows, self.schema), self.schema.names
         both = self.read().withColumn("_sign", F.lit(-1)).union(rows.withColumn("_sign", F.lit(1)))
         unbalanced = F.sum("_sign") != 0
-        summaries = both.groupBy(self._range).agg(
-            F.min(self.range_by).alias(self.range_by),
-            (unbalanced | (F.bit_xor(F.xxhash64(*names)) != 0)).alias("_differs"),
-        )
-        numbers = self._ranges_of(summaries.where("_differs"))
-        compared = both.where(~self._within(numbers)).groupBy(names).agg(unbalanced.alias("_differs"))
-        numbers |= self._ranges_of(write_out(compared.where("_differs").select(self.range_by), "differing-ids"))
+        differs = unbalanced | (F.bit_xor(F.xxhash64(*names)) != 0)
+        summaries = dict(both.groupBy(self._range).agg(differs).collect())
+        numbers = {number for number, is_different in summaries.items() if is_different}
+        if in_doubt := summaries.keys() - numbers:
+            compared = both.where(self._within(in_doubt)).groupBy(names).agg(unbalanced.alias("_differs"))
+            numbers |= self._ranges_of(write_out(compared.where("_differs").select(self.range_by), "differing-ids"))
         self._revise(numbers, lambda _: rows.where(self._within(numbers)), batch)
 
     def compact(self, batch: int) -> None:

@@ -20,7 +20,7 @@ from starloom.history import integrity
 from starloom.history.current import resynced
 from starloom.history.customers import erase_deleted, placeholders
 from starloom.history.versions import add_versions, close_deleted, deletions, is_open, new_versions
-from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, ORDER, ORDER_ITEM, SUPPLIER, Entity, Star
+from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, ORDER, ORDER_ITEM, Entity, Star
 from starloom.operators.joins import except_keys, found_in, missing_from
 from starloom.operators.picks import stack
 from starloom.session import side_by_side
@@ -105,10 +105,11 @@ def apply_corrections(warehouse: Warehouse, changes: Mapping[Entity, DataFrame],
             table, stored = warehouse.dimension(entity), star.dimension(entity)
             added = new_versions(stored, changes[entity], entity, after=table.highest(batch - 1))
             deleted = pin(deletions(changes[entity], entity))
-            touched = stack([added, found_in(stored.where(is_open()), deleted, [entity.key])])
-            table.revise(touched, lambda rows: close_deleted(add_versions(rows, added, entity), deleted, entity), batch)
-            unused = [name for name in entity.attribute_names if name != SUPPLIER.key]
-            return write_out(add_versions(stored, added, entity).drop(*unused), "loaded-versions")
+            touched = pin(stack([added, found_in(stored.where(is_open()), deleted, [entity.key])]).select(entity.key))
+            versions = write_out(add_versions(stored, added, entity), "loaded-versions")
+            revised = close_deleted(versions.where(table.is_around(touched)), deleted, entity)
+            table.revise(touched, lambda _: revised, batch)
+            return versions
 
         load_calendar(warehouse.calendar, batch)
         loaded = Star(star.fact, *side_by_side(warehouse.spark, load, DIMENSIONS))

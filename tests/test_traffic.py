@@ -1,10 +1,11 @@
-"""How much the loads shuffle, and how much of it one task gets, where the tables are too large to broadcast."""
+"""How much the loads read and shuffle, and how much one task gets, where the tables are too large to broadcast."""
 
 import re
 from collections.abc import Callable
 from datetime import timedelta
 from decimal import Decimal
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,22 @@ from pyspark.sql import functions as F
 from starloom.changes.net import net_per_transaction
 from starloom.changes.transactions import transaction_summary
 from starloom.facts.build import KeyResolver, order_lines
+from starloom.facts.corrections import corrected_fact
 from starloom.facts.late_versions import key_moves, outdated_keys
 from starloom.history.versions import add_versions
-from starloom.model import CUSTOMER, DIMENSIONS, FACT_SCHEMA, INSERT, LONG, OPEN_END, ORDER, ORDER_ITEM, schema
+from starloom.model import (
+    AFTER_UPDATE,
+    CUSTOMER,
+    DELETE,
+    DIMENSIONS,
+    FACT_SCHEMA,
+    INSERT,
+    LONG,
+    OPEN_END,
+    ORDER,
+    ORDER_ITEM,
+    schema,
+)
 from starloom.operators.picks import first_per_key, settle_repeats
 from starloom.plans.common import stored_warehouse
 from starloom.sources.folder import DataFolder
@@ -24,7 +38,7 @@ from starloom.sources.ranges import RangedTable
 from starloom.streaming.loads import FactStream
 from starloom.streaming.warehouse import ContinuousWarehouse
 from starloom.warehouse import loads, upkeep
-from tests.support import assert_same_rows, change, executed_plan, frame, july, largest_task_share, lsn
+from tests.support import assert_same_rows, change, changes_of, executed_plan, frame, july, largest_task_share, lsn
 
 IDS, ORDERS, ITEMS_PER_ORDER = 400, 4000, 5
 LINES = ORDERS * ITEMS_PER_ORDER
@@ -59,15 +73,23 @@ def shop(spark, tmp_path_factory) -> DataFolder:
     return data
 
 
-def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The bytes that some work shuffles, by the executor's counter."""
+def counted(spark: SparkSession, name: str, work: Callable[[], object]) -> int:
+    """What some work adds to one of the executor's counters."""
     source = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    counter = source.metricRegistry().counter("shuffleBytesWritten")
+    counter = source.metricRegistry().counter(name)
     before = counter.getCount()
     work()
     return counter.getCount() - before
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    return counted(spark, "shuffleBytesWritten", work)
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    return counted(spark, "recordsRead", work)
+
+
 def passes(work: Callable[[], object], over: DataFrame) -> float:
     """What some work shuffles, as a multiple of one shuffle of a table."""
     once = shuffled_bytes(over.sparkSession, lambda: over.repartition(8).write.save(format="noop", mode="append"))
@@ -87,6 +109,38 @@ def test_corrections_do_not_look_up_unchanged_rows(shop):
     assert warehouse.star().fact.dropna(subset="supplierkey").count() == 2 * LINES
 
 
+def test_the_corrected_fact_is_read_again_without_repeating_its_joins(shop):
+    corrected = corrected_fact(shop.star(), shop.changes(ORDER), shop.changes(ORDER_ITEM).where("order_id % 2 = 0"))
+    assert rows_read(shop.spark, corrected.collect) == LINES + LINES // 2 + ORDERS // 2
+    assert "Join" not in executed_plan(corrected)
+
+
+def test_corrections_merge_each_dimension_once(shop, monkeypatch):
+    merges = Mock(wraps=add_versions)
+    monkeypatch.setattr(upkeep, "add_versions", merges)
+    updates = {entity: changes_of(shop.spark, entity, [change(1, AFTER_UPDATE, 7, july(3))]) for entity in DIMENSIONS}
+    warehouse = stored_warehouse(shop)
+    upkeep.apply_corrections(warehouse, shop.all_changes() | updates, "all")
+    assert len(merges.call_args_list) == len(DIMENSIONS)
+    for entity, versions in warehouse.star().dimensions.items():
+        assert versions.count() == IDS + 1
+        assert_same_rows(versions.where(F.col(entity.key) == 7).select("end_date"), [(july(3),), (OPEN_END,)])
+
+
+def test_an_order_without_items_keeps_only_the_key_of_a_row_without_item(shop):
+    # Made-up damage: copies, a row without item beside one with, and missing order ids.
+    stored = [(5, 1, None), (3, 1, None), (3, 1, None), (1, 2, 20), (6, 2, None), (2, 3, 30), (7, None, None)]
+    stored += [(8, 4, None), (9, 4, 40)]
+    fact = frame(shop.spark, FACT_SCHEMA, [dict(zip(FACT_SCHEMA.names, row)) for row in stored])
+    orders = changes_of(shop.spark, ORDER, [change(1, INSERT, None), change(2, INSERT, 5), change(2, INSERT, 5)])
+    items = changes_of(shop.spark, ORDER_ITEM, [change(3, DELETE, 20), change(4, DELETE, 30)])
+    corrected = corrected_fact(shop.star()._replace(fact=fact), orders, items)
+    assert_same_rows(
+        corrected.select("factkey", "order_id", "order_item_id"),
+        [(3, 1, None), (6, 2, None), (None, 3, None), (9, 4, 40), (None, 5, None), (None, None, None)],
+    )
+
+
 def test_a_revision_finds_the_differences_that_a_checksum_hides(spark, tmp_path):
     columns = schema(id=LONG, left=LONG, right=LONG)
     table = RangedTable(spark, str(tmp_path), columns, range_by="id", ids_per_range=1)
