@@ -9,7 +9,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.changes.net import net_per_transaction
@@ -36,6 +36,7 @@ from starloom.plans.common import stored_warehouse
 from starloom.sources.folder import DataFolder
 from starloom.sources.ranges import RangedTable
 from starloom.streaming.loads import FactStream
+from starloom.streaming.replay import replay
 from starloom.streaming.warehouse import ContinuousWarehouse
 from starloom.warehouse import loads, upkeep
 from tests.support import assert_same_rows, change, changes_of, executed_plan, frame, july, largest_task_share, lsn
@@ -176,6 +177,38 @@ def test_a_small_batch_of_the_fact_stream_does_not_shuffle_the_earlier_ones(shop
     assert job.result().dropna(subset=["customerkey", "supplierkey", "datekey", "amount"]).count() == LINES
 
 
+def test_the_fact_stream_finds_what_is_waiting_in_one_pass_at_most(shop, tmp_path):
+    job = FactStream(shop.spark, str(tmp_path), KeyResolver(shop.star().dimensions))
+    is_late = F.col("start_lsn") >= F.lit(lsn(2 * ORDERS - ORDERS // 2))
+
+    def passes_to_apply(wanted: Column, batch: int) -> float:
+        for entity in job.follows:
+            job.log(entity).append(shop.changes(entity).where(wanted), batch)
+        fresh = {entity: job.log(entity).read_batch(batch) for entity in job.follows}
+        return rows_read(shop.spark, lambda: job.apply(fresh, batch)) / ((ORDERS + LINES) // 2)
+
+    assert [passes_to_apply(~is_late, 1), passes_to_apply(is_late, 2)] == [1, 2]
+    assert job.result().count() == LINES
+
+
+def test_a_micro_batch_is_read_before_its_feeds_go_their_own_ways(shop, tmp_path, monkeypatch):
+    job, read = FactStream(shop.spark, str(tmp_path / "job"), resolver=Mock()), []
+    monkeypatch.setattr(job, "process", lambda changes, _: read.append(rows_read(shop.spark, changes[ORDER].count)))
+    replay(job, shop, str(tmp_path / "landing"), cuts=[])
+    # A block of cached rows counts as one.
+    assert len(read) == 1 and read[0] < ORDERS // 10
+
+
+def test_the_fact_stream_pairs_rows_across_empty_batches_copies_and_null_ids(shop, tmp_path):
+    job = FactStream(shop.spark, str(tmp_path), KeyResolver(shop.star().dimensions), ids_per_range=4)
+    # Made-up rows, some of them without an id.
+    orders = [change(1, INSERT, 1), change(2, INSERT, None), change(3, INSERT, 9)]
+    items = [change(1, INSERT, 10, orderid=1), change(2, INSERT, 20), change(3, INSERT, None, orderid=9)]
+    for batch, feeds in enumerate([(orders[:2], items[2:]), ([], []), (orders * 2, items * 2)], start=1):
+        job.process({each: changes_of(shop.spark, each, rows) for each, rows in zip(job.follows, feeds)}, batch)
+    assert_same_rows(job.result().select("order_id", "order_item_id"), [(1, 10), (9, None)])
+
+
 def test_transactions_are_summed_up_in_more_tasks_as_the_feeds_grow(shop):
     session = shop.spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
