warehouse_catch_up_restart: read only what a batch needs

Symptom: Loading a backlog in three batches read 73.6 million rows for 6.3 million rows of input.
Evidence: Each batch scanned the whole item feed five times, the whole order feed three times, and all of the stored fact to tell new orders from known ones.
Fix: Save a backlog batch's inserts once and work from them, and read only the stored orders near its ids, by the one-pass lookup that streams use, now RangedTable.read_near.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2346 -> 2364 s, shuffle 6.44 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 4.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 382 -> 382 MB; at 6 GB of input CPU 9373 -> 7128 s, shuffle 50.07 -> 49.55 GB, spill 0.00 -> 0.00 GB, read 40.95 -> 29.18 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2319 -> 2254 s, shuffle 6.06 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.78 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 381 -> 381 MB.

@@ -107,7 +107,7 @@ def _catch_up(warehouse: Warehouse, data: DataFolder, until: list[str]) -> None:
     """Take the backlog's periods in turn, each as far as the step that `until` has for it."""
     for number, (period, last_step) in enumerate(zip(periods_between(BATCH_CUTS), until), start=1):
         changes = {entity: data.changes(entity, *period) for entity in ENTITIES}
-        loads.load_star(warehouse, changes, warehouse.journal.begin(f"backlog-{number}"), last_step)
+        loads.load_star(warehouse, changes, warehouse.journal.begin(f"backlog-{number}"), last_step, from_backlog=True)
 
 
 def _load_dimension(data: DataFolder, entity: Entity) -> Table:

@@ -13,6 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import near, span_of
 from starloom.operators.keys import unique_key
 from starloom.sources import files
 from starloom.sources.scratch import COMPACT_PARQUET, measure, observed, write_out
@@ -50,6 +51,15 @@ class RangedTable(Table):
         """The ranges into which the ids of `rows` fall. No other folder is opened."""
         return self._read_ranges(self._ranges_of(rows) if self.exists(through) else (), through)
 
+    def read_near(self, rows: DataFrame, column: str, through: int | None = None) -> DataFrame:
+        """The part of the ranges around `rows` that is `near` them in a column."""
+        if not self.exists(through):
+            return self.read(through)
+        # The pass that finds the ranges takes the span on its way.
+        watched, span = observed(rows.select(sorted({self.range_by, column})), *span_of(column))
+        in_ranges = self.read_around(watched, through)
+        return near(in_ranges, rows, column, list(span.get.values()))
+
     def is_around(self, rows: DataFrame) -> Column:
         """Whether a row is in one of the ranges into which the ids of `rows` fall."""
         return self._within(self._ranges_of(rows))

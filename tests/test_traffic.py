@@ -32,14 +32,25 @@ from starloom.model import (
     schema,
 )
 from starloom.operators.picks import first_per_key, settle_repeats
-from starloom.plans.common import stored_warehouse
+from starloom.plans.common import BATCH_CUTS, stored_warehouse
+from starloom.plans.loads import catch_up_with_restart
 from starloom.sources.folder import DataFolder
 from starloom.sources.ranges import RangedTable
 from starloom.streaming.loads import FactStream
 from starloom.streaming.replay import replay
 from starloom.streaming.warehouse import ContinuousWarehouse
 from starloom.warehouse import loads, upkeep
-from tests.support import assert_same_rows, change, changes_of, executed_plan, frame, july, largest_task_share, lsn
+from tests.support import (
+    assert_same_rows,
+    change,
+    changes_of,
+    executed_plan,
+    frame,
+    july,
+    largest_task_share,
+    lsn,
+    recorded,
+)
 
 IDS, ORDERS, ITEMS_PER_ORDER = 400, 4000, 5
 LINES = ORDERS * ITEMS_PER_ORDER
@@ -161,6 +172,41 @@ def test_a_load_shuffles_narrow_lines_and_writes_compact_files(shop):
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in appended.inputFiles()} == {"ZSTD"}
 
 
+def test_a_backlog_is_scanned_once_per_batch(shop):
+    session = shop.spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with recorded(session) as events:
+        appended = catch_up_with_restart(session, shop.path)
+    plans = "".join(event.get("physicalPlanDescription", "") for event in events)
+    assert [plans.count(shop.location(entity.feed)) for entity in (ORDER, ORDER_ITEM)] == [len(BATCH_CUTS) + 1] * 2
+    assert appended.dropna().count() == LINES
+
+
+def test_stored_files_far_from_some_ids_are_skipped(shop):
+    fact = stored_warehouse(shop).fact
+    nearby = fact.read_near(frame(shop.spark, "order_id long", [(ORDERS - 1,), (ORDERS,), (None,)]), ORDER.key)
+    assert rows_read(shop.spark, nearby.collect) < LINES
+    assert_same_rows(nearby, shop.fact().where(f"order_id = {ORDERS - 1}"))
+
+
+@pytest.mark.parametrize("from_backlog", [False, True])
+def test_a_load_takes_first_inserts_despite_copies_stored_orders_and_null_ids(shop, from_backlog):
+    # Made-up rows: order 7 is stored, one order and one item have no id, and item 1 is inserted into two orders.
+    new, other = ORDERS, ORDERS + 1
+    orders = [change(place, INSERT, key, july(2), customerid=place) for place, key in enumerate([7, new, other, new])]
+    orders.append(change(4, INSERT, None))
+    lines = [(1, new), (1, other), (2, 7), (3, None), (None, new)]
+    items = [change(place, INSERT, key, orderid=order, productid=5) for place, (key, order) in enumerate(lines)]
+    feeds = {each: changes_of(shop.spark, each, rows * 2) for each, rows in [(ORDER, orders), (ORDER_ITEM, items)]}
+    warehouse = stored_warehouse(shop)
+    batch = warehouse.journal.begin("load")
+    loads.load_star(warehouse, shop.all_changes() | feeds, batch, from_backlog=from_backlog)
+    assert_same_rows(
+        warehouse.fact.read_batch(batch).select("order_id", "order_item_id", "customerkey", "productkey"),
+        [(new, 1, 1, 5), (new, None, 1, 5), (other, None, 2, None)],
+    )
+
+
 @pytest.mark.parametrize("repeats", [0, 3, 2000])
 def test_repeats_are_settled_exactly_however_many_there_are_and_though_digests_collide(shop, repeats):
     rows = shop.spark.range(3000 + repeats).select(F.nullif(F.col("id") % 3000, F.lit(1)).alias("key"), "id")
